@@ -20,6 +20,9 @@ from comptoir.storage.scratch import materialize
 
 Period = tuple[date, date]
 
+# The part of a slice's gap that is put down to chance, in standard deviations.
+NOISE_ALLOWANCE = 3
+
 
 def last_two_years(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Period, Period]:
     """The twelve months up to the latest delivered sale, preceded by the twelve months before them."""
@@ -37,11 +40,12 @@ def revenue_root_causes(
     regions: DataFrame,
     periods: tuple[Period, Period],
     causes: int = 8,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """`explain_change` of delivered revenue between two periods, by city, customer profile and category."""
     before, after = periods
     in_before, in_after = (F.col("id_date").between(*map(day_code, period)) for period in periods)
-    sales = delivered_with_amount(facts).where(in_before | in_after)
+    sales = on_calendar(delivered_with_amount(facts).where(in_before | in_after), rules=rules)
     amount = F.col("montant_ttc")
     cells = (
         with_slice_attributes(sales, products, customers, regions)
@@ -49,7 +53,8 @@ def revenue_root_causes(
         .agg(
             or_zero(F.sum(F.when(in_before, amount))).alias("avant"),
             or_zero(F.sum(F.when(in_after, amount))).alias("apres"),
-            F.sum(F.pow(amount, 2)).alias("variance"),
+            F.sum(F.when(in_before, F.pow(amount, 2)).otherwise(0)).alias("carres_avant"),
+            F.sum(F.when(in_after, F.pow(amount, 2)).otherwise(0)).alias("carres_apres"),
         )
     )
     bounds = dict(zip(("debut_avant", "fin_avant", "debut_apres", "fin_apres"), map(F.lit, (*before, *after))))
@@ -59,12 +64,12 @@ def revenue_root_causes(
 def explain_change(cells: DataFrame, attributes: Sequence[str], causes: int, depth: int = 3) -> DataFrame:
     """Split a change into overall growth (`rang` 0) and up to `causes` slices that depart from it.
 
-    `cells` holds, per combination of text attributes, the amounts `avant` and `apres` and the
-    `variance` of their difference. A slice fixes up to `depth` attributes, which `attributs` names.
-    Each step takes the slice whose amount lies the most standard deviations (`score`) from what the
-    steps before it predict, and corrects the prediction there by its `ecart`. So one cause is not
-    reported again through the slices that overlap it. With thousands of slices
-    to choose from, a score under 4 or so may be chance.
+    `cells` holds, per combination of text attributes, the sums `avant` and `apres` of the amounts
+    and the sums `carres_avant` and `carres_apres` of their squares. A slice fixes up to `depth`
+    attributes, which `attributs` names. Each step takes the slice with the largest gap (`ecart`)
+    from what the steps before it predict, less the `NOISE_ALLOWANCE`, and corrects the prediction
+    there. So one cause is not reported again through the slices that overlap it. `score` is the
+    gap in standard deviations; among thousands of slices, one under 4 may still be chance.
     """
     cells = materialize(cells)
     before, after, size = cells.agg(or_zero(F.sum("avant")), or_zero(F.sum("apres")), F.count("*")).first()
@@ -93,12 +98,19 @@ def explain_change(cells: DataFrame, attributes: Sequence[str], causes: int, dep
 
 def _most_surprising(cells: DataFrame, attributes: Sequence[str], depth: int) -> Row | None:
     subsets = [list(subset) for size in range(1, depth + 1) for subset in itertools.combinations(attributes, size)]
-    slices = cells.groupingSets(subsets, *attributes).agg(
-        names_where({name: F.grouping(name) == 0 for name in attributes}).alias("attributs"),
-        *[F.sum(name).alias(name) for name in ("avant", "apres", "prevu", "variance")],
+    variance = F.expr("carres_apres + carres_avant * coalesce(pow(try_divide(prevu, avant), 2), 1)")
+    slices = (
+        cells.withColumn("variance", variance)
+        .groupingSets(subsets, *attributes)
+        .agg(
+            names_where({name: F.grouping(name) == 0 for name in attributes}).alias("attributs"),
+            *[F.sum(name).alias(name) for name in ("avant", "apres", "prevu", "variance")],
+        )
     )
-    scored = slices.withColumn("score", F.expr("round(try_divide(abs(apres - prevu), sqrt(variance)), 6)"))
-    return scored.where("score > 0").orderBy(F.desc("score"), F.length("attributs"), "attributs", *attributes).first()
+    gap, noise = F.expr("abs(apres - prevu)"), F.sqrt("variance")
+    scored = slices.withColumns({"beyond": F.round(gap - NOISE_ALLOWANCE * noise, 2), "score": F.try_divide(gap, noise)})
+    breadth = F.size(F.split("attributs", ","))
+    return scored.where("beyond > 0").orderBy(F.desc("beyond"), breadth, "attributs", *attributes).first()
 
 
 def _rescaled(prediction: Column, predicted: float, actual: float) -> Column:

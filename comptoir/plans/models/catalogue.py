@@ -1,45 +1,64 @@
 """Filling gaps in the catalogue: the category and the list price of new products."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import parse_date
-from comptoir.functions.text import is_blank
+from comptoir.functions.text import fold, is_blank
+from comptoir.operators.dedup import keep_first
+from comptoir.operators.lookup import lookup
 from comptoir.plans.cleaning.products import with_standard_categories
-from comptoir.plans.models.learning import with_term_features
 from comptoir.storage.scratch import materialize
 
 _MAKERS = ("marque", "fournisseur")
 _PRICE_ATTRIBUTES = ("categorie", "sous_categorie", *_MAKERS, "origine_pays")
 
+# A term's vote for a category is that category's share of the term's products, to this power.
+_VOTE_POWER = 4
+
+_HASHED_FEATURES = 2**16
+
 
 def _is_new(new_from: date) -> Column:
     return F.coalesce(parse_date("date_creation") >= F.lit(new_from), F.lit(False))
 
 
+def _terms(attributes: Sequence[str]) -> Column:
+    """The distinct words of a product's name and the values of its attributes, in lower case."""
+    words = F.regexp_extract_all(F.coalesce(F.lower("nom"), F.lit("")), F.lit(r"(\p{L}+)"))
+    values = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), fold(name)) for name in attributes]))
+    return F.array_union(words, values).alias("terms")
+
+
 def predict_categories(raw_products: DataFrame, new_from: date) -> DataFrame:
     """A `categorie_prevue` for each product that has no category or was created from `new_from` on.
 
-    It is learned from the other products by naive Bayes on the words of the name, the brand and the supplier.
+    Each word of the name, the brand and the supplier votes for the categories in which the other
+    products have it. One term that is nearly always right outvotes many vague ones, where
+    naive Bayes would add up their noise. Without a known term, the largest category wins.
     """
-    flagged = with_standard_categories(raw_products).withColumn("scored", is_blank("categorie") | _is_new(new_from))
-    stored = materialize(flagged.select("num_ligne", "categorie", "scored", "nom", *_MAKERS))
-    products = with_term_features(stored, "nom", _MAKERS)
+    is_scored = (is_blank("categorie") | _is_new(new_from)).alias("scored")
+    standard = with_standard_categories(raw_products)
+    products = materialize(standard.select("num_ligne", "categorie", is_scored, _terms(_MAKERS)))
     training, scored = products.where("not scored"), products.where("scored")
-    indexer = StringIndexer(inputCol="categorie", outputCol="label").fit(training)
-    if len(indexer.labels) < 2:
-        only = F.lit(next(iter(indexer.labels), None)).cast("string")
-        return scored.select("num_ligne", "categorie", only.alias("categorie_prevue"))
-    # Most hashed features never occur, so the usual smoothing of 1 would drown those that do.
-    model = NaiveBayes(smoothing=0.01).fit(indexer.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="categorie_prevue", labels=indexer.labels)
-    return names.transform(model.transform(scored)).select("num_ligne", "categorie", "categorie_prevue")
+
+    counts = training.selectExpr("explode(terms) as term", "categorie as choice").groupBy("term", "choice").count()
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 0.3)
+    # Decimals add up to the same total in any order, so ties are broken alike on every run.
+    votes = counts.select("term", "choice", F.pow(share, _VOTE_POWER).cast("decimal(8,7)").alias("vote"))
+    ballots = lookup(scored.selectExpr("num_ligne", "explode(terms) as term"), materialize(votes), "term", "inner")
+    tallies = ballots.groupBy("num_ligne", "choice").agg(F.sum("vote").alias("votes"))
+    winners = keep_first(tallies, ["num_ligne"], [F.desc("votes"), "choice"])
+    largest = training.agg(F.mode("categorie", deterministic=True)).scalar()
+    return scored.join(winners, "num_ligne", "left").select(
+        "num_ligne", "categorie", F.coalesce("choice", largest).alias("categorie_prevue")
+    )
 
 
 def estimate_prices(raw_products: DataFrame, new_from: date) -> DataFrame:
@@ -52,8 +71,8 @@ def estimate_prices(raw_products: DataFrame, new_from: date) -> DataFrame:
     usable_price = F.when((price > 0) & (price < math.inf), price)
     priced = with_standard_categories(raw_products).withColumn("prix_reel", usable_price)
     flagged = priced.withColumns({"scored": F.isnull("prix_reel") | _is_new(new_from), "label": F.log("prix_reel")})
-    stored = materialize(flagged.select("num_ligne", "prix_reel", "scored", "label", "nom", *_PRICE_ATTRIBUTES))
-    products = with_term_features(stored, "nom", _PRICE_ATTRIBUTES)
+    stored = materialize(flagged.select("num_ligne", "prix_reel", "scored", "label", _terms(_PRICE_ATTRIBUTES)))
+    products = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES).transform(stored)
     training, scored = products.where("not scored"), products.where("scored")
     size, lowest, highest = training.agg(F.count("*"), F.min("prix_reel"), F.max("prix_reel")).first()
     estimate = F.lit(lowest).cast("double")

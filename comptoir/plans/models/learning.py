@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import fold
 from comptoir.operators.lookup import Lookup, enrich
 
 _FOLDS = 5
@@ -16,8 +14,6 @@ _FOLDS = 5
 # A key's own outcomes outweigh the overall rate once it has this many cases.
 _PRIOR_CASES = 20
 
-_HASHED_FEATURES = 2**16
-
 
 def fit_chance(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a logistic regression, and return its predicted chance as an expression over the features.
@@ -59,11 +55,3 @@ def with_outcome_rates(cases: DataFrame, keys: Sequence[str], label: str, trains
     unseen = log_odds(F.lit(0), F.lit(0))
     rates = {f"{key}_rate": F.coalesce(F.get(f"{key}_rate", own_fold), unseen) for key in keys}
     return enrich(folded, *tables).withColumns(rates).drop("_fold")
-
-
-def with_term_features(rows: DataFrame, text: str, attributes: Sequence[str]) -> DataFrame:
-    """Add `features`, a hashed vector that marks each word of `text` and each attribute's value, in any case."""
-    words = F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(r"(\p{L}+)"))
-    values = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), fold(name)) for name in attributes]))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    return hasher.transform(rows.withColumn("terms", F.concat(words, values))).drop("terms")

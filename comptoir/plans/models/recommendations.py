@@ -1,8 +1,8 @@
 """Products that a customer has not bought yet and is likely to.
 
-A product's score is the chance that the customer's next purchase is in its category, times the
-product's share of that category's buyers. The first factor is the customer's own mix of
-categories, smoothed towards everybody's.
+A product's score is proportional to the chance that the customer's next purchase is in its
+sub-category, times the product's share of the purchases there. The first factor is the customer's
+own mix of sub-categories, smoothed towards everybody's.
 """
 
 from datetime import date
@@ -19,8 +19,8 @@ from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.session import shuffle_partitions
 from comptoir.storage.scratch import materialize
 
-# Everybody's mix of categories weighs as much as this many of the customer's own purchases.
-PRIOR_PURCHASES = 8
+# Everybody's mix of sub-categories weighs as much as this many of the customer's own purchases.
+PRIOR_PURCHASES = 15
 
 _WHOLE_SHOP = "*"
 _PLACES_PER_CHUNK = 4_096
@@ -42,12 +42,12 @@ def purchases_before(
 def recommend(purchases: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """Each customer's `top` products by score among those that they lack, with `rang` and `score`.
 
-    Customers are not paired with all products. Each category, and the whole shop, is a shelf sorted
-    by buyers. A customer who owns n products of a shelf finds their best ones among
+    Customers are not paired with all products. Each sub-category, and the whole shop, is a shelf
+    sorted by buyers. A customer who owns n products of a shelf finds their best ones among
     its first `top` + n, so looking at only those gives the exact result.
     """
     latest = keep_last(products, ["id_produit_nk"], ["id_produit_sk"])
-    shelf_of = latest.selectExpr("id_produit_nk", "concat_ws(':', 'categorie', categorie) as shelf")
+    shelf_of = latest.selectExpr("id_produit_nk", "to_json(array(categorie, sous_categorie)) as shelf")
     owned = materialize(lookup(purchases, shelf_of, "id_produit_nk", costly=True))
     shelved = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
 
@@ -78,7 +78,8 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int = 10) -> DataF
 
 def _each_place(reaches: DataFrame) -> DataFrame:
     """One row per `place` of each range. The guest account owns nearly everything, so ranges are cut up first."""
-    chunks = reaches.withColumn("first_place", F.expr(f"explode(sequence(first_place, last_place, {_PLACES_PER_CHUNK}))"))
+    starts = F.sequence("first_place", "last_place", F.lit(_PLACES_PER_CHUNK))
+    chunks = reaches.withColumn("first_place", F.explode(starts))
     spread = chunks.repartition(shuffle_partitions(reaches.sparkSession), "id_client_nk", "first_place")
     last = f"least(last_place, first_place + {_PLACES_PER_CHUNK} - 1)"
     return spread.selectExpr("id_client_nk", "taste", f"explode(sequence(first_place, {last})) as place")
