@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.operators.frames import join_null_safe
 from comptoir.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -70,15 +69,16 @@ def _parts_before(
     by: Sequence[str],
     order: Sequence[Column | str],
 ) -> DataFrame:
-    earlier_rows = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One struct keys both the window and the join, so the rows are shuffled once, and nulls match.
+    keyed = rows.withColumn("_part", F.struct(*by, SLICE))
+    earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     slices = Window.partitionBy(*by).orderBy(SLICE)
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = rows.groupBy(*by, SLICE).agg(aggregate(value).alias(value))
     carried = summaries.select(
-        *by,
-        SLICE,
+        F.struct(*by, SLICE).alias("_part"),
         aggregate(value).over(earlier_slices).alias("_in_earlier_slices"),
         aggregate(value).over(all_slices).alias("_in_group"),
     )
-    return join_null_safe(rows.withColumn("_in_slice", aggregate(value).over(earlier_rows)), carried, [*by, SLICE])
+    return keyed.withColumn("_in_slice", aggregate(value).over(earlier_rows)).join(carried, "_part")

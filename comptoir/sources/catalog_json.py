@@ -10,20 +10,33 @@ from comptoir.sources.schemas import PRODUCT_FIELDS, ddl
 
 REFUSED_CATALOGS = "quarantaine_catalogues"
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 # The price keeps its JSON type, because the number 1e3 is a price and the text "1e3" is not.
 _PRODUCT_SCHEMA = ddl({**dict.fromkeys(PRODUCT_FIELDS, "string"), "prix_catalogue": "variant"})
 
 
+def _parse_whole(text: Column, schema: str) -> Column:
+    """The text as one JSON value of the given type, else null.
+
+    Spark's parser stops at the end of the first value. Inside an array, it must account for all the text.
+    """
+    values = F.from_json(F.concat(F.lit("[null,"), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 3, F.get(parsed, 1)))[0]
+
+
 def open_catalogs(documents: DataFrame) -> DataFrame:
     """Add to each document in `contenu` its `produits` as JSON texts, or the `motif` for refusing it."""
     text = F.col("contenu")
-    # Spark's parser stops at the end of the first value. Inside an array, it must account for all the text.
-    well_formed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
     # Variants keep every digit and tell texts from objects, but refuse an object that repeats a key.
-    typed = F.transform(F.from_json(text, "produits array<variant>")["produits"], lambda item: F.to_json(item))
-    untyped = F.from_json(text, "produits array<string>")["produits"]
-    opened = with_computed(documents, {"produits": F.when(well_formed, F.coalesce(typed, untyped))})
-    reason = F.when(is_blank(text), "document_vide").when(well_formed, "liste_absente").otherwise("json_invalide")
+    typed = F.transform(_parse_whole(text, "struct<produits array<variant>>")["produits"], lambda item: F.to_json(item))
+    untyped = _parse_whole(text, "struct<produits array<string>>")["produits"]
+    reason = (
+        F.when(is_blank(text), "document_vide")
+        .when(_parse_whole(text, "string").isNull(), "json_invalide")
+        .otherwise("liste_absente")
+    )
+    opened = with_computed(documents, {"produits": F.coalesce(typed, untyped)})
     return opened.withColumn("motif", F.when(F.col("produits").isNull(), reason))
 
 

@@ -8,19 +8,31 @@ Commas separate cells, and LF or CRLF ends a record. A cell in double quotes may
 line breaks and doubled quotes. A leading byte order mark and empty lines are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from comptoir.functions.text import matches
 from comptoir.operators.frames import with_computed
-from comptoir.sources.documents import read_documents, without_byte_order_mark
+from comptoir.operators.lookup import lookup
+from comptoir.operators.ordering import SLICE, max_before, sum_before
+from comptoir.sources.documents import STREAM_OPTIONS, without_byte_order_mark
+from comptoir.storage.scratch import materialize
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# A file of more bytes is read by several tasks.
+WHOLE_FILE_LIMIT = 32 * 2**20
+
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = f"(?:{_QUOTED})?+{_PLAIN}"
+_CELL = f'(?:"{_IN_QUOTES}")?+{_PLAIN}'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
+# A line that ends inside quotes, if it starts outside them and if it starts inside them.
+_OPENS = f'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}'
+_STAYS_OPEN = f'{_IN_QUOTES}(?:"[^,]*+,{_OPENS})?'
+
 
 def _cells(record: Column) -> Column:
     def unquote(cell: Column) -> Column:
@@ -42,9 +54,70 @@ def split_records(documents: DataFrame) -> DataFrame:
     return files.select("fichier", "entete", F.posexplode_outer("textes").alias("rang", "texte"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or a folder of them, as `split_records` gives them."""
-    return split_records(read_documents(spark, path))
+def read_records(spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """The records of a CSV file or a folder of them, as `split_records` gives them. A missing path raises."""
+    return records_of_pieces(_pieces(lambda: spark.read, path, whole_file_limit))
+
+
+def stream_pieces(spark: SparkSession, folder: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """The files that land in a folder, as a stream whose batches `records_of_pieces` cuts into records."""
+    return _pieces(lambda: spark.readStream.options(**STREAM_OPTIONS), folder, whole_file_limit)
+
+
+def _pieces(new_reader: Callable[[], DataFrameReader | DataStreamReader], path: str, limit: int) -> DataFrame:
+    """Small files whole, and large ones line by line with the offset of the line's block as `_slice`."""
+
+    def read(sizes: str, block: str, **options: object) -> DataFrame:
+        files = new_reader().schema("contenu string").text(path, **options).where(f"_metadata.file_size {sizes}")
+        return files.selectExpr("_metadata.file_path as fichier", f"{block} as {SLICE}", "contenu")
+
+    whole = read(f"<= {limit}", "bigint(null)", wholetext=True)
+    return whole.unionByName(read(f"> {limit}", "_metadata.file_block_start", lineSep="\n"))
+
+
+def records_of_pieces(pieces: DataFrame) -> DataFrame:
+    """The records of whole files and of the lines of large ones, as `split_records` gives them."""
+    records = split_records(pieces.where(F.isnull(SLICE)))
+    lines = pieces.where(F.isnotnull(SLICE))
+    return records if lines.isEmpty() else records.unionByName(_join_lines(lines))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of large files together into numbered records, each block in a task of its own."""
+    stored = materialize(
+        lines.withColumns(
+            {
+                "_line": F.monotonically_increasing_id(),
+                "_opens": F.col("contenu").contains('"') & matches("contenu", _OPENS),
+                "_stays_open": matches("contenu", _STAYS_OPEN),
+            }
+        )
+    )
+    has_long_records = not stored.where("_opens").isEmpty()
+    marked = _mark_continuations(stored) if has_long_records else stored.withColumn("_continues", F.lit(False))
+    kept = marked.where(F.col("_continues") | ~F.col("contenu").isin("", "\r"))
+    starts = kept.withColumn("_starts", F.expr("int(not _continues)"))
+    counted = sum_before(starts, "_starts", "_started", ["fichier"], ["_line"])
+    records = counted.withColumn("rang", F.expr("_started + _starts - 1"))
+    if has_long_records:
+        in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_line", "contenu")))
+        records = records.groupBy("fichier", "rang").agg(F.array_join(in_order["contenu"], "\n").alias("contenu"))
+    texts = materialize(records.select("fichier", "rang", F.regexp_replace("contenu", r"\r\z", "").alias("texte")))
+    headers = materialize(texts.where("rang = 0").select("fichier", _cells(F.col("texte")).alias("entete")))
+    return lookup(texts, headers, "fichier")
+
+
+def _mark_continuations(lines: DataFrame) -> DataFrame:
+    """Add `_continues`: whether a line starts inside a quoted cell.
+
+    A line keeps that state, flips it, or settles it whatever it was. So the state before
+    a line follows from the last line that settled it and the number of flips since.
+    """
+    flips = lines.withColumn("_flip", F.expr("int(_opens and not _stays_open)"))
+    counted = sum_before(flips, "_flip", "_flips", ["fichier"], ["_line"])
+    settles = F.expr(f"if(_opens = _stays_open, struct({SLICE}, _line, int(_opens) - _flips as shift), null)")
+    settled = max_before(counted.withColumn("_settles", settles), "_settles", "_settled", ["fichier"], ["_line"])
+    return settled.select(*lines.columns, F.expr("(coalesce(_settled.shift, 0) + _flips) & 1 = 1").alias("_continues"))
 
 
 def judge_records(records: DataFrame, fields: Sequence[str], *, exact_header: bool = True) -> DataFrame:

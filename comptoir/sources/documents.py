@@ -13,8 +13,8 @@ from comptoir.storage.files import Folder
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# By default a stream ignores a file whose time stamp is a week older than the newest one.
-ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
+# For file streams: bound a batch, and take old files too, which Spark would by default ignore after a week.
+STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -33,13 +33,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("fichier"), "contenu")
 
 
-def stream_documents(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_documents` as a stream of the files that land in a folder."""
-    reader = spark.readStream.schema("contenu string").option("maxFilesPerTrigger", files_per_batch)
-    files = reader.options(**ACCEPT_OLD_FILES).text(folder, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("fichier"), "contenu")
-
-
 def restore_documents(documents: DataFrame, folder: str, extension: str) -> None:
     """Write each archived document back as the file `<id_fichier>.<extension>` of a folder.
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.sources.documents import ACCEPT_OLD_FILES
+from comptoir.sources.documents import STREAM_OPTIONS
 from comptoir.sources.schemas import TABLE_COLUMNS, ddl
 
 
@@ -40,7 +40,6 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of the table `name`."""
-    reader = spark.readStream.schema(ddl(TABLE_COLUMNS[name])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**ACCEPT_OLD_FILES).parquet(folder)
+    return spark.readStream.schema(ddl(TABLE_COLUMNS[name])).options(**STREAM_OPTIONS).parquet(folder)

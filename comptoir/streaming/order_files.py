@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.sources.csv_files import split_records
-from comptoir.sources.documents import stream_documents
+from comptoir.sources.csv_files import records_of_pieces, stream_pieces
 from comptoir.sources.order_files import extract_orders
 from comptoir.storage.warehouse import Release
 from comptoir.streaming.sink import WarehouseSink
@@ -27,8 +26,8 @@ def file_ledger(records: DataFrame) -> DataFrame:
 def ingest_order_files(folder: str, sink: WarehouseSink) -> StreamingQuery:
     """Append each file's records once to `RAW_ORDERS`, and its figures to `FILE_LEDGER`. Quarantines the rest."""
 
-    def apply(documents: DataFrame, release: Release) -> None:
-        records = release.append(RAW_ORDERS, extract_orders(release, split_records(documents)))
+    def apply(pieces: DataFrame, release: Release) -> None:
+        records = release.append(RAW_ORDERS, extract_orders(release, records_of_pieces(pieces)))
         release.append(FILE_LEDGER, file_ledger(records))
 
-    return sink.start("order_files", stream_documents(sink.warehouse.spark, folder), apply)
+    return sink.start("order_files", stream_pieces(sink.warehouse.spark, folder), apply)
