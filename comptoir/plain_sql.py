@@ -10,7 +10,7 @@ from string import Template
 
 from comptoir.functions.text import WHITE_SPACE
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement(name: str) -> str:
@@ -18,9 +18,9 @@ def statement(name: str) -> str:
     texts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
+        text = FILES[part].read_text(encoding="utf-8")
         for table in re.findall(r"\b(?:from|join|unpivot) (\w+)", text):
-            if table in _FILES and table not in texts:
+            if table in FILES and table not in texts:
                 add(table)
         texts[part] = text
 

@@ -73,4 +73,5 @@ def customer_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category spellings before and after cleaning, inactive products, and how prices were filled."""
-    return audits.product_rule_audit(Tables(spark, data_dir)["src_products"])
+    raw = Tables(spark, data_dir)["src_products"]
+    return audits.product_rule_audit(raw, products.with_price_medians(raw))

@@ -34,12 +34,17 @@ def latest_listings(raw: DataFrame) -> DataFrame:
     return standard_products(keep_last(raw.where("id_produit is not null"), ["id_produit"], ["num_ligne"]))
 
 
-def with_price_medians(standard: DataFrame) -> DataFrame:
-    """Add the `PRICE_MEDIANS` of the given prices to standard products."""
-    return with_group_medians(standard, "prix_catalogue", PRICE_MEDIANS)
+def with_price_medians(raw: DataFrame) -> DataFrame:
+    """`standard_products` with the `PRICE_MEDIANS` of the prices that are given."""
+    return with_group_medians(standard_products(raw), "prix_catalogue", PRICE_MEDIANS)
+
+
+def fill_prices(with_medians: DataFrame) -> DataFrame:
+    """Replace each missing price by the first of its `PRICE_MEDIANS` that exists."""
+    price = F.coalesce("prix_catalogue", *PRICE_MEDIANS).cast(PRICE)
+    return with_medians.withColumn("prix_catalogue", price).drop(*PRICE_MEDIANS)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Standard products whose missing price is the median of the sub-category, or else of the category."""
-    price = F.coalesce("prix_catalogue", *PRICE_MEDIANS).cast(PRICE)
-    return with_price_medians(standard_products(raw)).withColumn("prix_catalogue", price).drop(*PRICE_MEDIANS)
+    return fill_prices(with_price_medians(raw))

@@ -3,6 +3,8 @@
 import logging
 import time
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +12,7 @@ from comptoir.parallel import in_parallel
 from comptoir.plans.cleaning import audits
 from comptoir.plans.cleaning.customers import clean_customers, with_segments
 from comptoir.plans.cleaning.orders import accepted, judge_orders, last_copies, with_standard_city
-from comptoir.plans.cleaning.products import clean_products
+from comptoir.plans.cleaning.products import fill_prices, with_price_medians
 from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import dim_calendar
 from comptoir.plans.star.dimensions import dim_customer, dim_driver, dim_product, dim_region, dim_status
@@ -23,6 +25,21 @@ from comptoir.storage.warehouse import Release, Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 
+class CleanedSources(NamedTuple):
+    """The sources after cleaning, stored once for all the steps of a load.
+
+    Attributes:
+        orders: the judged last copies, with standard cities.
+        customers: the cleaned customers, with their segments.
+        products: the standard products, with their price medians.
+    """
+
+    raw: ShopSources
+    orders: DataFrame
+    customers: DataFrame
+    products: DataFrame
+
+
 def full_load(
     sources: ShopSources,
     warehouse: Warehouse,
@@ -46,11 +63,10 @@ def full_load(
             after_phase(phase, release)
 
     with warehouse.release(load_id) as release:
-        judged = load_dimensions(sources, release, rules)
+        cleaned = clean_sources(sources, rules)
+        load_dimensions(cleaned, release, rules)
         completed("dimensions")
-        in_parallel(
-            release.spark, lambda: load_facts(judged, release, rules), lambda: log_rule_counts(sources, judged, rules)
-        )
+        in_parallel(release.spark, lambda: load_facts(cleaned, release, rules), lambda: log_rule_counts(cleaned))
         completed("facts")
         refresh_marts(release, rules)
         completed("marts")
@@ -58,37 +74,43 @@ def full_load(
     return release
 
 
-def load_dimensions(sources: ShopSources, release: Release, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write the six dimensions. Returns the judged orders, which are stored once for all later steps."""
-    spark = release.spark
+def clean_sources(sources: ShopSources, rules: Rules = DEFAULT_RULES) -> CleanedSources:
+    """Apply the cleaning rules to the three dirty sources, and store the results."""
 
-    def load(table: str, build: Callable[[], DataFrame]) -> Callable[[], bool]:
-        return lambda: release.resume(table) or release.reload(table, build())
+    def orders_and_customers() -> tuple[DataFrame, DataFrame]:
+        judged = judge_orders(last_copies(sources.orders), rules)
+        orders = materialize(with_standard_city(judged, sources.cities, sources.aliases))
+        return orders, materialize(with_segments(clean_customers(sources.customers, rules), accepted(orders), rules))
 
-    def judge() -> DataFrame:
-        orders = judge_orders(last_copies(sources.orders), rules)
-        return materialize(with_standard_city(orders, sources.cities, sources.aliases))
+    (orders, customers), products = in_parallel(
+        sources.orders.sparkSession, orders_and_customers, lambda: materialize(with_price_medians(sources.products))
+    )
+    return CleanedSources(sources, orders, customers, products)
 
-    def customers() -> DataFrame:
-        return dim_customer(_segmented(sources, judged, rules), sources.cities, sources.aliases, rules)
 
-    judged, *_ = in_parallel(
-        spark,
-        judge,
-        load(layout.PRODUCTS, lambda: dim_product(clean_products(sources.products), rules)),
-        load(layout.REGIONS, lambda: dim_region(sources.cities)),
-        load(layout.CALENDAR, lambda: dim_calendar(spark, rules)),
-        load(layout.STATUSES, lambda: dim_status(spark)),
-    )
-    in_parallel(spark, load(layout.CUSTOMERS, customers), load(layout.DRIVERS, lambda: dim_driver(accepted(judged))))
-    return judged
+def load_dimensions(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> None:
+    """Write the six dimensions, but for those that an earlier attempt completed."""
+    builders = {
+        layout.CUSTOMERS: lambda: dim_customer(cleaned.customers, cleaned.raw.cities, cleaned.raw.aliases, rules),
+        layout.DRIVERS: lambda: dim_driver(accepted(cleaned.orders)),
+        layout.PRODUCTS: lambda: dim_product(fill_prices(cleaned.products), rules),
+        layout.REGIONS: lambda: dim_region(cleaned.raw.cities),
+        layout.CALENDAR: lambda: dim_calendar(release.spark, rules),
+        layout.STATUSES: lambda: dim_status(release.spark),
+    }
+
+    def load(table: str) -> None:
+        if not release.resume(table):
+            release.reload(table, builders[table]())
+
+    in_parallel(release.spark, *[partial(load, table) for table in builders])
 
 
-def load_facts(judged: DataFrame, release: Release, rules: Rules = DEFAULT_RULES) -> None:
-    """Write the fact table of the judged orders, keyed to the release's dimensions."""
+def load_facts(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> None:
+    """Write the fact table, keyed to the release's dimensions, unless an earlier attempt completed it."""
     if not release.resume(layout.FACTS):
         names = (layout.PRODUCTS, layout.CUSTOMERS, layout.REGIONS, layout.DRIVERS)
-        facts = sales_facts(accepted(judged), *[release.read(name) for name in names], rules)
+        facts = sales_facts(accepted(cleaned.orders), *[release.read(name) for name in names], rules)
         release.reload(layout.FACTS, *layout.by_year(facts))
 
 
@@ -117,19 +139,17 @@ def write_marts(
     )
 
 
-def log_rule_counts(sources: ShopSources, judged: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Log how many rows each cleaning rule affects."""
+def log_rule_counts(cleaned: CleanedSources) -> None:
+    """Log how many rows each cleaning rule affects. They are not counted if nobody would see it."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     order_steps, *measures = in_parallel(
-        judged.sparkSession,
-        lambda: audits.order_rule_audit(sources.orders, judged).collect(),
-        lambda: audits.customer_rule_audit(sources.customers, _segmented(sources, judged, rules)).collect(),
-        lambda: audits.product_rule_audit(sources.products).collect(),
+        cleaned.orders.sparkSession,
+        lambda: audits.order_rule_audit(cleaned.raw.orders, cleaned.orders).collect(),
+        lambda: audits.customer_rule_audit(cleaned.raw.customers, cleaned.customers).collect(),
+        lambda: audits.product_rule_audit(cleaned.raw.products, cleaned.products).collect(),
     )
     for _, rule, before, affected, after, _ in order_steps:
         log.info("orders, %s: %d of %d rows affected, %d left", rule, affected, before, after)
     for subject, rows in zip(("customers", "products"), measures):
         log.info("%s: %s", subject, ", ".join(f"{name} {count}" for name, count in rows))
-
-
-def _segmented(sources: ShopSources, judged: DataFrame, rules: Rules) -> DataFrame:
-    return with_segments(clean_customers(sources.customers, rules), accepted(judged), rules)

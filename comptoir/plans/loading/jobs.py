@@ -12,7 +12,7 @@ from comptoir.operators.frames import union_all
 from comptoir.parallel import in_parallel
 from comptoir.plans.cleaning.jobs import clean_orders
 from comptoir.plans.loading import incremental
-from comptoir.plans.loading.full_load import full_load, load_dimensions, load_facts, write_marts
+from comptoir.plans.loading.full_load import clean_sources, full_load, load_dimensions, load_facts, write_marts
 from comptoir.plans.loading.order_state import FILE_ORDERS, merge_order_files
 from comptoir.plans.loading.publishing import (
     declare_marts,
@@ -80,9 +80,10 @@ def warehouse_database_load(spark: SparkSession, data_dir: str, database: Databa
 
 def fact_sales_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and publish the sales fact with the dimensions that it points to, and return it as stored."""
-    sources = ShopSources.from_tables(spark, data_dir)
+    cleaned = clean_sources(ShopSources.from_tables(spark, data_dir))
     with (warehouse or Warehouse.temporary(spark)).release() as release:
-        load_facts(load_dimensions(sources, release), release)
+        load_dimensions(cleaned, release)
+        load_facts(cleaned, release)
     return release.read(layout.FACTS)
 
 
