@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,11 @@ from comptoir.registry import all_jobs
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.session import build_session
 from comptoir.sources.shop import ShopSources
+from comptoir.sources.tables import Tables
 from comptoir.storage.database import Database
 from comptoir.storage.warehouse import Snapshot, Warehouse
+from comptoir.streaming.jobs import STREAMS, start_stream
+from comptoir.streaming.sink import WarehouseSink
 
 log = logging.getLogger("comptoir")
 
@@ -43,15 +46,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function: object) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub_parser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         sub_parser.set_defaults(command=function)
         return sub_parser
 
     load, refresh, check = command("load", _load), command("refresh", _refresh), command("check", _check)
-    for sub_parser in (load, refresh, check):
+    follow = command("follow", _follow)
+    for sub_parser in (load, refresh, check, follow):
         sub_parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    for sub_parser in (load, refresh):
+    for sub_parser in (load, refresh, follow):
         sub_parser.add_argument("--calendar-start", type=date.fromisoformat, default=DEFAULT_RULES.calendar_start)
         sub_parser.add_argument("--calendar-end", type=date.fromisoformat, default=DEFAULT_RULES.calendar_end)
     load.add_argument("--tables", help="data folder that holds the sources as Parquet tables")
@@ -63,11 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--database", metavar="JDBC_URL", help="also load the tables into this database")
     load.add_argument("--view", action="append", default=[], help="materialized view of the database to refresh")
 
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("--inbox", required=True, help="folder in which the feed's files land")
+    follow.add_argument("--tables", required=True, help="data folder with the tables that the stream looks up")
+    follow.add_argument("--interval", help="such as '1 minute'; by default, stop after the files that are there")
+
     command("jobs", _list_jobs)
     run = command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--tables", required=True, help="data folder")
     run.add_argument("--warehouse", help="where the job keeps the tables that it stores; by default they are temporary")
+    run.add_argument("--run-date", type=date.fromisoformat, help="the day on which new versions and sales are dated")
     run.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     return parser
 
@@ -129,6 +139,13 @@ def _check(options: argparse.Namespace) -> None:
     _require_integrity(published)
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Start or resume a stream from an inbox folder into a warehouse."""
+    spark = build_session(options.master)
+    sink = WarehouseSink(Warehouse(spark, options.warehouse), options.interval)
+    start_stream(options.stream, options.inbox, Tables(spark, options.tables), sink, _rules(options)).awaitTermination()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in all_jobs().items():
@@ -138,10 +155,14 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     """Run one job on the tables of a data folder."""
     spark, job = build_session(options.master), all_jobs()[options.job]
-    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} does not take a warehouse")
-    target = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
-    result = job(spark, options.tables, **target)
+    extras = {}
+    if options.warehouse:
+        extras["warehouse"] = Warehouse(spark, options.warehouse)
+    if options.run_date:
+        extras["rules"] = _rules(options)
+    if unsupported := extras.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unsupported))}")
+    result = job(spark, options.tables, **extras)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -16,14 +16,16 @@ UNKNOWN_CUSTOMER_KEY = 0
 UNKNOWN_DRIVER = "-1"
 
 DELIVERED = "livré"
+CANCELLED = "annulé"
 IN_PROGRESS = "en_cours"
+RETURNED = "retourné"
 
 # Each order status with its spellings in the order feed. Case matters.
 STATUS_SPELLINGS = {
-    "livré": ("livré", "livre", "LIVRE", "DONE"),
-    "annulé": ("annulé", "annule", "KO"),
-    "en_cours": ("en_cours", "OK"),
-    "retourné": ("retourné", "retourne"),
+    DELIVERED: ("livré", "livre", "LIVRE", "DONE"),
+    CANCELLED: ("annulé", "annule", "KO"),
+    IN_PROGRESS: ("en_cours", "OK"),
+    RETURNED: ("retourné", "retourne"),
 }
 
 # Each gender with its spellings in the customer export, in lower case.

@@ -48,9 +48,14 @@ def parse_date(text: Column | str, formats: Sequence[str] = (ISO_FORMAT,)) -> Co
     A failed attempt costs Spark a Java exception, so a format is only tried on text of its shape.
     """
     stripped = strip(text)
-    return F.coalesce(
-        *[F.when(matches(text, _shape(form), padded=True), F.try_to_date(stripped, form)) for form in formats]
-    )
+
+    def attempt(form: str) -> Column:
+        fits = matches(text, _shape(form), padded=True)
+        if separator := re.search("[^A-Za-z]", form):
+            fits = F.contains(text, F.lit(separator.group())) & fits
+        return F.when(fits, F.try_to_date(stripped, form))
+
+    return F.coalesce(*map(attempt, formats))
 
 
 def month_key(day: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import matches, strip
+from comptoir.functions.text import matching_core
 from comptoir.rules import Rules
 
 PRICE = "decimal(10,2)"
@@ -15,7 +15,7 @@ _NUMBER_PATTERN = r"[+-]?[0-9]{1,7}(?:\.[0-9]{1,4})?"
 
 def parse_number(text: Column | str) -> Column:
     """A plain decimal number of up to seven digits and four decimals, or null. Padding is ignored."""
-    return F.when(matches(text, _NUMBER_PATTERN, padded=True), strip(text).try_cast("decimal(12,4)"))
+    return matching_core(text, _NUMBER_PATTERN).try_cast("decimal(12,4)")
 
 
 def is_positive(number: Column) -> Column:

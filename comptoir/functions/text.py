@@ -16,7 +16,7 @@ ACCENTED_LETTERS = "èéêâàôîïüû"
 PLAIN_LETTERS = "eeeaaoiiuu"
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def strip(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def title_case(text: Column | str) -> Column:
 
     `initcap` does not do, because it only starts a word after a space.
     """
-    words = F.split(text, f"(?<!{_CASED})(?={_CASED})")
+    words = F.regexp_extract_all(text, F.lit(f"([{_CASED}]++|[^{_CASED}]++)"))
     capitalised = F.transform(
         words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
     )
@@ -57,6 +57,11 @@ def matches(text: Column | str, pattern: str, *, padded: bool = False) -> Column
     return F.regexp_like(text, F.lit(rf"\A{padding}(?:{pattern}){padding}\z"))
 
 
+def matching_core(text: Column | str, pattern: str) -> Column:
+    """The stripped text if all of it matches `pattern`, else ''."""
+    return F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
+
+
 def recode(text: Column, spellings: Mapping[str, Sequence[str]], default: str) -> Column:
     """The key of `spellings` that lists the text, or `default`."""
     known = [F.when(text.isin(*variants), value) for value, variants in spellings.items()]

@@ -40,7 +40,8 @@ def repeated_pairs(rows: DataFrame) -> DataFrame:
         F.expr("if(largest_a < largest_b, item_b, item_a)").alias("item"),
     )
     checked = enrich(candidates, presence(items, "meet_there"), costly=True)
-    pairs = checked.selectExpr("item_a", "item_b", "meetings + if(meet_there, 1, 0) as baskets", "baskets_a", "baskets_b")
+    shared = "meetings + if(meet_there, 1, 0) as baskets"
+    pairs = checked.selectExpr("item_a", "item_b", shared, "baskets_a", "baskets_b")
     all_baskets = sizes.agg(F.count("*")).scalar()
     lift = F.expr("double(baskets)") * all_baskets / F.expr("double(baskets_a) * baskets_b")
     return pairs.where("baskets >= 2").withColumn("lift", lift)

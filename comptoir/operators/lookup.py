@@ -9,7 +9,7 @@ only that bucket's sliver of the table is copied to each of them.
 import functools
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,7 @@ class Lookup:
         where: a further join condition on the columns of both sides.
         no_larger_than: a frame known to be at least as large as `table`, to be sized in its
             place. Spark's estimate for the result of a join is the product of its inputs.
+        then: a step to apply to the joined rows before the next lookup.
     """
 
     table: DataFrame
@@ -39,6 +40,7 @@ class Lookup:
     how: str = "left"
     where: Column | None = None
     no_larger_than: DataFrame | None = None
+    then: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if self.how not in ("left", "inner", "semi", "anti"):
@@ -73,6 +75,8 @@ def enrich(rows: DataFrame, *lookups: Lookup, costly: bool = False) -> DataFrame
             rows = _salted_join(rows, item, fanouts[item])
         else:
             rows = _join(rows, item.table, item.keys, item)
+        if item.then:
+            rows = item.then(rows)
     return rows
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.operators.dedup import keep_last
+from comptoir.operators.frames import with_computed
 from comptoir.operators.lookup import Lookup, enrich, lookup
 from comptoir.operators.ordering import in_slices, max_before, number_rows
 from comptoir.rules import OPEN_END
@@ -91,10 +92,9 @@ def version_lookup(
     """A lookup that adds the columns `take` of the version valid on a row's `day`, within `period`.
 
     Stored versions may overlap; then the one with the greatest `prefer` wins. That is settled on the
-    dimension, by cutting each member's history into disjoint spans. A row therefore matches at most
-    one span and needs no de-duplication, and a member has no more spans than the period has days.
+    dimension: each member gets one timeline, with no more entries than the period has days. Rows
+    are therefore never multiplied, and each finds its entry by bisection.
     """
-    first, last = f"_{natural_key}_from", f"_{natural_key}_to"
     clipped = versions.dropna(subset=[natural_key, "date_debut", "date_fin"]).select(
         natural_key,
         F.greatest("date_debut", F.lit(period[0])).alias("_start"),
@@ -102,12 +102,27 @@ def version_lookup(
         *dict.fromkeys([*prefer, *take]),
     )
     intervals = clipped.where("_start <= _end")
-    bounds = intervals.select(natural_key, F.explode(F.array("_start", F.date_add("_end", 1))).alias(first)).distinct()
-    spans = bounds.withColumn(last, F.date_sub(F.lead(first).over(Window.partitionBy(natural_key).orderBy(first)), 1))
-    covered = Lookup(spans, natural_key, "inner", F.col(first).between(F.col("_start"), F.col("_end")))
-    covering = enrich(keep_last(intervals, [natural_key, "_start", "_end"], prefer), covered)
-    winners = keep_last(covering, [natural_key, first], prefer).select(natural_key, first, last, *take)
-    return Lookup(materialize(winners), natural_key, where=F.col(day).between(F.col(first), F.col(last)))
+    # The winner can only change on a day that starts a version or follows the end of one.
+    turns = intervals.selectExpr(natural_key, "explode(array(_start, _end + 1)) as _turn").distinct()
+    covered = Lookup(turns, natural_key, "inner", F.expr("_turn >= _start and _turn <= _end"))
+    contenders = enrich(keep_last(intervals, [natural_key, "_start", "_end"], prefer), covered)
+    timelines = (
+        keep_last(contenders, [natural_key, "_turn"], prefer)
+        .groupBy(natural_key)
+        .agg(F.sort_array(F.collect_list(F.struct("_turn", "_end", *take))).alias("_timeline"))
+    )
+
+    def pick(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_at", F.lit(-1))
+        for bit in reversed(range(((period[1] - period[0]).days + 1).bit_length())):
+            further = f"_at + {1 << bit}"
+            rows = rows.withColumn("_at", F.expr(f"if(get(_timeline, {further})._turn <= {day}, {further}, _at)"))
+        entry = F.get("_timeline", "_at")
+        found = {name: F.when(F.col(day) <= entry["_end"], entry[name]) for name in take}
+        # A filter pushed below the steps would repeat each of them in the next.
+        return with_computed(rows, found).drop("_timeline", "_at")
+
+    return Lookup(materialize(timelines), natural_key, then=pick)
 
 
 def interval_problems(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:

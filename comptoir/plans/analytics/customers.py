@@ -43,19 +43,19 @@ def segment_migration(facts: DataFrame, customers: DataFrame, rules: Rules = DEF
         .agg(F.sum("montant_ttc").alias("ca"))
         .join(known_customers(customers), "id_client")
         .groupBy("id_client_nk", "quarter")
-        .agg(total("ca").alias("ca"))
+        .agg(F.expr("bigint(sum(ca) * 100)").alias("cents"))
     )
     histories = materialize(
         quarterly.groupBy("id_client_nk").agg(
             F.min("quarter").alias("first_quarter"),
             F.max("quarter").alias("last_quarter"),
-            F.map_from_entries(F.collect_list(F.struct("quarter", "ca"))).alias("revenue"),
+            F.map_from_entries(F.collect_list(F.struct("quarter", "cents"))).alias("revenue"),
         )
     )
 
     def segment_at(quarters_ago: int) -> Column:
         year = [f"coalesce(try_element_at(revenue, quarter - {quarters_ago + back}), 0)" for back in range(4)]
-        return segment(F.expr(" + ".join(year)), rules)
+        return segment(F.expr(" + ".join(year)) / 100, rules)
 
     return (
         histories.withColumn("last_quarter", histories.agg(F.max("last_quarter")).scalar())

@@ -1,8 +1,9 @@
-"""Reports on the stored star of a data folder."""
+"""Reports on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.plans.analytics import customers, deliveries, products, revenue, root_causes
+from comptoir.plans.cleaning.orders import valid_orders
 from comptoir.sources.tables import Tables
 
 
@@ -105,6 +106,11 @@ def revenue_change_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which means of payment bring revenue, and which bring cancellations and returns."""
+    return revenue.payment_outcomes(valid_orders(Tables(spark, data_dir)["src_orders"]))
+
+
 def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact delivery delay percentiles and late share by zone and type of vehicle."""
     tables = Tables(spark, data_dir)

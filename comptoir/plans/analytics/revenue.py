@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.numbers import or_zero, ratio, total
+from comptoir.functions.codes import CANCELLED, DELIVERED, RETURNED
+from comptoir.functions.numbers import or_zero, percentage, ratio, total
+from comptoir.functions.text import fold
 from comptoir.operators.lookup import Lookup, enrich, lookup
 from comptoir.plans.star.calendar import calendar_days, on_calendar
 from comptoir.plans.star.dimensions import dim_status
@@ -165,3 +167,17 @@ def regional_trend(facts: DataFrame, regions: DataFrame, rules: Rules = DEFAULT_
     return filled.withColumns(
         {"ca_28j": or_zero(F.sum("ca_jour").over(four_weeks)), "ca_annee": or_zero(F.sum("ca_jour").over(year_to_date))}
     )
+
+
+def payment_outcomes(orders: DataFrame) -> DataFrame:
+    """Per year and means of payment: cleaned orders, delivered revenue, and the cancelled and returned shares.
+
+    The star does not keep the means of payment, so this reads the orders.
+    """
+    status, all_orders = F.col("statut"), F.count("*")
+    return orders.groupBy(F.year("date_commande").alias("annee"), fold("mode_paiement").alias("mode_paiement")).agg(
+        all_orders.alias("nb_commandes"),
+        or_zero(F.sum(F.when(status == DELIVERED, F.col("montant_ttc")))).alias("ca_livre"),
+        percentage(F.count_if(status == CANCELLED), all_orders).alias("taux_annulation_pct"),
+        percentage(F.count_if(status == RETURNED), all_orders).alias("taux_retour_pct"),
+    )

@@ -108,7 +108,8 @@ def _most_surprising(cells: DataFrame, attributes: Sequence[str], depth: int) ->
         )
     )
     gap, noise = F.expr("abs(apres - prevu)"), F.sqrt("variance")
-    scored = slices.withColumns({"beyond": F.round(gap - NOISE_ALLOWANCE * noise, 2), "score": F.try_divide(gap, noise)})
+    beyond_chance = F.round(gap - NOISE_ALLOWANCE * noise, 2)
+    scored = slices.withColumns({"beyond": beyond_chance, "score": F.try_divide(gap, noise)})
     breadth = F.size(F.split("attributs", ","))
     return scored.where("beyond > 0").orderBy(F.desc("beyond"), breadth, "attributs", *attributes).first()
 

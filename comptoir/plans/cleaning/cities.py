@@ -36,7 +36,8 @@ def city_spellings(cities: DataFrame, aliases: DataFrame, scope: str) -> DataFra
     nicknames = aliases.where(F.col("portee") == scope).selectExpr(
         "alias_ville as saisie", "ville", "true as is_nickname", "num_ligne"
     )
-    return keep_last(official.unionByName(nicknames), ["saisie"], ["is_nickname", "num_ligne"]).select("saisie", "ville")
+    winners = keep_last(official.unionByName(nicknames), ["saisie"], ["is_nickname", "num_ligne"])
+    return winners.select("saisie", "ville")
 
 
 def harmonise_city(rows: DataFrame, column: str, spellings: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def harmonise_city(rows: DataFrame, column: str, spellings: DataFrame) -> DataFr
     return found.withColumn(column, F.coalesce("_standard", F.lit(UNKNOWN_CITY))).drop("_standard")
 
 
-def spellings_in_use(raw_orders: DataFrame, raw_customers: DataFrame, cities: DataFrame, aliases: DataFrame) -> DataFrame:
+def spellings_in_use(
+    raw_orders: DataFrame, raw_customers: DataFrame, cities: DataFrame, aliases: DataFrame
+) -> DataFrame:
     """Each spelling that orders or customers use, with the city it becomes and its number of rows."""
 
     def of_scope(scope: str, rows: DataFrame, column: str) -> DataFrame:

@@ -6,5 +6,6 @@ typed as (
         try_cast(regexp_extract(trim(date_inscription, $white_space), '^\d{4}-\d\d-\d\d$') as date) as inscription
     from filled
 )
-select *, first(num_ligne) over (partition by cle_email order by inscription desc nulls first, num_ligne desc) as retenue
+select *,
+    first(num_ligne) over (partition by cle_email order by inscription desc nulls first, num_ligne desc) as retenue
 from typed

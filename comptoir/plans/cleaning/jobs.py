@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.plans.cleaning import audits, cities, customers, orders, products
+from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.tables import Tables
 from comptoir.storage.scratch import materialize
 from comptoir.storage.warehouse import Warehouse
@@ -39,10 +40,11 @@ def city_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segmented_customers(tables: Tables) -> DataFrame:
+def segmented_customers(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned customers of a data folder, with their recent revenue and segment."""
-    sales = orders.valid_orders(tables["src_orders"]).select("id_client", "date_commande", "statut", "montant_ttc")
-    return customers.with_segments(customers.clean_customers(tables["src_customers"]), materialize(sales))
+    valid = orders.valid_orders(tables["src_orders"], rules)
+    sales = materialize(valid.select("id_client", "date_commande", "statut", "montant_ttc"))
+    return customers.with_segments(customers.clean_customers(tables["src_customers"], rules), sales, rules)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

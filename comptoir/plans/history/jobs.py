@@ -1,42 +1,40 @@
-"""History jobs on the tables of a data folder. Merges work on a copy of the stored dimension."""
+"""History jobs on the tables of a data folder. Without a warehouse, merges work on a copy of its star."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators.versions import interval_problems
 from comptoir.plans.cleaning.jobs import clean_products, segmented_customers
 from comptoir.plans.history import merges, products
-from comptoir.plans.loading.publishing import import_star
+from comptoir.plans.loading.publishing import copy_of_star
 from comptoir.plans.star import layout
 from comptoir.plans.star.dimensions import customer_members, product_members
+from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.catalog_json import catalog_products, open_catalogs
 from comptoir.sources.tables import Tables
 from comptoir.storage.warehouse import Warehouse
 
 
-def _copy_of(tables: Tables, dimension: str) -> Warehouse:
-    warehouse = Warehouse.temporary(tables.spark)
-    with warehouse.release() as release:
-        import_star(release, tables, [dimension])
-    return warehouse
-
-
-def scd2_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_product_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Merge today's catalogue into the stored product dimension, closing changed versions and opening new ones."""
-    warehouse = _copy_of(Tables(spark, data_dir), layout.PRODUCTS)
-    return merges.merge_products(warehouse, product_members(clean_products(spark, data_dir)))
+    target = warehouse or copy_of_star(Tables(spark, data_dir), [layout.PRODUCTS])
+    return merges.merge_products(target, product_members(clean_products(spark, data_dir), rules), rules)
 
 
-def scd2_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customer_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Merge today's customers into the stored dimension: a move opens a version, the segment is overwritten."""
     tables = Tables(spark, data_dir)
-    members = customer_members(segmented_customers(tables), tables["src_cities"], tables["city_aliases"])
-    return merges.merge_customers(_copy_of(tables, layout.CUSTOMERS), members)
+    members = customer_members(segmented_customers(tables, rules), tables["src_cities"], tables["city_aliases"], rules)
+    return merges.merge_customers(warehouse or copy_of_star(tables, [layout.CUSTOMERS]), members, rules)
 
 
 def scd1_segment_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute every stored customer's segment from the stored sales, and overwrite it."""
     tables = Tables(spark, data_dir)
-    updated = merges.overwrite_segments(_copy_of(tables, layout.CUSTOMERS), tables["dwh_facts"])
+    updated = merges.overwrite_segments(copy_of_star(tables, [layout.CUSTOMERS]), tables["dwh_facts"])
     return updated.select("id_client_sk", "id_client_nk", "ca_12m", "segment_client", "a_change")
 
 

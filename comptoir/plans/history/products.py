@@ -46,7 +46,7 @@ def with_version_of_the_day(sales: DataFrame, products: DataFrame, rules: Rules
         take=["id_produit_valide", "categorie"],
     )
     named = lookup(sales, known_products(products), "id_produit", costly=True)
-    return enrich(named, of_the_day, costly=True).select(*named.columns, "id_produit_valide", "categorie")
+    return enrich(named, of_the_day, costly=True)
 
 
 def relinked_sales(facts: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

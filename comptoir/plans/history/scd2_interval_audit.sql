@@ -13,7 +13,8 @@ sound as (
 problems as (
     select table_name, id_sk, id_nk, 'chevauchement' as probleme, least(date_fin, covered) - date_debut + 1 as nb_jours
     from sound where date_debut <= covered
-    union all select table_name, id_sk, id_nk, 'trou', date_debut - covered - 1 from sound where date_debut > covered + 1
+    union all
+    select table_name, id_sk, id_nk, 'trou', date_debut - covered - 1 from sound where date_debut > covered + 1
     union all select table_name, id_sk, id_nk, 'inverse', null from versions where date_fin < date_debut
     union all select table_name, id_sk, id_nk, 'date_nulle', null from versions where date_fin - date_debut is null
 )

@@ -6,7 +6,8 @@ with people as (
     where famille <> '' and usuel <> ''
 ),
 pairs as (
-    select a.num_ligne as num_ligne_a, b.num_ligne as num_ligne_b, a.id_client as id_client_a, b.id_client as id_client_b,
+    select a.num_ligne as num_ligne_a, b.num_ligne as num_ligne_b,
+        a.id_client as id_client_a, b.id_client as id_client_b,
         a.famille as nom_a, b.famille as nom_b,
         concat(array_to_string(list_distinct(regexp_extract_all(nom_a || nom_b, '[^[:ascii:]]')), '')) as letters
     from people a join people b using (date_naissance, usuel)

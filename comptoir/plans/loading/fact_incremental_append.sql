@@ -8,7 +8,8 @@ with linked as (
         (select max(l.id_livreur) from dwh_drivers l where id_livreur_nk = o.id_livreur) as livreur
     from clean_orders o join calendar_days d on d.jour = o.date_commande
 )
-select id_commande, (select coalesce(max(id_vente), 0) from dwh_facts) + row_number() over (order by arrivee) as id_vente,
+select id_commande,
+    (select coalesce(max(id_vente), 0) from dwh_facts) + row_number() over (order by arrivee) as id_vente,
     id_date, produit as id_produit,
     coalesce(client, (select max(id_client_sk) from dwh_customers where id_client_nk = 'UNKNOWN')) as id_client,
     coalesce(ville, (select min(num_ligne) from src_cities)) as id_region, livreur as id_livreur,

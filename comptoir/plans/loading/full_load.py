@@ -66,9 +66,10 @@ def full_load(
         cleaned = clean_sources(sources, rules)
         load_dimensions(cleaned, release, rules)
         completed("dimensions")
-        in_parallel(release.spark, lambda: load_facts(cleaned, release, rules), lambda: log_rule_counts(cleaned))
+        steps = (partial(load_facts, cleaned, release, rules), partial(log_rule_counts, cleaned))
+        facts_are_new, _ = in_parallel(release.spark, *steps)
         completed("facts")
-        refresh_marts(release, rules)
+        refresh_marts(release, rules, unique=facts_are_new)
         completed("marts")
     log.info("published release %d of %s", release.number, warehouse.folder.uri)
     return release
@@ -106,18 +107,19 @@ def load_dimensions(cleaned: CleanedSources, release: Release, rules: Rules = DE
     in_parallel(release.spark, *[partial(load, table) for table in builders])
 
 
-def load_facts(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> None:
-    """Write the fact table, keyed to the release's dimensions, unless an earlier attempt completed it."""
-    if not release.resume(layout.FACTS):
-        names = (layout.PRODUCTS, layout.CUSTOMERS, layout.REGIONS, layout.DRIVERS)
-        facts = sales_facts(accepted(cleaned.orders), *[release.read(name) for name in names], rules)
-        release.reload(layout.FACTS, *layout.by_year(facts))
+def load_facts(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> bool:
+    """Write the fact table, unless an earlier attempt completed it. False if there were no sales to write."""
+    if release.resume(layout.FACTS):
+        return True
+    names = (layout.PRODUCTS, layout.CUSTOMERS, layout.REGIONS, layout.DRIVERS)
+    facts = sales_facts(accepted(cleaned.orders), *[release.read(name) for name in names], rules)
+    return release.reload(layout.FACTS, *layout.by_year(facts))
 
 
-def refresh_marts(release: Release, rules: Rules = DEFAULT_RULES) -> None:
-    """Recompute the three marts from the release's star."""
+def refresh_marts(release: Release, rules: Rules = DEFAULT_RULES, *, unique: bool = False) -> None:
+    """`write_marts` from the release's own star."""
     names = (layout.FACTS, layout.PRODUCTS, layout.REGIONS, layout.DRIVERS)
-    write_marts(release, *[release.read(name) for name in names], rules)
+    write_marts(release, *[release.read(name) for name in names], rules, unique=unique)
 
 
 def write_marts(
@@ -127,15 +129,19 @@ def write_marts(
     regions: DataFrame,
     drivers: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    *,
+    unique: bool = False,
 ) -> None:
-    """Replace the three marts by those of the given star. The release shows all three or none."""
+    """Replace the three marts by those of the given star. `unique` says that no sale is stored twice."""
+
+    def monthly() -> DataFrame:
+        return marts.monthly_revenue(facts, products, regions, rules, unique=unique)
+
     in_parallel(
         release.spark,
         lambda: release.replace(layout.TOP_PRODUCTS, marts.top_products(facts, products, rules)),
         lambda: release.replace(layout.DRIVER_PERFORMANCE, marts.driver_performance(facts, drivers, rules)),
-        lambda: release.replace(
-            layout.MONTHLY_REVENUE, *layout.by_month(marts.monthly_revenue(facts, products, regions, rules))
-        ),
+        lambda: release.replace(layout.MONTHLY_REVENUE, *layout.by_month(monthly())),
     )
 
 

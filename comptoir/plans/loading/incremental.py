@@ -17,6 +17,7 @@ from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import on_calendar
 from comptoir.plans.star.facts import is_on_calendar, key_lookup, sale_columns
 from comptoir.rules import DEFAULT_RULES, Rules
+from comptoir.storage.scratch import materialize
 from comptoir.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,13 +40,14 @@ def append_sales(warehouse: Warehouse, orders: DataFrame, rules: Rules = DEFAULT
         if APPENDED_ORDERS in release:
             candidates = candidates.join(release.read(APPENDED_ORDERS), "id_commande", "anti")
 
-        lookups, last_sale = in_parallel(
+        stored, lookups, last_sale = in_parallel(
             release.spark,
+            lambda: materialize(candidates),
             lambda: _version_lookups(release, rules),
             lambda: greatest_key(release.read(layout.FACTS), "id_vente"),
         )
         waits = F.isnull("cle_produit")
-        numbered = number_rows(enrich(candidates, *lookups, costly=True), [waits, "arrivee"], "id_vente", last_sale)
+        numbered = number_rows(enrich(stored, *lookups), [waits, "arrivee"], "id_vente", last_sale)
 
         unknown_members = release.read(layout.CUSTOMERS).where(F.col("id_client_nk") == UNKNOWN_CUSTOMER)
         columns = sale_columns(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from comptoir.functions.numbers import TOTAL, total
 from comptoir.operators.frames import union_all
 from comptoir.parallel import in_parallel
-from comptoir.plans.cleaning.jobs import clean_orders
+from comptoir.plans.cleaning.orders import clean_orders
 from comptoir.plans.loading import incremental
 from comptoir.plans.loading.full_load import clean_sources, full_load, load_dimensions, load_facts, write_marts
 from comptoir.plans.loading.order_state import FILE_ORDERS, merge_order_files
 from comptoir.plans.loading.publishing import (
+    copy_of_star,
     declare_marts,
     import_star,
     publish_to_catalog,
@@ -25,6 +26,7 @@ from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import dim_calendar
 from comptoir.plans.star.dimensions import dim_region, dim_status
 from comptoir.plans.star.jobs import dim_product
+from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.shop import ShopSources
 from comptoir.sources.tables import Tables
 from comptoir.storage.database import Database
@@ -47,9 +49,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = row_counts(warehouse.snapshot(), list(layout.STORED_AS))
         return counts.select(F.lit(moment).alias("moment"), "table_name", "nb_lignes")
 
-    sources, warehouse = ShopSources.from_tables(spark, data_dir), Warehouse.temporary(spark)
-    with warehouse.release() as release:
-        import_star(release, Tables(spark, data_dir))
+    sources, warehouse = ShopSources.from_tables(spark, data_dir), copy_of_star(Tables(spark, data_dir))
     with suppress(InterruptedError):
         full_load(sources, warehouse, load_id="drill", after_phase=stop)
     stopped = seen_by_readers("stopped")
@@ -139,12 +139,14 @@ def orders_incremental_upsert(spark: SparkSession, data_dir: str, warehouse: War
     return FILE_ORDERS.current(warehouse.snapshot()).drop("nb_copies")
 
 
-def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the new orders to a copy of the stored star, holding back those of unknown products."""
-    warehouse = Warehouse.temporary(spark)
-    with warehouse.release() as release:
-        import_star(release, Tables(spark, data_dir), [*layout.STORED_AS, layout.REGIONS])
-    return incremental.append_sales(warehouse, clean_orders(spark, data_dir))
+def fact_incremental_append(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Append the new orders to the stored sales, holding back those of unknown products."""
+    tables = Tables(spark, data_dir)
+    orders = clean_orders(tables["src_orders"], tables["src_cities"], tables["city_aliases"], rules)
+    target = warehouse or copy_of_star(tables, [*layout.STORED_AS, layout.REGIONS])
+    return incremental.append_sales(target, orders, rules)
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, new_from: date = date(2023, 10, 1)) -> DataFrame:

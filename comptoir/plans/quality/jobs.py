@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.plans.cleaning.jobs import city_harmonisation
 from comptoir.plans.cleaning.orders import valid_orders
+from comptoir.plans.loading.full_load import clean_sources, load_dimensions, load_facts
 from comptoir.plans.quality import anomalies, constraints, integrity, profiling
 from comptoir.plans.star import layout
 from comptoir.plans.star.calendar import dim_calendar
@@ -29,6 +30,15 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_report(_stored(Tables(spark, data_dir), *names))
 
 
+def post_load_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten integrity checks on the star that loading today's sources would give; a dry run of the load."""
+    cleaned = clean_sources(ShopSources.from_tables(spark, data_dir))
+    with Warehouse.temporary(spark).release() as release:
+        load_dimensions(cleaned, release)
+        load_facts(cleaned, release)
+    return integrity.integrity_report({name: release.read(name) for name in layout.PRIMARY_KEYS})
+
+
 def constraint_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the not-null, value and length constraints in the stored star."""
     report = constraints.value_violations(_stored(Tables(spark, data_dir), *layout.STORED_AS))
@@ -65,6 +75,11 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.text_profile({name: tables[name] for name in ("src_orders", "src_customers", "src_products")})
 
 
+def order_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours out of order the rows of the order feed arrive, to judge when a day's figures are final."""
+    return profiling.feed_lateness(Tables(spark, data_dir)["src_orders"])
+
+
 def order_resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated orders differ between copies, and which are lost to an invalid last copy."""
     return anomalies.resubmission_changes(Tables(spark, data_dir)["src_orders"])

@@ -1,4 +1,4 @@
-"""Exact profiles of raw text columns."""
+"""Exact profiles of the raw sources."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import fold
 from comptoir.operators.frames import literal_frame, union_all
+from comptoir.operators.ordering import in_slices, max_before
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,3 +40,20 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count("forme").alias("nb_distincts_normalises"),
         F.max("longueur").alias("longueur_max"),
     )
+
+
+def feed_lateness(raw_orders: DataFrame) -> DataFrame:
+    """How far out of order the feed's rows arrive, and so what a cut-off for late rows would lose.
+
+    A row is as late as the latest sending time received before it lies ahead of its own. Gives, per
+    number of hours (rounded up), the rows and `part_cumulee`, the share of rows at most that late.
+    """
+    sent = in_slices(raw_orders.select("arrivee", "emis_le").where("emis_le is not null"), ["arrivee"])
+    hours = F.expr("greatest(ceil(timestampdiff(microsecond, emis_le, plus_recent) / 3.6e9), 0)")
+    counts = (
+        max_before(sent, "emis_le", "plus_recent", [], ["arrivee"])
+        .groupBy(hours.alias("retard_heures"))
+        .agg(F.count("*").alias("nb_lignes"))
+    )
+    share = F.expr("sum(nb_lignes) over (order by retard_heures) / sum(nb_lignes) over ()")
+    return counts.withColumn("part_cumulee", share)

@@ -1,5 +1,7 @@
 with served as (select id_livreur as id_livreur_nk, ville_livraison, count(*) as nb from clean_orders group by all),
-zones as (select id_livreur_nk, first(ville_livraison order by nb desc, ville_livraison) as ville from served group by all)
+zones as (
+    select id_livreur_nk, first(ville_livraison order by nb desc, ville_livraison) as ville from served group by all
+)
 select row_number() over (order by id_livreur_nk) as id_livreur, id_livreur_nk,
     'Livreur ' || if(id_livreur_nk = '-1', 'Inconnu', id_livreur_nk) as nom_livreur,
     if(id_livreur_nk = '-1', 'Inconnu',

@@ -5,5 +5,6 @@ with sold as (
     where id_statut = 1 and jour is not null and id_produit_sk is not null
     group by all
 )
-select *, rank() over (partition by annee, trimestre, categorie order by ca_total desc nulls last) as rang_dans_categorie
+select *,
+    rank() over (partition by annee, trimestre, categorie order by ca_total desc nulls last) as rang_dans_categorie
 from sold

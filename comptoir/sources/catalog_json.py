@@ -13,7 +13,8 @@ REFUSED_CATALOGS = "quarantaine_catalogues"
 _STRICT = {"allowSingleQuotes": "false"}
 
 # The price keeps its JSON type, because the number 1e3 is a price and the text "1e3" is not.
-_PRODUCT_SCHEMA = ddl({**dict.fromkeys(PRODUCT_FIELDS, "string"), "prix_catalogue": "variant"})
+_PRODUCT_COLUMNS = {**dict.fromkeys(PRODUCT_FIELDS, "string"), "prix_catalogue": "variant"}
+_PRODUCT_TYPE = f"struct<{ddl(_PRODUCT_COLUMNS)}>"
 
 
 def _parse_whole(text: Column, schema: str) -> Column:
@@ -26,17 +27,20 @@ def _parse_whole(text: Column, schema: str) -> Column:
 
 
 def open_catalogs(documents: DataFrame) -> DataFrame:
-    """Add to each document in `contenu` its `produits` as JSON texts, or the `motif` for refusing it."""
+    """Add to each document in `contenu` its `produits` as variants, or the `motif` for refusing it."""
     text = F.col("contenu")
-    # Variants keep every digit and tell texts from objects, but refuse an object that repeats a key.
-    typed = F.transform(_parse_whole(text, "struct<produits array<variant>>")["produits"], lambda item: F.to_json(item))
-    untyped = _parse_whole(text, "struct<produits array<string>>")["produits"]
+    items = _parse_whole(text, "struct<produits array<variant>>")["produits"]
+    # A variant cannot hold an object that repeats a key. Such a document takes a detour through text.
+    mended = F.transform(
+        _parse_whole(text, "struct<produits array<string>>")["produits"],
+        lambda item: F.when(item.startswith("{"), F.to_variant_object(F.from_json(item, _PRODUCT_TYPE))),
+    )
     reason = (
         F.when(is_blank(text), "document_vide")
         .when(_parse_whole(text, "string").isNull(), "json_invalide")
         .otherwise("liste_absente")
     )
-    opened = with_computed(documents, {"produits": F.coalesce(typed, untyped)})
+    opened = with_computed(documents, {"produits": F.coalesce(items, mended)})
     return opened.withColumn("motif", F.when(F.col("produits").isNull(), reason))
 
 
@@ -52,9 +56,8 @@ def catalog_products(opened: DataFrame) -> DataFrame:
     """
     carried = [name for name in opened.columns if name not in ("contenu", "produits", "motif")]
     items = opened.select(*carried, F.posexplode("produits").alias("position", "item"))
-    records = items.where(F.col("item").startswith("{")).select(
-        *carried, (F.col("position") + 1).alias("rang"), F.inline(F.array(F.from_json("item", _PRODUCT_SCHEMA)))
-    )
+    objects = with_computed(items, {"item": F.col("item").try_cast(_PRODUCT_TYPE)}).where("item is not null")
+    records = objects.selectExpr(*carried, "position + 1 as rang", "item.*")
     return records.withColumns({"prix_catalogue": _price(F.col("prix_catalogue")), "actif": parse_flag("actif")})
 
 

@@ -40,11 +40,11 @@ def restore_documents(documents: DataFrame, folder: str, extension: str) -> None
     not at all, and a retried task writes the same files again. A document without
     text becomes one empty line, because Spark's readers pass over files of no bytes.
     """
-    location = Folder(documents.sparkSession, folder).uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+    created = Folder(documents.sparkSession, folder).create_folder("")
+    location = created.removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
-        file_system.create_dir(root)
         for batch in batches:
             for name, content in zip(*batch.columns):
                 draft = posixpath.join(root, f"_draft-{uuid.uuid4().hex}")

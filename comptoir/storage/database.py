@@ -44,9 +44,13 @@ class Database:
         database, which opens no port and which only this process sees.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if not url and not runs_on_one_machine(spark):
+        if url:
+            return cls(spark, url)
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or f"jdbc:derby:memory:comptoir{uuid.uuid4().hex};create=true")
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+        return cls(spark, f"jdbc:derby:memory:comptoir{uuid.uuid4().hex};create=true")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database evaluates, over one connection; for small results."""

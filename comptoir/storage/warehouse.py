@@ -92,8 +92,8 @@ class Release(Snapshot):
         return bool(receipt)
 
     def declare(self, table: str, schema: StructType) -> None:
-        """Create a table that has columns but no rows yet."""
-        self.tables[table] = {"schema": schema.json(), "folders": []}
+        """Create a table with columns but no rows, unless it exists."""
+        self.tables.setdefault(table, {"schema": schema.json(), "folders": []})
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Replace all rows of a table, with one folder per value of `partition` if given."""
@@ -150,7 +150,9 @@ class Release(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> TableEntry:
         name = f"tables/{table}/{uuid.uuid4().hex}"
-        writer = rows.write if partition is None else rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+        writer = rows.write
+        if partition is not None:
+            writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
         writer.options(**WRITE_OPTIONS).parquet(f"{self.folder.uri}/{name}")
         folders = [name] if partition is None else self.folder.names(f"{name}/{_PARTITION}=*")
         return {"schema": rows.schema.json(), "folders": folders}

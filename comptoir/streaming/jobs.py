@@ -1,15 +1,14 @@
-"""Backfills: the archived tables of a data folder, replayed through the streams.
+"""The streams by name, and backfills that replay the archived tables of a data folder through them.
 
 An archive lands in an inbox in several deliveries, in no particular order. After each one the
 stream is started from its checkpoint, works off the new files and stops, as a scheduled run would.
 """
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.documents import restore_documents
 from comptoir.sources.tables import Tables, stream_table
 from comptoir.storage.scratch import WRITE_OPTIONS, new_location
@@ -17,61 +16,76 @@ from comptoir.storage.warehouse import Snapshot, Warehouse
 from comptoir.streaming import deliveries, order_files, orders, products
 from comptoir.streaming.sink import WarehouseSink
 
-DELIVERIES = 3
-
-
-def _deliveries(archive: DataFrame) -> Iterator[DataFrame]:
-    """All rows of the archive, dealt into `DELIVERIES` parts by a hash of its first column."""
-    part = F.width_bucket(F.hash(archive.columns[0]), F.lit(-(2**31)), F.lit(2**31), DELIVERIES)
-    return (archive.where(part == number) for number in range(1, DELIVERIES + 1))
-
-
-def _replay(tables: Tables, name: str, start: Callable[[DataFrame, WarehouseSink], StreamingQuery]) -> Snapshot:
+# Each stream with the input table whose rows land in its inbox: as CSV for the order files, else as Parquet.
+STREAMS = {
+    "order_files": "order_files",
+    "orders": "src_orders",
+    "revenue": "src_orders",
+    "quality": "src_orders",
+    "lateness": "dwh_facts",
+    "catalogs": "catalog_files",
+}
+
+
+def start_stream(
+    name: str, inbox: str, tables: Tables, sink: WarehouseSink, rules: Rules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Start or resume one of the `STREAMS`, with its static tables taken from a data folder."""
+    if name == "order_files":
+        return order_files.ingest_order_files(inbox, sink)
+    feed = stream_table(tables.spark, inbox, STREAMS[name])
+    if name == "quality":
+        return orders.watch_quality(feed, sink)
+    if name == "lateness":
+        return deliveries.watch_lateness(feed, tables["dwh_drivers"], sink, rules)
+    if name == "catalogs":
+        return products.follow_catalogs(feed, sink)
+    cities, aliases = tables["src_cities"], tables["city_aliases"]
+    if name == "orders":
+        return orders.follow_orders(feed, cities, aliases, sink, rules)
+    return orders.follow_revenue(feed, tables["src_products"], cities, aliases, sink, rules)
+
+
+def replay(name: str, tables: Tables, parts: int = 3) -> Snapshot:
+    """Run a stream over all rows of its archived table, dealt into `parts` deliveries by a hash of their key."""
     sink, inbox = WarehouseSink(Warehouse.temporary(tables.spark)), new_location(tables.spark, "inbox")
-    for rows in _deliveries(tables[name]):
-        rows.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
-        start(stream_table(tables.spark, inbox, name), sink).awaitTermination()
+    archive = tables[STREAMS[name]]
+    part = F.width_bucket(F.hash(archive.columns[0]), F.lit(-(2**31)), F.lit(2**31), parts)
+    for number in range(1, parts + 1):
+        delivery = archive.where(part == number)
+        if name == "order_files":
+            restore_documents(delivery, inbox, "csv")
+        else:
+            delivery.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
+        start_stream(name, inbox, tables, sink).awaitTermination()
     return sink.warehouse.snapshot()
 
 
 def stream_order_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the order files as they land, each exactly once, and return the ledger of the files."""
-    sink, inbox = WarehouseSink(Warehouse.temporary(spark)), new_location(spark, "inbox")
-    for files in _deliveries(Tables(spark, data_dir)["order_files"]):
-        restore_documents(files, inbox, "csv")
-        order_files.ingest_order_files(inbox, sink).awaitTermination()
-    return sink.warehouse.read(order_files.FILE_LEDGER)
+    return replay("order_files", Tables(spark, data_dir)).read(order_files.FILE_LEDGER)
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned state of every order, kept current through late, repeated and corrected rows."""
-    tables = Tables(spark, data_dir)
-    static = (tables["src_cities"], tables["city_aliases"])
-    final = _replay(tables, "src_orders", lambda feed, sink: orders.follow_orders(feed, *static, sink))
-    return orders.LIVE_ORDERS.current(final)
+    return orders.LIVE_ORDERS.current(replay("orders", Tables(spark, data_dir)))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily delivered revenue by city and category, with corrected orders taken back."""
-    tables = Tables(spark, data_dir)
-    static = (tables["src_products"], tables["src_cities"], tables["city_aliases"])
-    final = _replay(tables, "src_orders", lambda feed, sink: orders.follow_revenue(feed, *static, sink))
-    return final.read(orders.DAILY_REVENUE)
+    return replay("revenue", Tables(spark, data_dir)).read(orders.DAILY_REVENUE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the rows of the order feed that break the cleaning rules."""
-    return _replay(Tables(spark, data_dir), "src_orders", orders.watch_quality).read(orders.HOURLY_QUALITY)
+    return replay("quality", Tables(spark, data_dir)).read(orders.HOURLY_QUALITY)
 
 
 def stream_driver_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for delivery drivers who are mostly late within sliding four-week windows."""
-    tables = Tables(spark, data_dir)
-    drivers = tables["dwh_drivers"]
-    final = _replay(tables, "dwh_facts", lambda sales, sink: deliveries.watch_lateness(sales, drivers, sink))
-    return deliveries.lateness_alerts(final)
+    return deliveries.lateness_alerts(replay("lateness", Tables(spark, data_dir)))
 
 
 def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions from a stream of catalogue documents, with late documents spliced in."""
-    return products.current_history(_replay(Tables(spark, data_dir), "catalog_files", products.follow_catalogs))
+    return products.current_history(replay("catalogs", Tables(spark, data_dir)))

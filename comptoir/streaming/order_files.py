@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from comptoir.sources.csv_files import records_of_pieces, stream_pieces
 from comptoir.sources.order_files import extract_orders
@@ -12,6 +13,8 @@ from comptoir.streaming.sink import WarehouseSink
 RAW_ORDERS = "commandes_brutes"
 FILE_LEDGER = "registre_fichiers"
 
+_LEDGER_SCHEMA = "id_fichier bigint, nb_lignes bigint, dernier_rang int, nb_commandes bigint, nb_sans_livreur bigint"
+
 
 def file_ledger(records: DataFrame) -> DataFrame:
     """Per order file: its records, the place of the last, its distinct orders, and those that nobody delivers."""
@@ -30,4 +33,6 @@ def ingest_order_files(folder: str, sink: WarehouseSink) -> StreamingQuery:
         records = release.append(RAW_ORDERS, extract_orders(release, records_of_pieces(pieces)))
         release.append(FILE_LEDGER, file_ledger(records))
 
+    with sink.warehouse.release() as release:
+        release.declare(FILE_LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))
     return sink.start("order_files", stream_pieces(sink.warehouse.spark, folder), apply)

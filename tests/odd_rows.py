@@ -62,7 +62,7 @@ _ORDER_CHANGES = [
     {"id_commande": "too long", "quantite": "10000000"},
     {"id_commande": "exponent", "prix_unitaire": "1e3"},
     {"id_commande": "unknown member", "id_client": "UNKNOWN", "ville_livraison": "ailleurs", "id_livreur": None},
-    {"id_commande": "plain letters", "ville_livraison": " eteville\n", "statut": "Livré"},
+    {"id_commande": "plain letters", "ville_livraison": "\u2003eteville\n", "statut": "Livré"},
 ]
 
 _CUSTOMER_CHANGES = [
@@ -105,7 +105,7 @@ ODD_ROWS = {
     "order_files": [
         {"depose_le": datetime(2024, 6, 1), "contenu": text}
         for text in (
-            f'﻿{HEADER}\r\n\r\nF1,,,20240310,1,5,OK,"a,""b""\r\nc\\"\n \nF2,,,,,,,,,,,\n""\nF3,NA',
+            f'\ufeff{HEADER}\r\n\r\nF1,,,20240310,1,5,OK,"a,""b""\r\nc\\"\n \nF2,,,,,,,,,,,\n""\nF3,NA',
             f"{HEADER},extra\nF4,,,20240310,1,5\n",
             HEADER,
             "",

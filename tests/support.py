@@ -51,7 +51,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by all but their floats, nulls first."""
-    return sorted(rows, key=lambda row: [() if value is None or isinstance(value, float) else (value,) for value in row])
+    return sorted(rows, key=lambda row: [() if isinstance(value, float | None) else (value,) for value in row])
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

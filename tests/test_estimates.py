@@ -73,7 +73,8 @@ def test_planted_causes_of_a_change_are_found_once_each(spark):
         cells.append((city, segment, category, Decimal(before), Decimal(after), 100.0 * before, 100.0 * after))
     schema = """ville string, segment string, categorie string, avant decimal(28,2), apres decimal(28,2),
                 carres_avant double, carres_apres double"""
-    overall, *causes = root_causes.explain_change(frame(spark, schema, cells), ["ville", "segment", "categorie"], 5).collect()
+    report = root_causes.explain_change(frame(spark, schema, cells), ["ville", "segment", "categorie"], causes=5)
+    overall, *causes = report.collect()
     assert (overall.attributs, overall.part_variation) == ("", 1)
     assert [(*cause[1:5], cause.ecart > 0) for cause in causes] == [
         ("ville,segment", "B", None, None, True),
@@ -86,7 +87,8 @@ def test_root_causes_start_from_the_whole_change_of_the_last_year(spark, folder,
     known = "id_ville is not null and id_client_sk is not null and id_produit_sk is not null"
     yearly = dict(exact(f"select annee, sum(montant_ttc) from sales where {known} group by 1"))
     assert (overall.debut_avant, overall.fin_apres) == (date(2022, 1, 1), date(2023, 12, 31))
-    assert (overall.ca_avant, overall.ca_apres, overall.ecart) == (yearly[2022], yearly[2023], yearly[2023] - yearly[2022])
+    assert (overall.ca_avant, overall.ca_apres) == (yearly[2022], yearly[2023])
+    assert overall.ecart == yearly[2023] - yearly[2022]
 
 
 def test_accounts_of_one_person_are_merged_and_strangers_are_not(spark):
@@ -104,8 +106,8 @@ def test_accounts_of_one_person_are_merged_and_strangers_are_not(spark):
         typo = truth | {"nom": truth["nom"] + "x", "telephone": "aucun"}
         moved = truth | {"email": f"new{person}@shop.example", "ville": "Ailleurs", "prenom": truth["prenom"].upper()}
         for year, account in enumerate([truth, typo, moved] if person < 40 else [truth], 2020):
-            number = len(accounts)
-            accounts.append(account | {"num_ligne": number, "id_client": f"C{number}", "date_inscription": f"{year}-01-01"})
+            ids = {"num_ligne": len(accounts), "id_client": f"C{len(accounts)}"}
+            accounts.append(account | ids | {"date_inscription": f"{year}-01-01"})
             owners.append(person)
 
     people = resolve_people(frame(spark, "src_customers", [*accounts, {"num_ligne": len(accounts)}]))

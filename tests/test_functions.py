@@ -62,7 +62,7 @@ def test_title_case_starts_a_word_after_anything_but_a_letter(check):
 
 
 def test_strip_removes_only_outer_white_space(check):
-    check(text.strip, {text.WHITE_SPACE + "à b" + text.WHITE_SPACE: "à b", "​x": "​x", "\xa0": ""})
+    check(text.strip, {text.WHITE_SPACE + "à b" + text.WHITE_SPACE: "à b", "\u200bx": "\u200bx", "\xa0": ""})
 
 
 def test_flags(check):

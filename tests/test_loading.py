@@ -151,7 +151,10 @@ def star(spark, warehouse, tmp_path):
 
 
 def test_orders_are_appended_once_and_wait_for_their_product(spark, star):
-    raw = [ORDER | {"arrivee": 1, "id_commande": "waits", "id_produit": "P-NEW"}, ORDER | {"arrivee": 2, "id_commande": "ready"}]
+    raw = [
+        ORDER | {"arrivee": 1, "id_commande": "waits", "id_produit": "P-NEW"},
+        ORDER | {"arrivee": 2, "id_commande": "ready"},
+    ]
     orders = valid_orders(frame(spark, "src_orders", raw))
     assert tuples(incremental.append_sales(star, orders).select("id_commande", "id_vente")) == [("ready", 10)]
     assert tuples(star.read(incremental.WAITING_ORDERS).select("id_commande")) == [("waits",)]

@@ -56,7 +56,8 @@ def test_returns_are_predicted_without_seeing_later_statuses(spark, data_dir):
 
 
 def test_a_risk_without_earlier_cases_is_even(spark):
-    facts = frame(spark, "dwh_facts", [{"id_vente": 1, "id_date": 20230505, "id_statut": 1, "delai_livraison_jours": 9}])
+    sale = {"id_vente": 1, "id_date": 20230505, "id_statut": 1, "delai_livraison_jours": 9}
+    facts = frame(spark, "dwh_facts", [sale])
     regions = frame(spark, "id_region bigint, zone_geo string", [])
     scored = sale_risks.late_delivery_chances(facts, frame(spark, "dwh_products", []), regions, date(2023, 1, 1))
     assert tuples(scored) == [(1, True, 0.5)]

@@ -77,7 +77,8 @@ def test_row_numbers_are_dense_and_ordered(spark, dice, size):
 
 
 def test_running_aggregates_carry_across_slices(spark, dice):
-    rows = [(dice.choice(["hot", "hot", "cold", None]), place, dice.choice([None, *range(-9, 99)])) for place in range(300)]
+    names, values = ["hot", "hot", "cold", None], [None, *range(-9, 99)]
+    rows = [(dice.choice(names), place, dice.choice(values)) for place in range(300)]
     sliced = ordering.in_slices(frame(spark, "name string, place int, value int", rows), ["name", "place"])
     summed = ordering.sum_before(sliced, "value", "sum", ["name"], ["place"])
     both = ordering.max_before(summed, "value", "max", ["name"], ["place"])

@@ -31,7 +31,7 @@ def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_f
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b", "c"], *rows])
     stray_quotes = '\n\n5" screen,x,y\n"two\n\nlines",7",\n'
-    (tmp_path / "large.csv").write_bytes(f"﻿{text.getvalue()}{stray_quotes}".encode())
+    (tmp_path / "large.csv").write_bytes(f"\ufeff{text.getvalue()}{stray_quotes}".encode())
     (tmp_path / "small.csv").write_text("a,b,c\n1,2\n")
     rows += [['5" screen', "x", "y"], ["two\n\nlines", '7"', ""]]
 
@@ -67,14 +67,15 @@ def test_refused_files_and_records_are_quarantined_with_a_reason(spark, tmp_path
 
 def test_an_export_comes_back_character_for_character(spark, tmp_path):
     schema, folder = "place bigint, a string, b string", str(tmp_path / "export")
-    cells = [*awkward_rows(1_000, 2), [None, ""], ["é\n" * 20_000, "﻿"], ["\0", "a\0b"]]
+    cells = [*awkward_rows(1_000, 2), [None, ""], ["é\n" * 20_000, "\ufeff"], ["\0", "a\0b"]]
     rows = [(place, *row) for place, row in enumerate(cells)]
     csv_exports.write_export(frame(spark, schema, rows), folder)
     assert tuples(csv_exports.read_export(spark, folder, schema)) == [(place, a or "", b) for place, a, b in rows]
 
 
 @pytest.mark.parametrize(
-    "read", [csv_files.read_records, documents.read_documents, lambda *place: csv_exports.read_export(*place, "a string")]
+    "read",
+    [csv_files.read_records, documents.read_documents, lambda *place: csv_exports.read_export(*place, "a string")],
 )
 def test_a_missing_path_raises(spark, tmp_path, read):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
