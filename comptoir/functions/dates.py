@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import matches, strip
+from comptoir.functions.text import matches, matching_core
 
 ISO_FORMAT = "yyyy-MM-dd"
 
@@ -47,13 +47,13 @@ def parse_date(text: Column | str, formats: Sequence[str] = (ISO_FORMAT,)) -> Co
 
     A failed attempt costs Spark a Java exception, so a format is only tried on text of its shape.
     """
-    stripped = strip(text)
 
     def attempt(form: str) -> Column:
         fits = matches(text, _shape(form), padded=True)
         if separator := re.search("[^A-Za-z]", form):
             fits = F.contains(text, F.lit(separator.group())) & fits
-        return F.when(fits, F.try_to_date(stripped, form))
+        stripped = matching_core(text, _shape(form))
+        return F.when(fits, stripped.try_cast("date") if form == ISO_FORMAT else F.try_to_date(stripped, form))
 
     return F.coalesce(*map(attempt, formats))
 

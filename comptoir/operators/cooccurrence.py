@@ -10,6 +10,7 @@ the two items' largest baskets, is then looked up for each pair that was found.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.dedup import repeated_keys
 from comptoir.operators.lookup import Lookup, enrich, lookup, presence
 from comptoir.session import shuffle_partitions
 from comptoir.storage.scratch import materialize
@@ -49,9 +50,10 @@ def repeated_pairs(rows: DataFrame) -> DataFrame:
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """How often each pair of items meets in what is left of the baskets."""
-    chunks = f"ceil(size / {ITEMS_PER_CHUNK})"
-    own_chunk = prefixes.selectExpr("basket", f"pmod(xxhash64(item), {chunks}) as chunk", "item as item_a")
-    every_chunk = prefixes.selectExpr("basket", f"explode(sequence(0, {chunks} - 1)) as chunk", "item as item_b")
+    remaining = lookup(prefixes, repeated_keys(prefixes, ["basket"]), "basket", "inner")
+    chunks = f"ceil(nb_copies / {ITEMS_PER_CHUNK})"
+    own_chunk = remaining.selectExpr("basket", f"pmod(xxhash64(item), {chunks}) as chunk", "item as item_a")
+    every_chunk = remaining.selectExpr("basket", f"explode(sequence(0, {chunks} - 1)) as chunk", "item as item_b")
     # The join gives more rows than it reads, so its tasks must not be merged, nor it be broadcast.
     tasks = shuffle_partitions(prefixes.sparkSession)
     left, right = (side.repartition(tasks, "basket", "chunk") for side in (own_chunk, every_chunk))

@@ -47,7 +47,10 @@ class OrderState:
         """The last stored copy, valid or not, of each of the given orders, in their columns."""
         if self._table.name not in snapshot:
             return orders.where("false")
-        stored = snapshot.read(self._table.name).select(*orders.columns)
+        # Ids grow with time and corrections are mostly recent, so their range lets the scan skip old files.
+        lowest, highest = orders.where("id_commande != ''").agg(F.min("id_commande"), F.max("id_commande")).first()
+        in_range = F.col("id_commande").between(lowest, highest) | (F.col("id_commande") == "")
+        stored = snapshot.read(self._table.name).where(in_range).select(*orders.columns)
         return self.last_copies(lookup(stored, orders.select("id_commande"), "id_commande", "semi"))
 
     def current(self, snapshot: Snapshot) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.operators.lookup import lookup
@@ -15,6 +15,9 @@ from comptoir.storage.scratch import materialize
 _RIDGE = 10.0
 _NEWTON_STEPS = 25
 
+# No day is forecast at more than this many times the best day so far.
+_MOST_GROWTH = 10
+
 
 def daily_demand(facts: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each category's delivered sales `nb_reel` on every calendar day from its first sale on, zeros included."""
@@ -29,14 +32,13 @@ def daily_demand(facts: DataFrame, products: DataFrame, rules: Rules = DEFAULT_R
 def forecast_year(demand: DataFrame, year: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `daily_demand` of a year beside its forecast `nb_prevu`, made from earlier years only.
 
-    Each category gets a Poisson regression on growth, month, weekday, holidays and Ramadan.
-    Its series has one row per calendar day, so it fits in a task whatever the number of sales.
+    Each category with earlier sales gets a Poisson regression on growth, month, weekday, holidays and
+    Ramadan. Its series has one row per calendar day, so it fits in a task whatever the number of sales.
     """
 
     def forecast(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")
         past = (series["annee"] < year).to_numpy()
-        ahead = series[~past if past.any() else past]
         # Growth in the logarithm of time flattens out, instead of compounding over the year ahead.
         growth = np.log1p(np.arange(len(series)) / 365)
         seasons = pd.get_dummies(series[["mois", "libelle_jour"]].astype(str))
@@ -44,18 +46,22 @@ def forecast_year(demand: DataFrame, year: int, rules: Rules = DEFAULT_RULES) ->
         design = np.column_stack([np.ones(len(series)), growth, seasons, flags]).astype(float)
         known, sales = design[past], series["nb_reel"].to_numpy(float)[past]
         penalty = np.diag([1e-9] + [_RIDGE] * (design.shape[1] - 1))
+        plausible = np.log([1e-9, _MOST_GROWTH * sales.max(initial=1)])
         expected = sales + 0.5
         for _ in range(_NEWTON_STEPS):
             target = expected * np.log(expected) + sales - expected
             effects = np.linalg.solve(known.T @ (known * expected[:, None]) + penalty, known.T @ target)
-            expected = np.exp(known @ effects).clip(min=1e-9)
-        predicted = np.exp(design[len(series) - len(ahead) :] @ effects)
-        return ahead[["categorie", "date", "nb_reel"]].rename(columns={"date": "jour"}).assign(nb_prevu=predicted)
+            predicted = np.exp((design @ effects).clip(*plausible))
+            expected = predicted[past]
+        ahead = series.assign(jour=series["date"], nb_prevu=predicted)[~past]
+        return ahead[["categorie", "jour", "nb_reel", "nb_prevu"]]
 
     days = calendar_days(demand.sparkSession, rules).where(F.col("annee") <= year)
     attributes = days.select("date", "annee", "mois", "libelle_jour", "est_ferie_maroc", "periode_ramadan")
     return (
         demand.join(F.broadcast(attributes), "date")
+        .withColumn("first_year", F.min("annee").over(Window.partitionBy("categorie")))
+        .where(F.col("first_year") < year)
         .groupBy("categorie")
         .applyInPandas(forecast, "categorie string, jour date, nb_reel bigint, nb_prevu double")
     )

@@ -51,12 +51,12 @@ def test_a_large_file_of_single_lines_is_numbered_across_blocks(spark, tmp_path)
 
 def test_refused_files_and_records_are_quarantined_with_a_reason(spark, tmp_path, warehouse):
     folder = tmp_path / "in box"
-    archive = [(1, f"{HEADER}\nA{',' * 11}\nB\n"), (2, "id;client\nC;D\n"), (3, None)]
+    archive = [(-1, f"{HEADER}\nA{',' * 11}\nB\n"), (2, "id;client\nC;D\n"), (3, None)]
     documents.restore_documents(frame(spark, "id_fichier bigint, contenu string", archive), str(folder), "csv")
     (folder / "unnumbered.csv").write_text(f"{HEADER}\nE\n")
     with warehouse.release() as release:
         accepted = order_files.extract_orders(release, csv_files.read_records(spark, str(folder)))
-    assert tuples(accepted.select("id_fichier", "rang", "id_commande")) == [(1, 2, "B")]
+    assert tuples(accepted.select("id_fichier", "rang", "id_commande")) == [(-1, 2, "B")]
     assert [row[1:] for row in tuples(warehouse.read(order_files.REFUSED_ORDER_RECORDS))] == [
         (1, "trop_de_cellules", f"A{',' * 11}"),
         (0, "entete_invalide", "id;client"),

@@ -32,10 +32,12 @@ def crash_around_publishing(monkeypatch, published: bool) -> None:
     publish = Release.publish
 
     def crash(release):
-        monkeypatch.undo()
-        if published:
+        holds_a_batch = bool(release.progress)
+        if published or not holds_a_batch:
             publish(release)
-        raise OSError("power cut")
+        if holds_a_batch:
+            monkeypatch.undo()
+            raise OSError("power cut")
 
     monkeypatch.setattr(Release, "publish", crash)
 
