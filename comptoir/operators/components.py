@@ -70,7 +70,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
         leaves = nodes[parent] != nodes
         return pa.record_batch([nodes[leaves], nodes[parent][leaves]], names=["node", "root"])
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []
         for batch in batches:
             chunk.append(batch)
@@ -80,4 +80,4 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
         if chunk:
             yield stars_of(chunk)
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(to_stars, "node bigint, root bigint")

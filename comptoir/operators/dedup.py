@@ -1,7 +1,8 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,3 +31,16 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys that several rows hold, with `nb_copies` and any further aggregates."""
     return rows.groupBy(*keys).agg(F.count("*").alias("nb_copies"), *aggregates).where("nb_copies > 1")
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows that lie close together, without a shuffle.
+
+    On a stream, `dropDuplicates` sends every copy of a row to one task. This leaves it few to send.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

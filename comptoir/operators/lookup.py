@@ -3,7 +3,8 @@
 A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast, so the rows do not move. For
 a larger one, a first pass counts the rows per hash bucket of the key. The rows of an overfull
 bucket, such as the guest account's, are then salted over as many tasks as they fill, and
-only that bucket's sliver of the table is copied to each of them.
+only that bucket's sliver of the table is copied to each of them. Rows that are equal in every
+column share a salt; a mass of those is split by Spark's adaptive skew join.
 """
 
 import functools

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,10 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run the steps at the same time, in the caller's job group, and return their results in order.
+    """Run the steps at the same time, in the caller's job group and context, and return their results in order.
 
     If a step raises, the others still finish before the error is passed on.
     """
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

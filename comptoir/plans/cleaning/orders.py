@@ -20,6 +20,7 @@ from comptoir.operators.lookup import lookup
 from comptoir.plans.cleaning.cities import ORDERS, city_spellings, harmonise_city
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.schemas import ORDER_FIELDS
+from comptoir.storage.scratch import materialize
 
 CLEAN_FIELDS = (*ORDER_FIELDS, "montant_ht", "montant_ttc")
 
@@ -109,7 +110,9 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     the failing cell, and `derniere_arrivee`, the position of the order's last copy.
     """
     rows = raw.fillna("", ["id_commande"])
-    repeated = repeated_keys(rows, ["id_commande"], F.max("arrivee").alias("derniere_arrivee")).drop("nb_copies")
+    last_arrival = F.max("arrivee").alias("derniere_arrivee")
+    # Few orders are repeated, but Spark can only tell once they are stored.
+    repeated = materialize(repeated_keys(rows, ["id_commande"], last_arrival).drop("nb_copies"))
     rule = F.when(F.col("arrivee") < F.col("derniere_arrivee"), "doublon").otherwise(failed_rule())
     rejected = with_computed(lookup(rows, repeated, "id_commande"), {"regle": rule}).where("regle is not null")
     cells = [F.when(F.col("regle") == name, F.coalesce(cell, F.lit(""))) for name, cell in RULE_CELLS.items()]

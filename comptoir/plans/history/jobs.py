@@ -40,7 +40,7 @@ def scd1_segment_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_history_from_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each product's versions from dated catalogue documents that come late and repeat themselves."""
-    records = catalog_products(open_catalogs(Tables(spark, data_dir)["catalog_files"]))
+    records = catalog_products(open_catalogs(Tables(spark, data_dir).documents("catalog_files")))
     return products.product_history(products.daily_states(records))
 
 

@@ -19,7 +19,7 @@ from comptoir.plans.star.dimensions import dim_customer, dim_driver, dim_product
 from comptoir.plans.star.facts import sales_facts
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.shop import ShopSources
-from comptoir.storage.scratch import materialize
+from comptoir.storage.scratch import materialize, short_lived_stages
 from comptoir.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def full_load(
         if after_phase:
             after_phase(phase, release)
 
-    with warehouse.release(load_id) as release:
+    with short_lived_stages(warehouse.spark), warehouse.release(load_id) as release:
         cleaned = clean_sources(sources, rules)
         load_dimensions(cleaned, release, rules)
         completed("dimensions")

@@ -132,8 +132,8 @@ def marts_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def orders_incremental_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the archived order files into a table of cleaned orders, one year of landing at a time."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    files = tables["order_files"]
-    years = sorted(year for (year,) in files.select(F.year("depose_le")).distinct().collect())
+    files = tables.documents("order_files")
+    years = sorted(year for (year,) in tables["order_files"].select(F.year("depose_le")).distinct().collect())
     for batch in [files.where(F.year("depose_le") == year) for year in years] or [files]:
         merge_order_files(warehouse, batch, tables["src_cities"], tables["city_aliases"])
     return FILE_ORDERS.current(warehouse.snapshot()).drop("nb_copies")

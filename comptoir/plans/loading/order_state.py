@@ -11,6 +11,7 @@ from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.csv_files import split_records
 from comptoir.sources.order_files import extract_orders
 from comptoir.storage.merged import MergedTable
+from comptoir.storage.scratch import short_lived_stages
 from comptoir.storage.warehouse import Release, Snapshot, Warehouse
 
 MERGED_FILES = "fichiers_fusionnes"
@@ -69,9 +70,9 @@ def merge_order_files(
     The orders and the list of merged files are published together, and listed files are
     passed over, so a batch can be repeated or resumed without doubling anything.
     """
-    with warehouse.release() as release:
+    with short_lived_stages(warehouse.spark), warehouse.release() as release:
         if MERGED_FILES in release:
             files = files.join(release.read(MERGED_FILES), "id_fichier", "anti")
         documents = files.select(F.col("id_fichier").cast("string").alias("fichier"), "contenu")
         FILE_ORDERS.apply(release, extract_orders(release, split_records(documents)), cities, aliases, rules)
-        release.append(MERGED_FILES, files.select("id_fichier"))
+        MergedTable.append_only(MERGED_FILES).apply(release, files.select("id_fichier"))

@@ -153,4 +153,4 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 
 def refused_records(judged: DataFrame) -> DataFrame:
     """The refused files and records of `judge_records`: `fichier`, `rang`, `motif` and `texte`."""
-    return judged.where("motif is not null").select("fichier", "rang", "motif", "texte")
+    return judged.where("motif is not null").select("fichier", F.col("rang").cast("bigint"), "motif", "texte")

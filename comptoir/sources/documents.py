@@ -24,7 +24,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def file_number(path: Column | str) -> Column:
     """The number that ends a file's name, as in `orders-0042.csv`; null if there is none."""
-    return F.regexp_extract(path, r"((?:(?<![^/])-)?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z", 1).try_cast("bigint")
+    name = F.substring_index(path, "/", -1)
+    return F.regexp_extract(name, r"((?:\A-)?[0-9]++)(?:\.[A-Za-z][A-Za-z0-9]*)*\z", 1).try_cast("bigint")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -30,7 +30,7 @@ def extract_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_products_json(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read the catalogue documents into one row per product record, quarantining those without a list."""
-    opened = open_catalogs(Tables(spark, data_dir)["catalog_files"])
+    opened = open_catalogs(Tables(spark, data_dir).documents("catalog_files"))
     with (warehouse or Warehouse.temporary(spark)).release() as release:
         release.replace(REFUSED_CATALOGS, refused_catalogs(opened))
     return catalog_products(opened)

@@ -6,29 +6,21 @@ from pyspark.sql import functions as F
 from comptoir.sources.csv_files import accepted_records, judge_records, refused_records
 from comptoir.sources.documents import file_number
 from comptoir.sources.schemas import ORDER_FIELDS
+from comptoir.storage.merged import MergedTable
 from comptoir.storage.scratch import materialize
 from comptoir.storage.warehouse import Release
 
 REFUSED_ORDER_RECORDS = "quarantaine_fichiers_commandes"
 
 
-def judge_order_records(records: DataFrame) -> DataFrame:
-    """Judge CSV records as orders. Those of a file without a number cannot be placed, and are refused."""
-    unnumbered = F.when(file_number("fichier").isNull(), "fichier_sans_numero")
-    return judge_records(records, ORDER_FIELDS).withColumn("motif", F.coalesce("motif", unnumbered))
-
-
-def admit_orders(release: Release, judged: DataFrame) -> DataFrame:
-    """Quarantine what is refused, and return the rest: `id_fichier`, `rang` and the eleven order cells.
+def extract_orders(release: Release, records: DataFrame) -> DataFrame:
+    """The CSV records that are orders, as `id_fichier`, `rang` and the eleven cells. Quarantines the others.
 
-    `judged` is read twice, so it should be stored or cached.
+    The records of a file without a number cannot be put in order, so they are refused too.
     """
-    release.append(REFUSED_ORDER_RECORDS, refused_records(judged).withColumn("rang", F.col("rang").cast("bigint")))
-    return accepted_records(judged).select(
-        file_number("fichier").alias("id_fichier"), F.col("rang").cast("int"), *ORDER_FIELDS
-    )
-
-
-def extract_orders(release: Release, records: DataFrame) -> DataFrame:
-    """Judge CSV records as orders in one pass, and admit the good ones."""
-    return admit_orders(release, materialize(judge_order_records(records)))
+    unnumbered = F.when(F.isnull("id_fichier"), "fichier_sans_numero")
+    numbered = judge_records(records, ORDER_FIELDS).withColumn("id_fichier", file_number("fichier"))
+    with_reason = numbered.withColumn("motif", F.coalesce("motif", unnumbered))
+    judged = materialize(with_reason.withColumn("texte", F.when(F.isnotnull("motif"), F.col("texte"))))
+    MergedTable.append_only(REFUSED_ORDER_RECORDS).apply(release, refused_records(judged))
+    return accepted_records(judged).select("id_fichier", F.col("rang").cast("int"), *ORDER_FIELDS)

@@ -30,6 +30,14 @@ class Tables:
             raise SourceError(f"{self._location(name)} lacks the columns {', '.join(missing)}")
         return self[name]
 
+    def documents(self, name: str) -> DataFrame:
+        """Open a table of archived files, spread over all cores if it is stored in fewer files than that.
+
+        Text compresses so well that splitting it by stored size leaves a few tasks with all the parsing.
+        """
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, "id_fichier") if len(rows.inputFiles()) < cores else rows
+
     def stored_regions(self) -> DataFrame:
         """The city list as the region dimension of the stored sales, which refer to its line numbers."""
         return self["src_cities"].selectExpr(

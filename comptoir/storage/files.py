@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,8 +61,17 @@ class Folder:
         self._fs.mkdirs(self._path(name))
         return f"{self.uri}/{name}"
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_for_this_run(self, prefix: str) -> str:
         """Make a new, uniquely named sub-folder that is removed when the application ends."""
         location = self.create_folder(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._new_path(location))
         return location
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named sub-folder that is removed when the block ends."""
+        location = self.create_folder(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield location
+        finally:
+            self._fs.delete(self._new_path(location), True)

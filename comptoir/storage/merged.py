@@ -22,6 +22,11 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
 
+    @classmethod
+    def append_only(cls, name: str) -> "MergedTable":
+        """A table that keeps all rows, and whose folders are folded only so that they stay few."""
+        return cls(name, lambda rows: rows, fan_in=64)
+
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of every key."""
         return self.merge(snapshot.read(self.name))

@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing here reads the _SUCCESS marker, and each one is a request to the file system.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary("comptoir")
+    return Folder(spark, parent).create_for_this_run("comptoir")
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
@@ -35,13 +40,24 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` stores within the block when the block ends, so that a stream does not pile it up."""
+    with Folder(spark, _run_folder(spark, shared_folder(spark))).temporary("stages") as folder:
+        token = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them, and return the stored table.
 
     This cuts the lineage as `checkpoint` does. Being Parquet, the copy also has
     a true size for join planning, and later passes read only the columns they use.
     """
-    spark = rows.sparkSession
-    location = new_location(spark, "stage")
+    spark, folder = rows.sparkSession, _stage_folder.get()
+    location = f"{folder}/{uuid.uuid4().hex}" if folder else new_location(spark, "stage")
     rows.write.options(**WRITE_OPTIONS).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.operators.dedup import keep_last
+from comptoir.operators.dedup import keep_last, thin_out_copies
 from comptoir.plans.star.calendar import on_calendar
 from comptoir.plans.star.sales import is_late, timed_deliveries
 from comptoir.rules import DEFAULT_RULES, Rules
@@ -31,7 +31,7 @@ def watch_lateness(
     # Windows are counted from 1 January 1970, and the Monday after it was four days later.
     window = F.window(F.col("date").cast("timestamp_ntz"), "28 days", "7 days", "4 days")
     counts = (
-        deliveries.select("id_vente", "id_livreur", "date", is_late(rules).alias("en_retard"))
+        thin_out_copies(deliveries.select("id_vente", "id_livreur", "date", is_late(rules).alias("en_retard")))
         .dropDuplicates(["id_vente"])
         .groupBy("id_livreur", window)
         .agg(F.count("*").alias("nb_livraisons"), F.count_if("en_retard").alias("nb_retards"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from comptoir.sources.csv_files import records_of_pieces, stream_pieces
 from comptoir.sources.order_files import extract_orders
+from comptoir.storage.merged import MergedTable
 from comptoir.storage.warehouse import Release
 from comptoir.streaming.sink import WarehouseSink
 
@@ -30,8 +31,8 @@ def ingest_order_files(folder: str, sink: WarehouseSink) -> StreamingQuery:
     """Append each file's records once to `RAW_ORDERS`, and its figures to `FILE_LEDGER`. Quarantines the rest."""
 
     def apply(pieces: DataFrame, release: Release) -> None:
-        records = release.append(RAW_ORDERS, extract_orders(release, records_of_pieces(pieces)))
-        release.append(FILE_LEDGER, file_ledger(records))
+        records = MergedTable.append_only(RAW_ORDERS).apply(release, extract_orders(release, records_of_pieces(pieces)))
+        MergedTable.append_only(FILE_LEDGER).apply(release, file_ledger(records))
 
     with sink.warehouse.release() as release:
         release.declare(FILE_LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))

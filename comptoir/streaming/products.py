@@ -34,7 +34,7 @@ def follow_catalogs(documents: DataFrame, sink: WarehouseSink) -> StreamingQuery
         news, _ = in_parallel(
             release.spark,
             lambda: _STATES.apply(release, daily_states(catalog_products(opened))),
-            lambda: release.append(REFUSED_CATALOGS, refused_catalogs(opened)),
+            lambda: MergedTable.append_only(REFUSED_CATALOGS).apply(release, refused_catalogs(opened)),
         )
         touched = lookup(release.read(_STATES.name), news.select("id_produit").distinct(), "id_produit", "semi")
         history = product_history(last_of_each_day(touched))

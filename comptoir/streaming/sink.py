@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from comptoir.storage.scratch import short_lived_stages
 from comptoir.storage.warehouse import Release, Warehouse
 
 
@@ -31,7 +32,7 @@ class WarehouseSink:
         last_batch = f"last batch of {name}"
 
         def write(batch: DataFrame, number: int) -> None:
-            with self.warehouse.release() as release:
+            with short_lived_stages(self.warehouse.spark), self.warehouse.release() as release:
                 if number > release.progress.get(last_batch, -1):
                     apply(batch, release)
                     release.progress[last_batch] = number

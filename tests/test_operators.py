@@ -33,6 +33,13 @@ def test_keep_last_drops_copies_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in executed_plan(last)
 
 
+def test_thinning_out_keeps_every_row_and_few_copies(spark):
+    rows = spark.range(50_000, numPartitions=2).selectExpr("if(id < 3, id, null) as key", "date'2024-01-01' as day")
+    thinned = tuples(dedup.thin_out_copies(rows))
+    assert set(thinned) == set(tuples(rows.distinct()))
+    assert len(thinned) < 20
+
+
 def test_most_frequent_prefers_the_smallest_and_ignores_nulls(spark):
     rows = [(1, "b"), (1, "a"), (1, "b"), (1, "a"), (2, None), (2, None), (2, "z"), (3, None)]
     found = dedup.most_frequent(frame(spark, "key int, value string", rows), ["key"], "value")
@@ -58,6 +65,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(sizes) < 30_000 / 4
 
 
+def test_a_mass_of_equal_rows_is_split_by_the_skew_join(spark):
+    rows = spark.range(400_000, numPartitions=8).selectExpr("if(id < 399000, 0, id) as key")
+    table = spark.range(2_000).groupBy(F.col("id").alias("key")).count()
+    tiny_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "5k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, NO_BROADCAST | tiny_tasks):
+        assert "skew=true" in executed_plan(lookup(rows, table, "key").agg(F.sum("count")))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(100_000).selectExpr("id as small_key", "id as large_key")
     small, large = spark.range(10).toDF("small_key"), spark.range(50_000).toDF("large_key")

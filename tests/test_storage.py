@@ -2,12 +2,15 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from comptoir.parallel import in_parallel
 from comptoir.storage import catalog, scratch
 from comptoir.storage.database import Database
 from comptoir.storage.merged import MergedTable
@@ -85,6 +88,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, numbers):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.materialize(numbers(3)).inputFiles()[0]
 
 
+def test_short_lived_stages_go_and_others_stay(spark, numbers):
+    lasting = scratch.materialize(numbers(3))
+    with scratch.short_lived_stages(spark):
+        (passing,) = in_parallel(spark, lambda: scratch.materialize(lasting))
+        stored = Path(urlparse(passing.inputFiles()[0]).path)
+        assert stored.exists()
+    assert not stored.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_fallback():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from comptoir.rules import OPEN_END
+from comptoir.sources import csv_files
 from comptoir.sources.catalog_json import REFUSED_CATALOGS
 from comptoir.sources.tables import stream_table
 from comptoir.storage.warehouse import Release
@@ -78,6 +79,21 @@ def test_a_file_is_ingested_once_across_a_crash(warehouse, tmp_path, monkeypatch
     assert warehouse.read(order_files.RAW_ORDERS).count() == 4
 
 
+def test_a_large_file_is_streamed_in_blocks(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "large.csv").write_text("\n".join(map(str, range(200))))
+    (inbox / "small.csv").write_text("0\n1")
+
+    def store(pieces, release):
+        release.append("records", csv_files.records_of_pieces(pieces).select("rang", "texte"))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        pieces = csv_files.stream_pieces(spark, str(inbox), whole_file_limit=100)
+        WarehouseSink(warehouse).start("records", pieces, store).awaitTermination()
+    assert tuples(warehouse.read("records")) == [(place, str(place)) for place in sorted([0, 1, *range(200)])]
+
+
 def test_an_alert_is_withdrawn_and_a_repeated_sale_counts_once(spark, warehouse, deliver):
     drivers = frame(spark, "dwh_drivers", [{"id_livreur": 1}])
 
