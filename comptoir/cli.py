@@ -17,7 +17,7 @@ from comptoir.registry import all_jobs
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.session import build_session
 from comptoir.sources.shop import ShopSources
-from comptoir.sources.tables import Tables
+from comptoir.sources.tables import SourceError, Tables
 from comptoir.storage.database import Database
 from comptoir.storage.warehouse import Snapshot, Warehouse
 from comptoir.streaming.jobs import STREAMS, start_stream
@@ -28,6 +28,10 @@ log = logging.getLogger("comptoir")
 _FILE_SOURCES = ("orders", "customers", "products", "cities")
 
 
+class CommandError(Exception):
+    """A failure whose message says all there is to know."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit code."""
     options = _parser().parse_args(arguments)
@@ -35,6 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(options)
+    except (CommandError, SourceError) as error:
+        log.error("%s", error)
+        return 1
     except Exception:
         log.exception("the command failed")
         return 1
@@ -93,7 +100,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> ShopSources:
         return ShopSources.from_tables(spark, options.tables)
     if all(files) and not options.tables:
         return ShopSources.from_files(spark, *files, options.aliases)
-    raise ValueError("give either --tables, or all of --orders, --customers, --products and --cities")
+    raise CommandError("give either --tables, or all of --orders, --customers, --products and --cities")
 
 
 def _show(report: DataFrame) -> None:
@@ -106,7 +113,7 @@ def _require_integrity(star: Snapshot) -> None:
         log.log(logging.ERROR if problems else logging.INFO, "check %d, %s: %d problems", number, name, problems)
     failed = [check.check_name for check in checks if check.nb_problemes]
     if failed:
-        raise ValueError(f"the star fails the checks {', '.join(failed)}")
+        raise CommandError(f"the star fails the checks {', '.join(failed)}")
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -148,8 +155,7 @@ def _follow(options: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -161,7 +167,7 @@ def _run_job(options: argparse.Namespace) -> None:
     if options.run_date:
         extras["rules"] = _rules(options)
     if unsupported := extras.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unsupported))}")
+        raise CommandError(f"{options.job} takes no {' or '.join(sorted(unsupported))}")
     result = job(spark, options.tables, **extras)
     if options.output:
         result.write.parquet(options.output)

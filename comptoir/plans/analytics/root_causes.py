@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import TOTAL, or_zero, ratio
-from comptoir.functions.text import names_where
 from comptoir.operators.frames import literal_frame
 from comptoir.plans.analytics.revenue import SLICE_ATTRIBUTES, with_slice_attributes
 from comptoir.plans.star.calendar import day_code, on_calendar
@@ -97,15 +96,14 @@ def explain_change(cells: DataFrame, attributes: Sequence[str], causes: int, dep
 
 
 def _most_surprising(cells: DataFrame, attributes: Sequence[str], depth: int) -> Row | None:
-    subsets = [list(subset) for size in range(1, depth + 1) for subset in itertools.combinations(attributes, size)]
+    subsets = [",".join(subset) for size in range(1, depth + 1) for subset in itertools.combinations(attributes, size)]
+    values = [F.expr(f"if(find_in_set('{name}', attributs) > 0, {name}, null)").alias(name) for name in attributes]
     variance = F.expr("carres_apres + carres_avant * coalesce(pow(try_divide(prevu, avant), 2), 1)")
     slices = (
         cells.withColumn("variance", variance)
-        .groupingSets(subsets, *attributes)
-        .agg(
-            names_where({name: F.grouping(name) == 0 for name in attributes}).alias("attributs"),
-            *[F.sum(name).alias(name) for name in ("avant", "apres", "prevu", "variance")],
-        )
+        .withColumn("attributs", F.explode(F.lit(subsets)))
+        .groupBy("attributs", *values)
+        .agg(*[F.sum(name).alias(name) for name in ("avant", "apres", "prevu", "variance")])
     )
     gap, noise = F.expr("abs(apres - prevu)"), F.sqrt("variance")
     beyond_chance = F.round(gap - NOISE_ALLOWANCE * noise, 2)

@@ -13,6 +13,7 @@ from comptoir.plans.cleaning import audits
 from comptoir.plans.cleaning.customers import clean_customers, with_segments
 from comptoir.plans.cleaning.orders import accepted, judge_orders, last_copies, with_standard_city
 from comptoir.plans.cleaning.products import fill_prices, with_price_medians
+from comptoir.plans.loading.publishing import declare_tables
 from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import dim_calendar
 from comptoir.plans.star.dimensions import dim_customer, dim_driver, dim_product, dim_region, dim_status
@@ -63,6 +64,7 @@ def full_load(
             after_phase(phase, release)
 
     with short_lived_stages(warehouse.spark), warehouse.release(load_id) as release:
+        declare_tables(release)
         cleaned = clean_sources(sources, rules)
         load_dimensions(cleaned, release, rules)
         completed("dimensions")

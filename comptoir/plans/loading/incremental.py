@@ -31,7 +31,8 @@ def append_sales(warehouse: Warehouse, orders: DataFrame, rules: Rules = DEFAULT
 
     Orders that an earlier call appended are passed over. Those without a product version wait
     in `WAITING_ORDERS` and are tried again by the next call. Returns the appended sales, as
-    stored, with their `id_commande`.
+    stored, with their `id_commande`. The fact table keeps no order ids, so `orders`
+    must not hold any that a full load has already stored.
     """
     with warehouse.release() as release:
         candidates = orders.where(is_on_calendar(rules))

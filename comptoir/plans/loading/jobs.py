@@ -16,7 +16,7 @@ from comptoir.plans.loading.full_load import clean_sources, full_load, load_dime
 from comptoir.plans.loading.order_state import FILE_ORDERS, merge_order_files
 from comptoir.plans.loading.publishing import (
     copy_of_star,
-    declare_marts,
+    declare_tables,
     import_star,
     publish_to_catalog,
     publish_to_database,
@@ -61,14 +61,14 @@ def warehouse_create_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse's schemas and tables, fill them from the stored star, and list them with their rows."""
     tables = Tables(spark, data_dir)
     with Warehouse.temporary(spark).release() as release:
+        declare_tables(release)
         in_parallel(
             spark,
             lambda: import_star(release, tables),
-            lambda: release.replace(layout.REGIONS, dim_region(tables["src_cities"])),
-            lambda: release.replace(layout.CALENDAR, dim_calendar(spark)),
-            lambda: release.replace(layout.STATUSES, dim_status(spark)),
+            lambda: release.reload(layout.REGIONS, dim_region(tables["src_cities"])),
+            lambda: release.reload(layout.CALENDAR, dim_calendar(spark)),
+            lambda: release.reload(layout.STATUSES, dim_status(spark)),
         )
-        declare_marts(release)
     return publish_to_catalog(release, prefix=f"comptoir_{uuid.uuid4().hex[:8]}_")
 
 

@@ -18,13 +18,10 @@ from comptoir.operators.lookup import lookup
 from comptoir.operators.ordering import number_rows
 from comptoir.plans.cleaning.cities import CUSTOMERS, city_spellings, harmonise_city
 from comptoir.plans.cleaning.customers import sign_up_order
+from comptoir.plans.star.layout import SCHEMAS, STATUSES
 from comptoir.rules import DEFAULT_RULES, OPEN_END, Rules
 
-STATUS_SCHEMA = (
-    "id_statut int, code_statut string, libelle string, categorie string, est_terminal boolean, est_positif boolean"
-)
-
-# The members of the order status dimension, in the columns of STATUS_SCHEMA.
+# The members of the order status dimension: key, code, label, kind, whether it is final, and whether it is good.
 STATUS_MEMBERS = (
     (Status.DELIVERED, "livré", "Commande livrée avec succès", "Complété", True, True),
     (Status.CANCELLED, "annulé", "Commande annulée", "Annulation", True, False),
@@ -45,7 +42,7 @@ def _open_version(rules: Rules, active: Column) -> list[Column]:
 
 def dim_status(spark: SparkSession) -> DataFrame:
     """The order status dimension."""
-    return literal_frame(spark, STATUS_MEMBERS, STATUS_SCHEMA)
+    return literal_frame(spark, STATUS_MEMBERS, SCHEMAS[STATUSES])
 
 
 def region_members(cities: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Names and keys of the warehouse's tables, and how the large ones are laid out in folders and files."""
+"""Names, columns and keys of the warehouse's tables, and how the large ones are laid out in folders and files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.numbers import AMOUNT
 from comptoir.session import shuffle_partitions
+from comptoir.sources.schemas import TABLE_COLUMNS, ddl
 
 STATUSES = "dim_statut_commande"
 CALENDAR = "dim_temps"
@@ -40,7 +42,20 @@ FOREIGN_KEYS = {
     "id_statut": STATUSES,
 }
 
-MART_SCHEMAS = {
+# The declared columns of every table.
+SCHEMAS = {
+    STATUSES: (
+        "id_statut int, code_statut string, libelle string, categorie string, est_terminal boolean, est_positif boolean"
+    ),
+    CALENDAR: (
+        "id_date int, jour int, mois int, trimestre int, annee int, semaine int, libelle_jour string, "
+        "libelle_mois string, est_weekend boolean, est_ferie_maroc boolean, periode_ramadan boolean"
+    ),
+    PRODUCTS: ddl(TABLE_COLUMNS["dwh_products"]),
+    REGIONS: "id_region bigint, ville string, province string, region_admin string, zone_geo string, pays string",
+    DRIVERS: ddl(TABLE_COLUMNS["dwh_drivers"]),
+    CUSTOMERS: ddl(TABLE_COLUMNS["dwh_customers"]),
+    FACTS: ddl(TABLE_COLUMNS["dwh_facts"] | {"montant_ht": AMOUNT, "montant_ttc": AMOUNT}),
     MONTHLY_REVENUE: (
         "annee int, mois int, libelle_mois string, periode_ramadan boolean, region_admin string, zone_geo string, "
         "categorie string, ca_ttc decimal(28,2), ca_ht decimal(28,2), nb_clients_actifs bigint, volume_vendu bigint, "

@@ -23,6 +23,7 @@ def _parse_whole(text: Column, schema: str) -> Column:
     Spark's parser stops at the end of the first value. Inside an array, it must account for all the text.
     """
     values = F.from_json(F.concat(F.lit("[null,"), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    # Passing the value through a lambda lets it be used twice and parsed once.
     return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 3, F.get(parsed, 1)))[0]
 
 

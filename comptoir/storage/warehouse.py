@@ -100,10 +100,11 @@ class Release(Snapshot):
         self._complete(table, self._write(table, rows, partition))
 
     def reload(self, table: str, rows: DataFrame, partition: Column | None = None) -> bool:
-        """Replace all rows of a table unless there are no new ones. Returns whether there were.
+        """Replace all rows of a table, keeping its columns, unless there are no new ones. Returns whether there were.
 
         An empty extract is far more often a broken export than a shop without products.
         """
+        self._require_same_columns(table, rows)
         entry = self._write(table, rows, partition)
         has_rows = not self._scan(rows.schema, entry["folders"]).isEmpty()
         if has_rows or table not in self:
@@ -116,8 +117,7 @@ class Release(Snapshot):
         self, table: str, rows: DataFrame, partition: Column | None = None, instead_of: Collection[str] = ()
     ) -> DataFrame:
         """Add rows to a table, in place of the folders `instead_of`. Returns them as stored."""
-        if table in self and _column_types(rows.schema) != _column_types(self.schema(table)):
-            raise ValueError(f"the new rows of {table} have other columns or types than the stored ones")
+        self._require_same_columns(table, rows)
         entry = self._write(table, rows, partition)
         kept = [name for name in self.folders(table) if name not in instead_of]
         self.tables[table] = {"schema": self.tables.get(table, entry)["schema"], "folders": kept + entry["folders"]}
@@ -137,6 +137,10 @@ class Release(Snapshot):
             self.folder.create_json(f"releases/{number:012d}.json", {"number": number, **self._content()})
             self.number, self._published = number, self._content()
 
+    def _require_same_columns(self, table: str, rows: DataFrame) -> None:
+        if table in self and _column_types(rows.schema) != _column_types(self.schema(table)):
+            raise ValueError(f"the new rows of {table} have other columns or types than the stored ones")
+
     def _content(self) -> dict[str, Any]:
         return {"tables": dict(self.tables), "progress": dict(self.progress)}
 

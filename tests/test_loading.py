@@ -82,8 +82,8 @@ class TestLoadFromFiles:
         products = loaded.read(layout.PRODUCTS).select("categorie", "prix_standard", "date_debut")
         assert tuples(products) == [("Jeux D'Éveil", 120, date(2026, 1, 1))] * 2
 
-    def test_the_marts_have_their_declared_columns(self, spark, loaded):
-        for name, columns in layout.MART_SCHEMAS.items():
+    def test_the_tables_have_their_declared_columns(self, spark, loaded):
+        for name, columns in layout.SCHEMAS.items():
             assert loaded.read(name).dtypes == frame(spark, columns, []).dtypes
 
     def test_a_stopped_load_of_empty_sources_resumes_and_keeps_the_stored_rows(self, spark, loaded, tmp_path, caplog):

@@ -57,6 +57,8 @@ def test_an_empty_reload_keeps_the_rows_and_warns(warehouse, numbers, caplog):
         assert release.read("numbers").columns == ["id"]
         assert release.reload("numbers", numbers(2))
         assert not release.reload("numbers", numbers(0))
+        with pytest.raises(ValueError, match="other columns or types"):
+            release.reload("numbers", numbers(1).toDF("renamed"))
     assert warehouse.read("numbers").count() == 2
     assert "the input is empty" in caplog.text
 
