@@ -128,7 +128,8 @@ def judge_records(records: DataFrame, fields: Sequence[str], *, exact_header: bo
     if it has more cells than the header.
     """
     header, wanted = F.col("entete"), F.lit(list(fields))
-    header_fits = header == wanted if exact_header else F.size(F.array_except(wanted, header)) == 0
+    is_exact = header == wanted
+    header_fits = is_exact if exact_header else is_exact | (F.size(F.array_except(wanted, header)) == 0)
     is_first = F.coalesce("rang", F.lit(0)) == 0
     relevant = records.where(F.when(header_fits, ~is_first).otherwise(is_first))
     reason = (
@@ -136,14 +137,11 @@ def judge_records(records: DataFrame, fields: Sequence[str], *, exact_header: bo
         .when(is_first, "entete_invalide")
         .when(F.size("cellules") > F.size(header), "trop_de_cellules")
     )
-
-    def cell(index: int, field: str) -> Column:
-        place = F.lit(index) if exact_header else F.array_position(header, field).cast("int") - 1
-        return F.coalesce(F.get("cellules", place), F.lit("")).alias(field)
-
-    return with_computed(relevant, {"cellules": _cells(F.col("texte"))}).select(
-        "fichier", "rang", *[cell(index, field) for index, field in enumerate(fields)], reason.alias("motif"), "texte"
-    )
+    by_name = F.transform(wanted, lambda field: F.get("cellules", F.array_position(header, field).cast("int") - 1))
+    split = with_computed(relevant, {"cellules": _cells(F.col("texte"))})
+    arranged = split.withColumns({"motif": reason, "cellules": F.when(is_exact, F.col("cellules")).otherwise(by_name)})
+    cells = [f"coalesce(get(cellules, {index}), '') as {field}" for index, field in enumerate(fields)]
+    return arranged.selectExpr("fichier", "rang", *cells, "motif", "texte")
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.rules import DEFAULT_RULES, Rules
+from comptoir.session import FEW_LISTING_TASKS, configured
 from comptoir.sources.documents import restore_documents
 from comptoir.sources.tables import Tables, stream_table
 from comptoir.storage.scratch import WRITE_OPTIONS, new_location
@@ -57,7 +58,8 @@ def replay(name: str, tables: Tables, parts: int = 3) -> Snapshot:
             restore_documents(delivery, inbox, "csv")
         else:
             delivery.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
-        start_stream(name, inbox, tables, sink).awaitTermination()
+        with configured(tables.spark, FEW_LISTING_TASKS):
+            start_stream(name, inbox, tables, sink).awaitTermination()
     return sink.warehouse.snapshot()
 
 

@@ -31,7 +31,12 @@ def ingest_order_files(folder: str, sink: WarehouseSink) -> StreamingQuery:
     """Append each file's records once to `RAW_ORDERS`, and its figures to `FILE_LEDGER`. Quarantines the rest."""
 
     def apply(pieces: DataFrame, release: Release) -> None:
-        records = MergedTable.append_only(RAW_ORDERS).apply(release, extract_orders(release, records_of_pieces(pieces)))
+        # The batch is searched for large files before it is parsed, and should be fetched only once.
+        try:
+            accepted = extract_orders(release, records_of_pieces(pieces.persist()))
+        finally:
+            pieces.unpersist()
+        records = MergedTable.append_only(RAW_ORDERS).apply(release, accepted)
         MergedTable.append_only(FILE_LEDGER).apply(release, file_ledger(records))
 
     with sink.warehouse.release() as release:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from comptoir import DEFAULT_RULES, Rules
 from comptoir.functions import codes, dates, numbers, text
-from tests.support import frame, settings
+from comptoir.session import configured
+from tests.support import frame
 
 MARCH_10 = date(2024, 3, 10)
 
@@ -32,7 +33,7 @@ def test_mixed_dates(spark, check, zone, ansi):
     unreadable += ["2024-03-10T10:00:00", "0000-01-01", "+2024-03-10", "٢٠٢٤-٠٣-١٠", "3/10/24", "", " ", None]
     expected = dict.fromkeys(readable, MARCH_10) | dict.fromkeys(unreadable)
     expected |= {"13/02/2024": date(2024, 2, 13), "2018-11-04": date(2018, 11, 4), "1582-10-10": date(1582, 10, 10)}
-    with settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
+    with configured(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
         check(lambda value: dates.parse_date(value, dates.MIXED_FORMATS), expected)
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from comptoir.operators import components, cooccurrence, dedup, linkage, ordering, quantiles, similarity, versions
 from comptoir.operators.lookup import Lookup, enrich, lookup
-from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings, tuples
+from comptoir.session import configured
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, tuples
 
 
 @pytest.fixture(autouse=True)
 def many_tasks(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -50,7 +51,7 @@ def test_most_frequent_prefers_the_smallest_and_ignores_nulls(spark):
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(900).selectExpr("case when id < 400 then 3 when id < 700 then id - 400 end as key", "id")
     table = spark.range(0, 200, 3).selectExpr("id as key", "id * 2 as value")
-    with settings(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST):
         found = lookup(rows, table, "key", how)
         assert "_salt" in executed_plan(found)
         assert tuples(found) == tuples(rows.join(table, "key", how))
@@ -58,7 +59,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
 
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("if(id < 15000, 0, id) as key", "id")
-    with settings(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST):
         found = lookup(rows, spark.range(30_000).selectExpr("id as key", "id as value"), "key")
         sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000
@@ -73,14 +74,14 @@ def test_a_mass_of_equal_rows_is_split_by_the_skew_join(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, NO_BROADCAST | tiny_tasks):
+    with configured(spark, NO_BROADCAST | tiny_tasks):
         assert "skew=true" in executed_plan(lookup(rows, table, "key").agg(F.sum("count")))
 
 
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(100_000).selectExpr("id as small_key", "id as large_key")
     small, large = spark.range(10).toDF("small_key"), spark.range(50_000).toDF("large_key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = executed_plan(enrich(rows, Lookup(small, "small_key"), Lookup(large, "large_key")).agg(F.count("*")))
     assert "BroadcastHashJoin [small_key" in plan
     assert "SortMergeJoin [large_key" in plan
@@ -128,7 +129,7 @@ def test_medians_are_exact(spark, amounts):
 def test_ranks_equal_the_window_function(spark, amounts):
     rows = frame(spark, "name string, value decimal(12,2)", amounts)
     expected = rows.selectExpr("*", "rank() over (partition by name order by value desc nulls last)")
-    with settings(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST):
         assert tuples(quantiles.rank_descending(rows, ["name"], "value", "rank")) == tuples(expected)
 
 
@@ -138,7 +139,7 @@ def test_components_of_long_chains_and_large_stars(spark, dice, monkeypatch):
     chain, star, ring = nodes[:300], nodes[300:490], nodes[490:]
     links = [*itertools.pairwise(chain), *[(max(star), node) for node in star], *itertools.pairwise(ring + ring)]
     dice.shuffle(links)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         found = components.connected_components(frame(spark, "one bigint, other bigint", links))
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
     assert_same_rows(tuples(found), expected)
@@ -207,7 +208,7 @@ def test_the_version_of_a_day_among_overlapping_ones(spark, dice):
         valid = [(start, key) for key, name, start, end in stored if name == member and start and start <= day <= end]
         return max(valid)[1] if valid and member else None
 
-    with settings(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST):
         of_the_day = versions.version_lookup(
             frame(spark, "key int, member string, date_debut date, date_fin date", stored),
             "member",

@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from comptoir.session import configured
 from comptoir.sources import catalog_json, csv_exports, csv_files, documents, order_files
 from comptoir.sources.schemas import CITY_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 from comptoir.sources.shop import ShopSources
 from comptoir.sources.tables import SourceError
 from tests.odd_rows import HEADER
-from tests.support import frame, settings, tuples, write_tables
+from tests.support import frame, tuples, write_tables
 
 AWKWARD = ["a", "é", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\t", "#", "NA", "null", "0", "\U0001f600"]
 
@@ -35,7 +36,7 @@ def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_f
     (tmp_path / "small.csv").write_text("a,b,c\n1,2\n")
     rows += [['5" screen', "x", "y"], ["two\n\nlines", '7"', ""]]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = csv_files.read_records(spark, str(tmp_path), whole_file_limit)
     accepted = csv_files.accepted_records(csv_files.judge_records(records, ["a", "b", "c"]))
     found = [row[1:] for row in tuples(accepted)]
@@ -44,7 +45,7 @@ def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_f
 
 def test_a_large_file_of_single_lines_is_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a\n" + "\n\n".join(map(str, range(1, 400))))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = csv_files.read_records(spark, str(tmp_path), whole_file_limit=100)
     assert tuples(records.where("rang > 0").select("rang", "texte")) == [(place, str(place)) for place in range(1, 400)]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from comptoir.rules import OPEN_END
+from comptoir.session import configured
 from comptoir.sources import csv_files
 from comptoir.sources.catalog_json import REFUSED_CATALOGS
 from comptoir.sources.tables import stream_table
@@ -13,7 +14,7 @@ from comptoir.storage.warehouse import Release
 from comptoir.streaming import deliveries, order_files, orders, products
 from comptoir.streaming.sink import WarehouseSink
 from tests.odd_rows import HEADER, ORDER, PRODUCT
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def deliver(spark, warehouse, tmp_path):
         frame(spark, table, rows).coalesce(1).write.parquet(inbox, mode="append")
         start(stream_table(spark, inbox, table), WarehouseSink(warehouse)).awaitTermination()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield run
 
 
@@ -88,7 +89,7 @@ def test_a_large_file_is_streamed_in_blocks(spark, warehouse, tmp_path):
     def store(pieces, release):
         release.append("records", csv_files.records_of_pieces(pieces).select("rang", "texte"))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         pieces = csv_files.stream_pieces(spark, str(inbox), whole_file_limit=100)
         WarehouseSink(warehouse).start("records", pieces, store).awaitTermination()
     assert tuples(warehouse.read("records")) == [(place, str(place)) for place in sorted([0, 1, *range(200)])]
