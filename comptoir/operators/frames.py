@@ -17,6 +17,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, from the sizes of their files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return functools.reduce(DataFrame.unionByName, frames)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.frames import literal_frame
+from comptoir.operators.frames import estimated_bytes, literal_frame
 from comptoir.session import shuffle_partitions
 from comptoir.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ class Lookup:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def enrich(rows: DataFrame, *lookups: Lookup, costly: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing here reads the _SUCCESS marker, and each one is a request to the file system.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_run_folders: dict[str, str] = {}
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
@@ -30,20 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@functools.cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_for_this_run("comptoir")
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = Folder(spark, parent).create_for_this_run("comptoir")
+    return _run_folders[parent]
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what `materialize` stores within the block when the block ends, so that a stream does not pile it up."""
-    with Folder(spark, _run_folder(spark, shared_folder(spark))).temporary("stages") as folder:
+    with Folder(spark, _run_folder(spark)).temporary("stages") as folder:
         token = _stage_folder.set(folder)
         try:
             yield

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from comptoir.operators.frames import estimated_bytes
 from comptoir.rules import DEFAULT_RULES, Rules
-from comptoir.session import FEW_LISTING_TASKS, configured
+from comptoir.session import FEW_LISTING_TASKS, configured, shuffle_partitions
 from comptoir.sources.documents import restore_documents
 from comptoir.sources.tables import Tables, stream_table
 from comptoir.storage.scratch import WRITE_OPTIONS, new_location
@@ -27,6 +28,8 @@ STREAMS = {
     "catalogs": "catalog_files",
 }
 
+_BYTES_PER_TASK = 16 * 2**20
+
 
 def start_stream(
     name: str, inbox: str, tables: Tables, sink: WarehouseSink, rules: Rules = DEFAULT_RULES
@@ -52,13 +55,16 @@ def replay(name: str, tables: Tables, parts: int = 3) -> Snapshot:
     sink, inbox = WarehouseSink(Warehouse.temporary(tables.spark)), new_location(tables.spark, "inbox")
     archive = tables[STREAMS[name]]
     part = F.width_bucket(F.hash(archive.columns[0]), F.lit(-(2**31)), F.lit(2**31), parts)
+    # Streams do not merge small shuffle partitions, and each one costs files in every batch.
+    tasks = max(tables.spark.sparkContext.defaultParallelism, estimated_bytes(archive) // _BYTES_PER_TASK)
+    settings = {**FEW_LISTING_TASKS, "spark.sql.shuffle.partitions": str(min(tasks, shuffle_partitions(tables.spark)))}
     for number in range(1, parts + 1):
         delivery = archive.where(part == number)
         if name == "order_files":
             restore_documents(delivery, inbox, "csv")
         else:
             delivery.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
-        with configured(tables.spark, FEW_LISTING_TASKS):
+        with configured(tables.spark, settings):
             start_stream(name, inbox, tables, sink).awaitTermination()
     return sink.warehouse.snapshot()
 
