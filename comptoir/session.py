@@ -10,7 +10,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A file stream lists each batch's files again, by default with one task per file.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
-# Results never depend on these settings; they only make the jobs faster.
+# The jobs run on any session; these settings make them faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
