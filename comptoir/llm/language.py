@@ -5,6 +5,7 @@ gradient descent on a bounded sample, and applied to whole texts without a shuff
 calibrated probability is low, or when too few of its subwords were ever seen, as with an unknown script.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from comptoir.llm.sampling import labelled_sample
-from comptoir.llm.texts import balanced_parts, characters, extend_hashes, offsets_of, owners, with_text_fields
+from comptoir.llm.texts import balanced_parts, characters, extend_hashes, with_text_fields
 
 UNDETERMINED = "und"
 
@@ -170,28 +171,34 @@ def _descend(
     examples: list[tuple[str, int]], languages: tuple[str, ...], training: LanguageTraining, random: np.random.Generator
 ) -> LanguageModel:
     bits = training.hash_bits
-    subwords, bounds = hashed_subwords(pa.array([text for text, _ in examples], pa.string()), bits)
-    pairs = (owners(bounds).astype(np.int64) << bits | subwords)[subwords != _NO_SUBWORD]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    example_of, subwords = pairs >> bits, pairs & ((1 << bits) - 1)
-    shares = (counts / np.bincount(example_of, counts)[example_of]).astype(np.float32)
-    bounds = offsets_of(np.bincount(example_of, minlength=len(examples)))
+    bags = list(_bags_of_subwords([text for text, _ in examples], bits))
+    seen = np.zeros(1 << bits, bool)
 
     # Embeddings start at zero, so a subword that is never seen speaks for no language.
     embeddings = np.zeros((1 << bits, training.dimensions), np.float32)
     weights = random.standard_normal((len(languages), training.dimensions), np.float32)
     order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
     for step, example in enumerate(order):
-        own = slice(bounds[example], bounds[example + 1])
-        vectors = embeddings.take(subwords[own], axis=0)
-        mean = shares[own] @ vectors
+        subwords, shares = bags[example]
+        seen[subwords] = True
+        vectors = embeddings.take(subwords, axis=0)
+        mean = shares @ vectors
         error = _softmax(weights @ mean)
         error[examples[example][1]] -= 1
         error *= training.learning_rate * (1 - step / len(order))
-        embeddings[subwords[own]] = vectors - np.outer(shares[own], error @ weights)
+        embeddings[subwords] = vectors - np.outer(shares, error @ weights)
         # Every step moves the weights but only a few embeddings, so the weights take smaller steps.
         weights -= np.outer(error, mean) / training.dimensions**2
-    return LanguageModel(languages, weights @ embeddings.T, np.bincount(subwords, minlength=1 << bits) > 0)
+    return LanguageModel(languages, weights @ embeddings.T, seen)
+
+
+def _bags_of_subwords(texts: list[str], hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct subwords, and their shares of all its subwords."""
+    for _, part in balanced_parts(pa.array(texts, pa.string()), 1 << 16, breaks=b""):
+        subwords, bounds = hashed_subwords(part, hash_bits)
+        for own in np.split(subwords.astype(np.int32), bounds[1:-1], axis=1):
+            distinct, counts = np.unique(own[own != _NO_SUBWORD], return_counts=True)
+            yield distinct, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _calibrate(model: LanguageModel, examples: list[tuple[str, int]]) -> LanguageModel:

@@ -29,7 +29,10 @@ def with_text_fields(
 
     @F.arrow_udf(schema)
     def text_fields(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(compute(texts), names)
+        columns = compute(texts)
+        # Workers outlive their tasks, and would otherwise each hold on to their greatest need.
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays(columns, names)
 
     record = text_fields(whole_text(text))
     return rows.withColumns({name: record[name] for name in names})

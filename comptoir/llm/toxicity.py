@@ -171,6 +171,7 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining
         nothing = Landmarks(pa.array([], pa.string()))
         return ToxicityModel(nothing, nothing, np.empty(0))
     sentences = Sentences.of(texts)
+    pa.default_memory_pool().release_unused()
     suspects, in_clean_texts = _suspect_words(sentences, toxic, training.landmarks // 2)
     model, unmistakable = _first_model(sentences.words, suspects, in_clean_texts, training.landmarks)
     similar, whitening = model.similarities(sentences.words), model.landmarks.whitening()
