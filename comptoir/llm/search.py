@@ -75,7 +75,8 @@ def top_k(
     asked = _in_cells(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _in_cells(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     # A cell's cost is the product of its sides, which Spark's coalescing by bytes would not see.
-    asked, offered = (side.repartition(query_blocks * candidate_blocks, *cell).groupBy(*cell) for side in (asked, offered))
+    cells = query_blocks * candidate_blocks
+    asked, offered = (side.repartition(cells, *cell).groupBy(*cell) for side in (asked, offered))
     best = asked.cogroup(offered).applyInArrow(search_cell, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -162,7 +163,9 @@ def _survivors(
     return query + some.start, candidate + run.start
 
 
-def _exact_scores(asked: _Block, query: np.ndarray, offered: _Block, candidate: np.ndarray, metric: Metric) -> np.ndarray:
+def _exact_scores(
+    asked: _Block, query: np.ndarray, offered: _Block, candidate: np.ndarray, metric: Metric
+) -> np.ndarray:
     scores, step = np.empty(len(query), np.int64), 1 + _PRODUCTS_AT_ONCE // asked.vectors.shape[1]
     for first in range(0, len(query), step):
         pairs = slice(first, first + step)

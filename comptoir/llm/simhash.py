@@ -6,7 +6,6 @@ keys one copy of the table (Manku et al., 2007). Each copy is sorted by Gray ran
 No link within the distance is lost.
 """
 
-import math
 from itertools import combinations, repeat
 
 import numpy as np

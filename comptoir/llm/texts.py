@@ -85,7 +85,9 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     return spaces[~np.isin(data[spaces - 1], np.frombuffer(_SPACE_ENDINGS, np.uint8), kind="table")]
 
 
-def balanced_parts(texts: pa.Array, limit: int = PART_BYTES, breaks: bytes = b" \n") -> Iterator[tuple[slice, pa.Array]]:
+def balanced_parts(
+    texts: pa.Array, limit: int = PART_BYTES, breaks: bytes = b" \n"
+) -> Iterator[tuple[slice, pa.Array]]:
     """Regroup texts into parts of about `limit` bytes, each with the rows that it stands for.
 
     A longer text comes as several parts of one row, in order. It is cut before one of the `breaks` that directly
@@ -97,7 +99,7 @@ def balanced_parts(texts: pa.Array, limit: int = PART_BYTES, breaks: bytes = b"
     while first < len(texts):
         last = max(first + 1, np.searchsorted(offsets, offsets[first] + limit, "right") - 1)
         bounds = offsets[first : last + 1].copy()
-        while boundary and bounds[-1] - bounds[0] > limit and (cut := boundary.search(data, bounds[0] + limit, bounds[-1])):
+        while boundary and (cut := boundary.search(data, bounds[0] + limit, bounds[-1])):
             yield slice(first, last), cut_at(data, np.array([bounds[0], cut.start()]))
             bounds[0] = cut.start()
         yield slice(first, last), cut_at(data, bounds)

@@ -273,7 +273,9 @@ def _disguises(insults: pa.Array, seed: int) -> Sentences:
     return Sentences.of(pa.array(variants, pa.string()))
 
 
-def _nystrom_features(sentences: Sentences, chosen: np.ndarray, similar: Similarities, whitening: np.ndarray) -> np.ndarray:
+def _nystrom_features(
+    sentences: Sentences, chosen: np.ndarray, similar: Similarities, whitening: np.ndarray
+) -> np.ndarray:
     """The features of some sentences, given in ascending order: their words' summed similarities, whitened."""
     landmarks = len(whitening)
     places = np.flatnonzero(np.isin(sentences.sentence, chosen))

@@ -28,7 +28,8 @@ def sentence(chance, *words):
 def languages(spark):
     chance = random.Random(1)
     labels = chance.choices(list(SYLLABLES), [20, 2, 1], k=600)
-    return fit_language_model(frame(spark, LABELLED, [(n, prose(lang, 60, chance), lang) for n, lang in enumerate(labels)]))
+    rows = [(number, prose(lang, 60, chance), lang) for number, lang in enumerate(labels)]
+    return fit_language_model(frame(spark, LABELLED, rows))
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +53,10 @@ def test_a_sample_is_bounded_and_even_whatever_the_partitioning(spark):
 def test_unseen_texts_get_their_language_without_a_shuffle(spark, languages):
     chance = random.Random(3)
     truth = list(SYLLABLES) * 60
-    result = identify_languages(documents(spark, [prose(lang, chance.randint(4, 80), chance) for lang in truth]), languages)
+    docs = documents(spark, [prose(lang, chance.randint(4, 80), chance) for lang in truth])
+    result = identify_languages(docs, languages)
     assert "Exchange" not in executed_plan(result)
-    assert tuples(result.select("doc_id", "lang_pred", "rejected")) == [(n, lang, False) for n, lang in enumerate(truth)]
+    assert tuples(result.where("not rejected").select("doc_id", "lang_pred")) == list(enumerate(truth))
 
 
 def test_texts_without_letters_or_in_another_script_are_rejected(spark, languages):
@@ -138,7 +140,7 @@ def test_toxic_sentences_are_found_from_labels_of_whole_texts():
     chance = random.Random(9)
     toxic = np.arange(900) % 8 == 0
     texts = [prose(chance.choice(list(SYLLABLES)), chance.randint(30, 400), chance) for _ in toxic]
-    texts = pa.array(with_words(text, chance.choices(INSULTS, k=3 * label), chance) for text, label in zip(texts, toxic))
+    texts = pa.array(with_words(text, chance.choices(INSULTS, k=3 * bad), chance) for text, bad in zip(texts, toxic))
     model = fit_on_sample(texts[:500], toxic[:500], ToxicityTraining())
     assert ((model.scores(texts[500:]) >= 0.5) == toxic[500:]).mean() >= 0.995
 

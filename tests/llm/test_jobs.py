@@ -26,7 +26,9 @@ COLUMNS = {
     jobs.bpe_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     jobs.nearest_vectors: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
     jobs.document_secrets: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
-    jobs.document_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    jobs.document_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     jobs.document_token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     jobs.near_duplicate_documents: "doc_id:bigint,fingerprint:string,component_id:bigint",
     jobs.packed_documents: PIECES,

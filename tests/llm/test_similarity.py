@@ -123,7 +123,8 @@ def test_embedding_links_equal_brute_force_across_many_blocks(spark, deep_tree,
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INFINITY, 0.0]] * 2
     rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [1e200], "a"), (3, [1e-200, -0.0], "a"), (None, [1.0], "a")]
-    rows += [(4, [1.0], "b"), (5, [1.0], None), (6, [1.0], None), *((n, vector, "a") for n, vector in enumerate(odd, 7))]
+    rows += [(4, [1.0], "b"), (5, [1.0], None), (6, [1.0], None)]
+    rows += [(number, vector, "a") for number, vector in enumerate(odd, 7)]
     embeddings = with_clashes(frame(spark, "vec_id int, embedding array<double>, label string", rows), "kept", "vector")
     expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *((n, 0, n, True) for n in range(4, 19))]
     assert tuples(embedding_groups(embeddings, 0.98, within="label")) == expected
@@ -142,7 +143,8 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch, metric):
     vectors = np.random.default_rng(5).integers(-2, 3, (1800, 20)).cumsum(axis=1)
     vectors[::3] = vectors[0]
     products = vectors @ vectors.T
-    scores = products if metric == "inner_product" else 2 * products - products.diagonal() - products.diagonal()[:, None]
+    squares = products.diagonal()
+    scores = products if metric == "inner_product" else 2 * products - squares - squares[:, None]
     expected = []
     for query in range(0, 1800, 4):
         best = [other for other in np.argsort(-scores[query], kind="stable")[:6] if other != query][:5]

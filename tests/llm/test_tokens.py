@@ -24,7 +24,8 @@ from tests.support import executed_plan, frame, tuples
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-FRAGMENTS = [*" \n\t\u00a0\u2003'stmdlrevaZé漢1٣!▁\u0301", "  ", "'ll", "'re", "the", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t  'stmdlrevaZé漢1٣!▁́", "  ", "'ll", "'re", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)), max_size=6)
 
 
@@ -45,7 +46,8 @@ def counters(request):
         processor = SentencePieceProcessor(model_file=str(vocabulary_path(PIECES)))
         return TokenCounter.from_file(PIECES), lambda text: len(processor.encode(text or ""))
     tokenizer = library_tokenizer(request.param)
-    return TokenCounter.from_file(request.param), lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+    counter = TokenCounter.from_file(request.param)
+    return counter, lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 @given(TEXTS, st.integers(1, 20))
@@ -72,7 +74,8 @@ def test_characters_of_all_planes_are_split_as_the_library_does(bpe, library_ids
 
 def test_long_words_merge_as_short_ones_do(bpe, library_ids):
     chance = random.Random(1)
-    texts = ["".join(chance.choices(letters, k=size)) for letters in ("a", "ab", "ehtr", "=-") for size in (127, 129, 900)]
+    alphabets = ("a", "ab", "ehtr", "=-")
+    texts = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in (127, 129, 900)]
     assert bpe.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
@@ -88,7 +91,8 @@ def test_any_ids_decode_as_in_the_library(bpe):
     chance = random.Random(2)
     lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(size)] for size in range(80)]
     expected = library_tokenizer(BYTES).decode_batch(lists, skip_special_tokens=False)
-    assert bpe.decode(pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))).to_pylist() == [*expected, "", "a"]
+    ids = pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))
+    assert bpe.decode(ids).to_pylist() == [*expected, "", "a"]
 
 
 def test_another_kind_of_tokenizer_is_refused():
@@ -150,7 +154,8 @@ def test_a_class_fills_its_sequences_with_its_fixed_count():
 
 def test_every_token_is_packed_once_with_little_padding(spark, bpe, library_ids):
     chance = random.Random(3)
-    texts = [*ODD_TEXTS, *(prose("ka", chance.randint(1, 300), chance) for _ in range(400)), prose("or", 20_000, chance)]
+    texts = [*ODD_TEXTS, *(prose("ka", chance.randint(1, 300), chance) for _ in range(400))]
+    texts.append(prose("or", 20_000, chance))
     docs = with_clashes(documents(spark, texts), "start", "ids").repartition(3, "doc_id")
     packed = pack_documents(docs, bpe, 256, end_id=0)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 256, pad_id=7).collect()}
