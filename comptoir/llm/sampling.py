@@ -31,7 +31,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
 
     # The keys are drawn first. They are at most `max_rows`, so they are broadcast and the texts need not move.
     drawn = labels.where(_drawn({name: min(_LOTS, _LOTS * rows_each // count) for name, count in counts.items()}))
-    drawn = drawn.orderBy("lot", "label").limit(max_rows).drop("lot")
+    drawn = drawn.distinct().orderBy("lot", "label").limit(max_rows).drop("lot")
     drawn = texts.join(F.broadcast(drawn), "key").select("label", whole_text("text").alias("text"))
     distinct = materialize(drawn.distinct().select(_lot("text").alias("lot"), "label", "text"))
 

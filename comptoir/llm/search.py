@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from comptoir.llm.vectors import as_matrix, is_finite, one_per_id
+from comptoir.session import shuffle_partitions
 from comptoir.storage.scratch import materialize
 
 Metric = Literal["inner_product", "euclidean"]
@@ -60,8 +61,8 @@ def top_k(
     candidates, n_candidates, candidate_width = _prepared(candidates, key, vector)
     width = max(query_width, candidate_width, 1)
     query_blocks = max(1, math.ceil(n_queries * width / BLOCK_COMPONENTS))
-    tasks = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(math.ceil(tasks / query_blocks), math.ceil(n_candidates * width / BLOCK_COMPONENTS))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(math.ceil(cores / query_blocks), math.ceil(n_candidates * width / BLOCK_COMPONENTS))
 
     def search_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         asked, offered = _Block(asked, width), _Block(offered.sort_by("id"), width)
@@ -75,8 +76,8 @@ def top_k(
     asked = _in_cells(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _in_cells(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     # A cell's cost is the product of its sides, which Spark's coalescing by bytes would not see.
-    cells = query_blocks * candidate_blocks
-    asked, offered = (side.repartition(cells, *cell).groupBy(*cell) for side in (asked, offered))
+    tasks = min(query_blocks * candidate_blocks, max(cores, shuffle_partitions(queries.sparkSession)))
+    asked, offered = (side.repartition(tasks, *cell).groupBy(*cell) for side in (asked, offered))
     best = asked.cogroup(offered).applyInArrow(search_cell, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
