@@ -6,9 +6,13 @@ line breaks, so files from outside are cut into records with Spark's regular exp
 
 Commas separate cells, and LF or CRLF ends a record. A cell in double quotes may hold commas,
 line breaks and doubled quotes. A leading byte order mark and empty lines are ignored.
+
+Every file is read line by line, so the result depends neither on its size nor on how it is cut into
+blocks. A quote that is still open at the end of the file, or after `LONGEST_RECORD` bytes, was a stray
+one: it stays as text, and each line that it would have swallowed is a record of its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +20,18 @@ from pyspark.sql.streaming import DataStreamReader
 
 from comptoir.functions.text import matches
 from comptoir.operators.frames import with_computed
-from comptoir.operators.lookup import lookup
+from comptoir.operators.lookup import enrich, lookup, presence
 from comptoir.operators.ordering import SLICE, max_before, sum_before
-from comptoir.sources.documents import STREAM_OPTIONS, without_byte_order_mark
+from comptoir.sources.documents import STREAM_OPTIONS, file_location, listed_files, without_byte_order_mark
 from comptoir.storage.scratch import materialize
 
-# A file of more bytes is read by several tasks.
-WHOLE_FILE_LIMIT = 32 * 2**20
+LONGEST_RECORD = 64 * 2**20
+
+_LINES_PER_SLICE = 100_000
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = f'(?:"{_IN_QUOTES}")?+{_PLAIN}'
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 # A line that ends inside quotes, if it starts outside them and if it starts inside them.
 _OPENS = f'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}'
@@ -43,68 +47,78 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
 
 
-def split_records(documents: DataFrame) -> DataFrame:
-    """Cut each document (`fichier`, `contenu`) into records.
-
-    Gives `fichier`, the header's cells `entete`, the record's place `rang` (0 for the header)
-    and its text `texte`. A document without records gives one row with only `fichier`.
-    """
-    texts = F.array_remove(F.regexp_extract_all(without_byte_order_mark(F.col("contenu")), F.lit(_RECORD)), "")
-    files = documents.select("fichier", texts.alias("textes")).withColumn("entete", _cells(F.get("textes", 0)))
-    return files.select("fichier", "entete", F.posexplode_outer("textes").alias("rang", "texte"))
-
-
-def read_records(spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
-    """The records of a CSV file or a folder of them, as `split_records` gives them. A missing path raises."""
-    return records_of_pieces(_pieces(lambda: spark.read, path, whole_file_limit))
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file or a folder of them, as `records_of_lines` gives them. A missing path raises."""
+    lines = _lines(spark.read, path)
+    return records_of_lines(lines, listed_files(lines))
 
 
-def stream_pieces(spark: SparkSession, folder: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
-    """The files that land in a folder, as a stream whose batches `records_of_pieces` cuts into records."""
-    return _pieces(lambda: spark.readStream.options(**STREAM_OPTIONS), folder, whole_file_limit)
-
+def split_records(documents: DataFrame) -> DataFrame:
+    """The records of CSV documents (`fichier`, `contenu`), as `records_of_lines` gives them."""
+    numbered = F.posexplode(F.split(without_byte_order_mark(F.col("contenu")), "\n")).alias("place", "contenu")
+    lines = documents.select("fichier", numbered).withColumn(SLICE, F.expr(f"place div {_LINES_PER_SLICE}"))
+    return records_of_lines(lines.drop("place"), documents.select("fichier"))
 
-def _pieces(new_reader: Callable[[], DataFrameReader | DataStreamReader], path: str, limit: int) -> DataFrame:
-    """Small files whole, and large ones line by line with the offset of the line's block as `_slice`."""
 
-    def read(sizes: str, block: str, **options: object) -> DataFrame:
-        files = new_reader().schema("contenu string").text(path, **options).where(f"_metadata.file_size {sizes}")
-        return files.selectExpr("_metadata.file_path as fichier", f"{block} as {SLICE}", "contenu")
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land in a folder, as a stream whose batches `records_of_lines` cuts into records."""
+    return _lines(spark.readStream.options(**STREAM_OPTIONS), folder)
 
-    whole = read(f"<= {limit}", "bigint(null)", wholetext=True)
-    return whole.unionByName(read(f"> {limit}", "_metadata.file_block_start", lineSep="\n"))
 
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each line with its file, and the offset of its block as `_slice`."""
+    lines = reader.schema("contenu string").text(path, lineSep="\n")
+    block = F.col("_metadata.file_block_start").alias(SLICE)
+    return lines.select(file_location("_metadata.file_path"), block, "contenu")
 
-def records_of_pieces(pieces: DataFrame) -> DataFrame:
-    """The records of whole files and of the lines of large ones, as `split_records` gives them."""
-    records = split_records(pieces.where(F.isnull(SLICE)))
-    lines = pieces.where(F.isnotnull(SLICE))
-    return records if lines.isEmpty() else records.unionByName(_join_lines(lines))
 
+def records_of_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Put the lines of the `files` together into numbered records, each block in a task of its own.
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together into numbered records, each block in a task of its own."""
+    Gives `fichier`, the header's cells `entete`, the record's place `rang` (0 for the header)
+    and its text `texte`. A file without records gives one row with only `fichier`.
+    """
     stored = materialize(
         lines.withColumns(
             {
                 "_line": F.monotonically_increasing_id(),
                 "_opens": F.col("contenu").contains('"') & matches("contenu", _OPENS),
-                "_stays_open": matches("contenu", _STAYS_OPEN),
+                "_stays_open": ~F.col("contenu").contains('"') | matches("contenu", _STAYS_OPEN),
             }
         )
     )
-    has_long_records = not stored.where("_opens").isEmpty()
-    marked = _mark_continuations(stored) if has_long_records else stored.withColumn("_continues", F.lit(False))
+    if stored.where("_opens").isEmpty():
+        records = _number_records(stored.withColumn("_continues", F.lit(False)))
+    else:
+        records = _join_quoted_lines(stored)
+    texts = materialize(records.select("fichier", "rang", F.regexp_replace("contenu", r"\r\z", "").alias("texte")))
+    first_records = texts.where("rang = 0").select("fichier", _cells(F.col("texte")).alias("entete"))
+    headers = materialize(first_records.join(files, "fichier", "full"))
+    return lookup(texts, headers, "fichier").unionByName(headers.where("entete is null"), allowMissingColumns=True)
+
+
+def _number_records(marked: DataFrame) -> DataFrame:
+    """Add to each line the `rang` of its record, and drop the empty lines between records."""
     kept = marked.where(F.col("_continues") | ~F.col("contenu").isin("", "\r"))
     starts = kept.withColumn("_starts", F.expr("int(not _continues)"))
     counted = sum_before(starts, "_starts", "_started", ["fichier"], ["_line"])
-    records = counted.withColumn("rang", F.expr("_started + _starts - 1"))
-    if has_long_records:
-        in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_line", "contenu")))
-        records = records.groupBy("fichier", "rang").agg(F.array_join(in_order["contenu"], "\n").alias("contenu"))
-    texts = materialize(records.select("fichier", "rang", F.regexp_replace("contenu", r"\r\z", "").alias("texte")))
-    headers = materialize(texts.where("rang = 0").select("fichier", _cells(F.col("texte")).alias("entete")))
-    return lookup(texts, headers, "fichier")
+    return counted.select(*marked.columns, F.expr("_started + _starts - 1").alias("rang"))
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Records that may span lines. Stray quotes are settled first, so no task gathers more than one sound record."""
+    record, ends_open = ["fichier", "rang"], F.expr("if(_continues, _stays_open, _opens)")
+    numbered = materialize(_number_records(_mark_continuations(lines)))
+    is_part = F.col("_continues") | F.col("_opens")
+    is_stray = F.bool_and(ends_open) | (F.sum(F.octet_length("contenu") + 1) > LONGEST_RECORD)
+    strays = numbered.where(is_part).groupBy(*record).agg(is_stray.alias("_stray")).where("_stray").select(*record)
+    if not strays.isEmpty():
+        settled = enrich(numbered, presence(materialize(strays), "_stray")).drop("rang")
+        flags = {name: F.col(name) & F.isnull("_stray") for name in ("_continues", "_opens")}
+        numbered = materialize(_number_records(settled.withColumns(flags)))
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_line", "contenu")))
+    joined = numbered.where(is_part).groupBy(*record).agg(F.array_join(in_order["contenu"], "\n").alias("contenu"))
+    return numbered.where(~is_part).select(*joined.columns).unionByName(joined)
 
 
 def _mark_continuations(lines: DataFrame) -> DataFrame:

@@ -28,18 +28,33 @@ def file_number(path: Column | str) -> Column:
     return F.regexp_extract(name, r"((?:\A-)?[0-9]++)(?:\.[A-Za-z][A-Za-z0-9]*)*\z", 1).try_cast("bigint")
 
 
+def file_location(uri: str) -> Column:
+    """A column of file URIs as `fichier`, in one spelling; Spark writes both `file:/a` and `file:///a`."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("fichier")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `fichier` of every file behind a scan, including those of no bytes, which Spark's readers pass over."""
+    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(listing).select(file_location("uri"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at `path`: its location `fichier` and its text `contenu`. A missing path raises."""
+    """One row per file at `path`, even if empty: its location `fichier` and its text `contenu`.
+
+    A missing path raises.
+    """
     files = spark.read.schema("contenu string").text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("fichier"), "contenu")
+    read = files.select(file_location("_metadata.file_path"), "contenu")
+    empty = listed_files(files).join(read.select("fichier"), "fichier", "anti")
+    return read.unionByName(empty.withColumn("contenu", F.lit("")))
 
 
 def restore_documents(documents: DataFrame, folder: str, extension: str) -> None:
     """Write each archived document back as the file `<id_fichier>.<extension>` of a folder.
 
     Spark's writers cannot name their files, so the tasks write them. A file appears complete or
-    not at all, and a retried task writes the same files again. A document without
-    text becomes one empty line, because Spark's readers pass over files of no bytes.
+    not at all, and a retried task writes the same files again. A null document is an empty file.
     """
     created = Folder(documents.sparkSession, folder).create_folder("")
     location = created.removeprefix("file:").replace("s3a://", "s3://", 1)
@@ -56,6 +71,6 @@ def restore_documents(documents: DataFrame, folder: str, extension: str) -> None
 
     files = documents.select(
         F.format_string(f"%019d.{extension}", "id_fichier").alias("name"),
-        F.coalesce(F.nullif("contenu", F.lit("")), F.lit("\n")).alias("content"),
+        F.coalesce("contenu", F.lit("")).alias("content"),
     )
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from comptoir.sources.csv_files import records_of_pieces, stream_pieces
+from comptoir.sources.csv_files import records_of_lines, stream_lines
 from comptoir.sources.order_files import extract_orders
 from comptoir.storage.merged import MergedTable
 from comptoir.storage.warehouse import Release
@@ -30,15 +30,11 @@ def file_ledger(records: DataFrame) -> DataFrame:
 def ingest_order_files(folder: str, sink: WarehouseSink) -> StreamingQuery:
     """Append each file's records once to `RAW_ORDERS`, and its figures to `FILE_LEDGER`. Quarantines the rest."""
 
-    def apply(pieces: DataFrame, release: Release) -> None:
-        # The batch is searched for large files before it is parsed, and should be fetched only once.
-        try:
-            accepted = extract_orders(release, records_of_pieces(pieces.persist()))
-        finally:
-            pieces.unpersist()
+    def apply(lines: DataFrame, release: Release) -> None:
+        accepted = extract_orders(release, records_of_lines(lines, sink.batch_files("order_files", release)))
         records = MergedTable.append_only(RAW_ORDERS).apply(release, accepted)
         MergedTable.append_only(FILE_LEDGER).apply(release, file_ledger(records))
 
     with sink.warehouse.release() as release:
         release.declare(FILE_LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))
-    return sink.start("order_files", stream_pieces(sink.warehouse.spark, folder), apply)
+    return sink.start("order_files", stream_lines(sink.warehouse.spark, folder), apply)

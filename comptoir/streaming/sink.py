@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from comptoir.sources.documents import file_location
 from comptoir.storage.scratch import short_lived_stages
 from comptoir.storage.warehouse import Release, Warehouse
 
+_LAST_BATCH = "last batch of {}"
+
 
 @dataclass(frozen=True)
 class WarehouseSink:
@@ -29,7 +32,7 @@ class WarehouseSink:
         The batch's number is published together with its changes. If the stream dies before
         Spark has recorded the batch as done, the repeated batch is recognised and changes nothing.
         """
-        last_batch = f"last batch of {name}"
+        last_batch = _LAST_BATCH.format(name)
 
         def write(batch: DataFrame, number: int) -> None:
             with short_lived_stages(self.warehouse.spark), self.warehouse.release() as release:
@@ -44,4 +47,17 @@ class WarehouseSink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.warehouse.folder.uri}/checkpoints/{name}").start()
+        return writer.option("checkpointLocation", self._checkpoint(name)).start()
+
+    def batch_files(self, name: str, release: Release) -> DataFrame:
+        """The `fichier` of each file in the batch that a file stream is writing, as its checkpoint lists them.
+
+        Files of no bytes give no rows, so they are found only here.
+        """
+        number = release.progress.get(_LAST_BATCH.format(name), -1) + 1
+        log = f"{self._checkpoint(name)}/sources/0/{{{number},{number}.compact}}"
+        entries = release.spark.read.schema("path string, batchId bigint").json(log)
+        return entries.where(f"batchId = {number}").select(file_location("path"))
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.warehouse.folder.uri}/checkpoints/{name}"

@@ -26,8 +26,8 @@ def awkward_rows(count: int, width: int) -> list[list[str]]:
     return [["".join(dice.choices(AWKWARD, k=dice.randrange(5))) for _ in range(width)] for _ in range(count)]
 
 
-@pytest.mark.parametrize("whole_file_limit", [csv_files.WHOLE_FILE_LIMIT, 100], ids=["whole", "in blocks"])
-def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_file_limit):
+@pytest.mark.parametrize("block_bytes", ["128m", "700"], ids=["whole", "in blocks"])
+def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, block_bytes):
     rows = awkward_rows(300, 3)
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b", "c"], *rows])
@@ -36,8 +36,8 @@ def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_f
     (tmp_path / "small.csv").write_text("a,b,c\n1,2\n")
     rows += [['5" screen', "x", "y"], ["two\n\nlines", '7"', ""]]
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = csv_files.read_records(spark, str(tmp_path), whole_file_limit)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = csv_files.read_records(spark, str(tmp_path))
     accepted = csv_files.accepted_records(csv_files.judge_records(records, ["a", "b", "c"]))
     found = [row[1:] for row in tuples(accepted)]
     assert found == [(place, *row) for place, row in enumerate(rows, 1)] + [(1, "1", "2", "")]
@@ -46,10 +46,23 @@ def test_awkward_cells_come_back_unchanged_and_in_order(spark, tmp_path, whole_f
 def test_a_large_file_of_single_lines_is_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a\n" + "\n\n".join(map(str, range(1, 400))))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = csv_files.read_records(spark, str(tmp_path), whole_file_limit=100)
+        records = csv_files.read_records(spark, str(tmp_path))
     assert tuples(records.where("rang > 0").select("rang", "texte")) == [(place, str(place)) for place in range(1, 400)]
 
 
+def test_a_stray_quote_swallows_no_record_at_any_block_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 300)
+    plain = [f"{number},x" for number in range(100)]
+    texts = ["a,b", '"closed too late,1', *plain, 'here",2', '"two\nlines",3', '"never closed,4', *plain[:9]]
+    content = "\n".join(texts).replace("\n5,x", "\n\n5,x")
+    (tmp_path / "orders.csv").write_text(content)
+    readings = [csv_files.split_records(frame(spark, "fichier string, contenu string", [("archived", content)]))]
+    for block_bytes in ("128m", "200"):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            readings.append(csv_files.read_records(spark, str(tmp_path)))
+    assert all(tuples(records.select("rang", "texte")) == list(enumerate(texts)) for records in readings)
+
+
 def test_refused_files_and_records_are_quarantined_with_a_reason(spark, tmp_path, warehouse):
     folder = tmp_path / "in box"
     archive = [(-1, f"{HEADER}\nA{',' * 11}\nB\n"), (2, "id;client\nC;D\n"), (3, None)]
@@ -122,9 +135,13 @@ def test_a_table_without_a_column_is_refused(spark, tmp_path):
         ("orders", "id_commande,statut\n1,OK\n", "entete_invalide"),
         ("products", '{"articles": []}', "liste_absente"),
         ("products", '{"produits": [{"id_produit": "P1"}]}', "prix_catalogue"),
+        ("orders", "", "fichier_vide"),
+        ("customers", "", "fichier_vide"),
+        ("products", "", "document_vide"),
+        ("cities", "", "fichier_vide"),
     ],
 )
-def test_an_export_without_a_column_is_refused(spark, tmp_path, name, text, complaint):
+def test_an_export_that_is_empty_or_lacks_a_column_is_refused(spark, tmp_path, name, text, complaint):
     files = {
         "orders": ",".join(ORDER_FIELDS),
         "customers": ",".join(CUSTOMER_FIELDS),
