@@ -5,6 +5,7 @@ import itertools
 import operator
 from collections.abc import Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from comptoir.storage.scratch import materialize
 
 Period = tuple[date, date]
 
-# The part of a slice's gap that is put down to chance, in standard deviations.
-NOISE_ALLOWANCE = 3
+# The accepted chance of naming a cause, among all the slices tried, when nothing has changed.
+FALSE_ALARM_RATE = 0.01
 
 
 def last_two_years(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Period, Period]:
@@ -66,9 +67,9 @@ def explain_change(cells: DataFrame, attributes: Sequence[str], causes: int, dep
     `cells` holds, per combination of text attributes, the sums `avant` and `apres` of the amounts
     and the sums `carres_avant` and `carres_apres` of their squares. A slice fixes up to `depth`
     attributes, which `attributs` names. Each step takes the slice with the largest gap (`ecart`)
-    from what the steps before it predict, less the `NOISE_ALLOWANCE`, and corrects the prediction
+    from what the steps before it predict, less what chance explains, and corrects the prediction
     there. So one cause is not reported again through the slices that overlap it. `score` is the
-    gap in standard deviations; among thousands of slices, one under 4 may still be chance.
+    gap in standard deviations; the more slices there are, the higher it must be.
     """
     cells = materialize(cells)
     before, after, size = cells.agg(or_zero(F.sum("avant")), or_zero(F.sum("apres")), F.count("*")).first()
@@ -105,8 +106,9 @@ def _most_surprising(cells: DataFrame, attributes: Sequence[str], depth: int) ->
         .groupBy("attributs", *values)
         .agg(*[F.sum(name).alias(name) for name in ("avant", "apres", "prevu", "variance")])
     )
+    allowance = -NormalDist().inv_cdf(FALSE_ALARM_RATE / 2 / max(slices.count(), 1))
     gap, noise = F.expr("abs(apres - prevu)"), F.sqrt("variance")
-    beyond_chance = F.round(gap - NOISE_ALLOWANCE * noise, 2)
+    beyond_chance = F.round(gap - allowance * noise, 2)
     scored = slices.withColumns({"beyond": beyond_chance, "score": F.try_divide(gap, noise)})
     breadth = F.size(F.split("attributs", ","))
     return scored.where("beyond > 0").orderBy(F.desc("beyond"), breadth, "attributs", *attributes).first()

@@ -11,9 +11,10 @@ from comptoir.plain_sql import statement
 from comptoir.plans.analytics import root_causes
 from comptoir.plans.analytics.jobs import revenue_change_root_causes
 from comptoir.plans.identity.golden_records import golden_records, resolve_people
+from comptoir.plans.identity.jobs import customer_golden_record
 from comptoir.plans.sketches import jobs
 from comptoir.sources.schemas import ORDER_FIELDS
-from tests.support import connect, frame
+from tests.support import connect, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,42 @@ def test_accounts_of_one_person_are_merged_and_strangers_are_not(spark):
     assert len(records) == 401
     assert (merged.nb_comptes, merged.nom, merged.telephone) == (3, first["nom"], first["telephone"])
     assert (merged.email, merged.ville, merged.date_inscription) == ("new0@shop.example", "Ailleurs", date(2020, 1, 1))
+
+
+@pytest.mark.parametrize("people", [1_000, 10_000])
+def test_namesakes_and_placeholders_do_not_make_strangers_one_person(spark, tmp_path, people):
+    # The people and their contact details are made up for the test.
+    dice, accounts, expected = random.Random(people), [], set()
+    names = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(people // 2)]
+    for person in range(people):
+        is_namesake = person % 10 == 0
+        truth = {
+            "nom": dice.choice(names),
+            "prenom": "Sara" if is_namesake else dice.choice(names[:200]),
+            "date_naissance": str(date.fromordinal(720_000 + (0 if is_namesake else dice.randrange(9_000)))),
+            "email": "aucun@shop.example" if person % 15 == 0 else f"person{person}@shop.example",
+            "telephone": f"000{0 if person % 25 == 0 else person:06}7",
+            "ville": f"Ville{dice.randrange(20)}",
+        }
+        changed = dice.choice([{"email": f"new{person}@shop.example"}, {"telephone": f"000{person:06}8"}])
+        own = [truth, truth | changed | {"nom": truth["nom"][dice.randrange(2) :]}] if person % 7 == 1 else [truth]
+        expected.add((len(accounts), len(own)))
+        accounts += [row | {"num_ligne": n, "id_client": f"C{n}"} for n, row in enumerate(own, len(accounts))]
+
+    records = customer_golden_record(spark, write_tables(tmp_path, {"src_customers": accounts}))
+    found = set(map(tuple, records.where("nb_comptes > 1").select("id_personne", "nb_comptes").collect()))
+    true_pairs = {group for group in expected if group[1] > 1}
+    assert len(found & true_pairs) >= 0.98 * sum(size * (size - 1) // 2 for _, size in found)
+    assert len(found & true_pairs) >= 0.95 * len(true_pairs)
+
+
+def test_sales_dealt_at_random_between_the_periods_have_no_cause(spark):
+    dice, cells = random.Random(3), []
+    for city in range(60):
+        for category in range(40):
+            before = sum(dice.choices([0, 100], k=60))
+            after = 6_000 - before
+            cells.append((str(city), str(category), Decimal(before), Decimal(after), 100.0 * before, 100.0 * after))
+    schema = """ville string, categorie string, avant decimal(28,2), apres decimal(28,2),
+                carres_avant double, carres_apres double"""
+    assert root_causes.explain_change(frame(spark, schema, cells), ["ville", "categorie"], causes=5).count() == 1
