@@ -55,11 +55,9 @@ def with_group_medians(rows: DataFrame, value: str, medians: Mapping[str, str])
     groups = {f"_group_{name}": F.concat(F.lit(f"{name}:"), column) for name, column in medians.items()}
     keyed = rows.withColumns(groups)
     stacked = keyed.select(F.explode(F.array(*groups)).alias("_group"), value).where("_group is not null")
-    found = group_medians(stacked, ["_group"], value)
-    lookups = [
-        Lookup(found.select("_group", "median").toDF(group, name), group, no_larger_than=keyed.select(*groups, value))
-        for group, name in zip(groups, medians)
-    ]
+    # Only once the medians are stored does Spark know that they are few enough to broadcast.
+    found = materialize(group_medians(stacked, ["_group"], value).select("_group", "median"))
+    lookups = [Lookup(found.toDF(group, name), group) for group, name in zip(groups, medians)]
     return enrich(keyed, *lookups).drop(*groups)
 
 

@@ -88,10 +88,13 @@ def driver_effects(facts: DataFrame, drivers: DataFrame, sweeps: int = 10) -> Da
     sales = timed_deliveries(facts).where("id_region is not null")
     routes = sales.groupBy("id_livreur", "id_region").agg(F.count("*").alias("nb"), F.sum(DELAY).alias("jours"))
     cells = materialize(routes.join(drivers.select("id_livreur"), "id_livreur"))
+    # Every sweep's parts have the size of one of these, which Spark could not tell from their plans.
+    means = {key: materialize(cells.groupBy(key).agg(F.avg("jours").alias("part"))) for key in routes.columns[:2]}
 
     def fit(key: str, other_parts: DataFrame) -> DataFrame:
         """The mean, per `key`, of the delay that the other side's parts leave unexplained."""
-        known = enrich(cells, Lookup(other_parts, other_parts.columns[0], no_larger_than=cells))
+        other_key = other_parts.columns[0]
+        known = enrich(cells, Lookup(other_parts, other_key, no_larger_than=means[other_key]))
         return known.groupBy(key).agg(F.expr("sum(jours - nb * part) / sum(nb)").alias("part"))
 
     totals = cells.groupBy("id_livreur").agg(
