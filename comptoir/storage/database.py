@@ -18,8 +18,11 @@ URL_SETTING = "spark.comptoir.database.url"
 
 BATCH_SIZE = 5_000
 
-# SQL types for the Spark types whose names differ. The length is the greatest that Derby allows.
-_SQL_TYPES = {"string": "varchar(32672)", "double": "double precision", "timestamp_ntz": "timestamp"}
+# Derby cannot compare its unbounded text type, so it gets its longest varchar, and longer text is refused.
+DERBY_TEXT_LENGTH = 32_672
+
+# SQL types for the Spark types whose names differ.
+_SQL_TYPES = {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,13 @@ class Database:
         """Replace the rows of all tables, in the given order, and run the statements `then`, in one transaction.
 
         Tasks insert into staging tables, in batches, so a failure leaves the real tables as they
-        were. Missing tables are created; existing ones keep their constraints, indexes and views.
+        were. Missing schemas and tables are created; existing ones keep their constraints, indexes
+        and views. Text is never cut: what the database cannot hold raises.
         """
+        for table, rows in tables.items():
+            self._require_text_to_fit(table, rows)
+        for schema in sorted({table.rpartition(".")[0] for table in tables} - {""}):
+            self._create_schema(schema)
         run = uuid.uuid4().hex[:12]
         staged, copies = [], []
         try:
@@ -76,7 +84,7 @@ class Database:
                 if not self._has_table(table):
                     self._create_table(table, rows, primary_keys.get(table))
             with self.transaction() as execute:
-                for statement in [*[f"delete from {table}" for table in reversed(list(tables))], *copies, *then]:
+                for statement in [*self._emptying(list(tables)), *copies, *then]:
                     execute(statement)
         finally:
             with self.transaction() as execute:
@@ -95,6 +103,29 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _sql_type(self, kind: str) -> str:
+        is_bounded = kind == "string" and self.url.startswith("jdbc:derby:")
+        return f"varchar({DERBY_TEXT_LENGTH})" if is_bounded else _SQL_TYPES.get(kind, kind)
+
+    def _require_text_to_fit(self, table: str, rows: DataFrame) -> None:
+        # Derby counts UTF-16 units.
+        sizes = [F.octet_length(F.encode(name, "UTF-16BE")) / 2 for name, kind in rows.dtypes if kind == "string"]
+        if sizes and self._sql_type("string") != "text":
+            if not rows.where(F.array_max(F.array(*sizes)) > DERBY_TEXT_LENGTH).isEmpty():
+                raise ValueError(f"{table} holds text of over {DERBY_TEXT_LENGTH} characters, which Derby would cut")
+
+    def _emptying(self, tables: Sequence[str]) -> list[str]:
+        """Statements that remove all rows. PostgreSQL can truncate within a transaction, without visiting a row."""
+        if self.url.startswith("jdbc:postgresql:"):
+            return [f"truncate {', '.join(tables)}"]
+        return [f"delete from {table}" for table in reversed(tables)]
+
+    def _create_schema(self, schema: str) -> None:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            if not catalog.getSchemas(None, schema.upper() if catalog.storesUpperCaseIdentifiers() else schema).next():
+                connection.createStatement().execute(f"create schema {schema}")
+
     def _connect(self) -> Any:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
@@ -109,7 +140,7 @@ class Database:
 
     def _create_table(self, table: str, rows: DataFrame, primary_key: str | None) -> None:
         columns = [
-            f"{name} {_SQL_TYPES.get(kind, kind)}{' not null primary key' if name == primary_key else ''}"
+            f"{name} {self._sql_type(kind)}{' not null primary key' if name == primary_key else ''}"
             for name, kind in rows.dtypes
         ]
         with self.transaction() as execute:
@@ -131,6 +162,6 @@ class Database:
         values = []
         for name, kind in rows.dtypes:
             source = f'cast("{name}" as varchar(40))' if kind == "timestamp_ntz" else f'"{name}"'
-            values.append(f"cast({source} as {_SQL_TYPES.get(kind, kind)})")
+            values.append(f"cast({source} as {self._sql_type(kind)})")
         selection = f"select {'distinct ' if has_repeats else ''}{', '.join(values)} from {staging}"
         return f"insert into {table} ({', '.join(rows.columns)}) {selection}"
