@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.plans.loading.full_load import full_load, refresh_marts
 from comptoir.plans.loading.publishing import publish_to_database, row_counts
+from comptoir.plans.quality.constraints import ConstraintError, enforce_constraints
 from comptoir.plans.quality.integrity import integrity_report
 from comptoir.plans.star import layout
 from comptoir.registry import all_jobs
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(options)
-    except (CommandError, SourceError) as error:
+    except (CommandError, ConstraintError, SourceError) as error:
         log.error("%s", error)
         return 1
     except Exception:
@@ -71,7 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="by default today")
     load.add_argument("--load-id", help="name of this load; repeat it to resume after a failure")
     load.add_argument("--check", action="store_true", help="publish nothing if an integrity check finds a problem")
+    load.add_argument("--enforce-constraints", action="store_true", help="publish nothing if a constraint is violated")
     load.add_argument("--database", metavar="JDBC_URL", help="also load the tables into this database")
+    load.add_argument("--star-schema", default="dwh", help="the database's schema for the dimensions and the fact")
+    load.add_argument("--report-schema", default="reporting", help="the database's schema for the marts or views")
     load.add_argument("--view", action="append", default=[], help="materialized view of the database to refresh")
 
     follow.add_argument("stream", choices=STREAMS)
@@ -122,12 +126,15 @@ def _load(options: argparse.Namespace) -> None:
     def check_facts(phase: str, star: Snapshot) -> None:
         if options.check and phase == "facts":
             _require_integrity(star)
+        if options.enforce_constraints and phase == "facts":
+            enforce_constraints(star)
 
     spark = build_session(options.master)
     sources, warehouse = _sources(spark, options), Warehouse(spark, options.warehouse)
     loaded = full_load(sources, warehouse, _rules(options), load_id=options.load_id, after_phase=check_facts)
     if options.database:
-        _show(publish_to_database(loaded, Database(spark, options.database), options.view))
+        database = Database(spark, options.database)
+        _show(publish_to_database(loaded, database, options.view, options.star_schema, options.report_schema))
     else:
         _show(row_counts(loaded, layout.ALL_TABLES))
 
@@ -140,10 +147,11 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _check(options: argparse.Namespace) -> None:
-    """Count the rows of the published tables and run the integrity checks; fails if they find a problem."""
+    """Count the rows of the published tables and check their integrity and constraints; fails on a problem."""
     published = Warehouse(build_session(options.master), options.warehouse).snapshot()
     _show(row_counts(published, layout.ALL_TABLES))
     _require_integrity(published)
+    enforce_constraints(published)
 
 
 def _follow(options: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators.versions import interval_problems
 from comptoir.plans.cleaning.jobs import clean_products, segmented_customers
-from comptoir.plans.history import merges, products
+from comptoir.plans.history import merges, products, repair
 from comptoir.plans.loading.publishing import copy_of_star
 from comptoir.plans.star import layout
 from comptoir.plans.star.dimensions import customer_members, product_members
@@ -60,3 +60,10 @@ def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     both = versions("dwh_products", "id_produit").unionByName(versions("dwh_customers", "id_client"))
     problems = interval_problems(both.where("id_nk is not null"), ["table_name", "id_nk"], "id_sk")
     return problems.select("table_name", "id_sk", "id_nk", "probleme", "nb_jours")
+
+
+def warehouse_history_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Close the gaps and overlaps of product and customer history, and move each sale to the versions of its day."""
+    target = warehouse or copy_of_star(Tables(spark, data_dir), [layout.FACTS, layout.PRODUCTS, layout.CUSTOMERS])
+    before = target.snapshot()
+    return repair.repair_effects(before, repair.repair_history(target)).replace(layout.STORED_AS, subset="table_name")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from comptoir.functions.codes import UNKNOWN_CUSTOMER, segment
 from comptoir.functions.numbers import or_zero
 from comptoir.operators.lookup import Lookup, enrich
-from comptoir.operators.versions import merge_versions
+from comptoir.operators.ordering import number_rows
+from comptoir.operators.versions import greatest_key, merge_versions
 from comptoir.plans.cleaning.customers import is_recent, sign_up_order
 from comptoir.plans.star import layout
 from comptoir.plans.star.calendar import on_calendar
@@ -28,39 +29,54 @@ TRACKED_PRODUCT_COLUMNS = (
 )
 
 
+def merged_products(stored: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The product dimension with the versions of changed products closed, and new ones opened."""
+    return merge_versions(
+        stored,
+        members,
+        key="id_produit_sk",
+        natural_key="id_produit_nk",
+        order=["num_ligne"],
+        effective=rules.run_date,
+        tracked=TRACKED_PRODUCT_COLUMNS,
+    )
+
+
+def merged_customers(stored: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The customer dimension with a version opened for each customer who is new or has moved.
+
+    Questions about segments mean today's segments, so the segment is overwritten in all versions.
+    """
+    return merge_versions(
+        stored,
+        members.where(~F.col("id_client_nk").isin("", UNKNOWN_CUSTOMER)),
+        key="id_client_sk",
+        natural_key="id_client_nk",
+        order=sign_up_order(),
+        effective=rules.run_date,
+        tracked=["ville", "region_admin"],
+        overwritten=["segment_client"],
+    )
+
+
+def merged_drivers(stored: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The stored delivery drivers, followed under new keys by those of today's `drivers` that they lack."""
+    new = drivers.withColumnRenamed("id_livreur", "place").join(stored, "id_livreur_nk", "anti")
+    numbered = number_rows(new, ["place"], "id_livreur", after=greatest_key(stored, "id_livreur"))
+    return stored.unionByName(numbered.drop("place"))
+
+
 def merge_products(warehouse: Warehouse, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Close the versions of changed products, open new ones, and return the dimension as stored."""
+    """Publish `merged_products`, and return the dimension as stored."""
     with warehouse.release() as release:
-        merged = merge_versions(
-            release.read(layout.PRODUCTS),
-            members,
-            key="id_produit_sk",
-            natural_key="id_produit_nk",
-            order=["num_ligne"],
-            effective=rules.run_date,
-            tracked=TRACKED_PRODUCT_COLUMNS,
-        )
-        release.replace(layout.PRODUCTS, merged)
+        release.replace(layout.PRODUCTS, merged_products(release.read(layout.PRODUCTS), members, rules))
     return release.read(layout.PRODUCTS)
 
 
 def merge_customers(warehouse: Warehouse, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Open a version for each customer who is new or has moved, and return the dimension as stored.
-
-    Questions about segments mean today's segments, so the segment is overwritten in all versions.
-    """
+    """Publish `merged_customers`, and return the dimension as stored."""
     with warehouse.release() as release:
-        merged = merge_versions(
-            release.read(layout.CUSTOMERS),
-            members.where(~F.col("id_client_nk").isin("", UNKNOWN_CUSTOMER)),
-            key="id_client_sk",
-            natural_key="id_client_nk",
-            order=sign_up_order(),
-            effective=rules.run_date,
-            tracked=["ville", "region_admin"],
-            overwritten=["segment_client"],
-        )
-        release.replace(layout.CUSTOMERS, merged)
+        release.replace(layout.CUSTOMERS, merged_customers(release.read(layout.CUSTOMERS), members, rules))
     return release.read(layout.CUSTOMERS)
 
 

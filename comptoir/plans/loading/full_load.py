@@ -13,18 +13,22 @@ from comptoir.plans.cleaning import audits
 from comptoir.plans.cleaning.customers import clean_customers, with_segments
 from comptoir.plans.cleaning.orders import accepted, judge_orders, last_copies, with_standard_city
 from comptoir.plans.cleaning.products import fill_prices, with_price_medians
+from comptoir.plans.loading.load_audit import record_load
 from comptoir.plans.loading.publishing import declare_tables
 from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import dim_calendar
 from comptoir.plans.star.dimensions import dim_customer, dim_driver, dim_product, dim_region, dim_status
-from comptoir.plans.star.facts import sales_facts
+from comptoir.plans.star.facts import LOADED, sales_facts
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.shop import ShopSources
+from comptoir.sources.tables import SourceError
 from comptoir.storage.scratch import materialize, short_lived_stages
 from comptoir.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LAST_LOAD = "last load"
+
 
 class CleanedSources(NamedTuple):
     """The sources after cleaning, stored once for all the steps of a load.
@@ -53,8 +57,10 @@ def full_load(
 
     Until then readers see the earlier warehouse. A dimension or fact that comes out empty keeps
     its stored rows. A load that was stopped and is started again with the same `load_id` goes on
-    from the tables that it had completed. `after_phase` is called with `dimensions`, `facts`
-    and `marts` in turn, and the tables so far; it can veto the load by raising.
+    from the dimensions and fact that it had completed; if its sources or rules have changed
+    meanwhile, it raises SourceError. `after_phase` is called with `dimensions`, `facts` and
+    `marts` in turn, and the tables so far; it can veto the load by raising. The load's counts are
+    published with it, in `LOAD_AUDIT`.
     """
     started = time.monotonic()
 
@@ -64,19 +70,34 @@ def full_load(
             after_phase(phase, release)
 
     with short_lived_stages(warehouse.spark), warehouse.release(load_id) as release:
+        if load_id:
+            _require_same_input(release, sources, rules)
+            if release.progress.get(_LAST_LOAD) == load_id:
+                log.info("load %s is published already", load_id)
+                return release
+        release.progress[_LAST_LOAD] = load_id
         declare_tables(release)
         cleaned = clean_sources(sources, rules)
         load_dimensions(cleaned, release, rules)
         completed("dimensions")
-        steps = (partial(load_facts, cleaned, release, rules), partial(log_rule_counts, cleaned))
-        facts_are_new, _ = in_parallel(release.spark, *steps)
+        steps = (partial(load_facts, cleaned, release, rules), partial(count_rules, cleaned))
+        sales, rule_counts = in_parallel(release.spark, *steps)
         completed("facts")
-        refresh_marts(release, rules, unique=facts_are_new)
+        refresh_marts(release, rules, unique=sales[LOADED] > 0)
         completed("marts")
+        record_load(release, {**rule_counts, "ventes": sales})
     log.info("published release %d of %s", release.number, warehouse.folder.uri)
     return release
 
 
+def _require_same_input(release: Release, sources: ShopSources, rules: Rules) -> None:
+    """Tables of an earlier attempt are only of use if it had the same input."""
+    digests = {**sources.digests(), "rules": repr(rules)}
+    earlier = release.remember("input", digests)
+    if changed := [name for name in digests if digests[name] != earlier.get(name)]:
+        raise SourceError(f"the {' and '.join(changed)} have changed since this load began; give it a new id")
+
+
 def clean_sources(sources: ShopSources, rules: Rules = DEFAULT_RULES) -> CleanedSources:
     """Apply the cleaning rules to the three dirty sources, and store the results."""
 
@@ -109,13 +130,15 @@ def load_dimensions(cleaned: CleanedSources, release: Release, rules: Rules = DE
     in_parallel(release.spark, *[partial(load, table) for table in builders])
 
 
-def load_facts(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> bool:
-    """Write the fact table, unless an earlier attempt completed it. False if there were no sales to write."""
+def load_facts(cleaned: CleanedSources, release: Release, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Write the fact table, unless an earlier attempt completed it. Returns the counts of `sales_facts`."""
     if release.resume(layout.FACTS):
-        return True
+        return release.remember("sales")
     names = (layout.PRODUCTS, layout.CUSTOMERS, layout.REGIONS, layout.DRIVERS)
-    facts = sales_facts(accepted(cleaned.orders), *[release.read(name) for name in names], rules)
-    return release.reload(layout.FACTS, *layout.by_year(facts))
+    facts, counts = sales_facts(accepted(cleaned.orders), *[release.read(name) for name in names], rules)
+    release.remember("sales", counts)
+    release.reload(layout.FACTS, *layout.by_sale_month(facts))
+    return counts
 
 
 def refresh_marts(release: Release, rules: Rules = DEFAULT_RULES, *, unique: bool = False) -> None:
@@ -147,17 +170,18 @@ def write_marts(
     )
 
 
-def log_rule_counts(cleaned: CleanedSources) -> None:
-    """Log how many rows each cleaning rule affects. They are not counted if nobody would see it."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    order_steps, *measures = in_parallel(
+def count_rules(cleaned: CleanedSources) -> dict[str, dict[str, int]]:
+    """Log how many rows each cleaning rule affects, and return these counts by subject and measure."""
+    steps, customers, products = in_parallel(
         cleaned.orders.sparkSession,
-        lambda: audits.order_rule_audit(cleaned.raw.orders, cleaned.orders).collect(),
-        lambda: audits.customer_rule_audit(cleaned.raw.customers, cleaned.customers).collect(),
-        lambda: audits.product_rule_audit(cleaned.raw.products, cleaned.products).collect(),
+        lambda: sorted(audits.order_rule_audit(cleaned.raw.orders, cleaned.orders).collect()),
+        lambda: dict(audits.customer_rule_audit(cleaned.raw.customers, cleaned.customers).collect()),
+        lambda: dict(audits.product_rule_audit(cleaned.raw.products, cleaned.products).collect()),
     )
-    for _, rule, before, affected, after, _ in order_steps:
+    for _, rule, before, affected, after, _ in steps:
         log.info("orders, %s: %d of %d rows affected, %d left", rule, affected, before, after)
-    for subject, rows in zip(("customers", "products"), measures):
-        log.info("%s: %s", subject, ", ".join(f"{name} {count}" for name, count in rows))
+    for subject, counts in (("customers", customers), ("products", products)):
+        log.info("%s: %s", subject, ", ".join(f"{name} {count}" for name, count in counts.items()))
+    orders = {step.regle: step.nb_touchees for step in steps}
+    orders |= {"lignes_lues": steps[0].nb_avant, "lignes_gardees": steps[-1].nb_apres}
+    return {"commandes": orders, "clients": customers, "produits": products}

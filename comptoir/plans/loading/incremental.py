@@ -4,66 +4,175 @@ import functools
 import logging
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comptoir.functions.codes import UNKNOWN_CUSTOMER
+from comptoir.functions.dates import date_key
 from comptoir.functions.numbers import is_wrongly_taxed, total, with_tax
+from comptoir.operators.dedup import keep_last
 from comptoir.operators.lookup import Lookup, enrich
 from comptoir.operators.ordering import number_rows
 from comptoir.operators.versions import greatest_key, version_lookup
 from comptoir.parallel import in_parallel
+from comptoir.plans.cleaning.orders import CLEAN_FIELDS, accepted, judge_orders, last_copies, with_standard_city
 from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import on_calendar
-from comptoir.plans.star.facts import is_on_calendar, key_lookup, sale_columns
+from comptoir.plans.star.facts import FACT_COLUMNS, is_on_calendar, key_lookup, sale_columns
 from comptoir.rules import DEFAULT_RULES, Rules
+from comptoir.sources.schemas import ddl
+from comptoir.storage.merged import MergedTable
 from comptoir.storage.scratch import materialize
-from comptoir.storage.warehouse import Snapshot, Warehouse
+from comptoir.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 APPENDED_ORDERS = "commandes_ajoutees"
 WAITING_ORDERS = "commandes_en_attente"
 
+# For each order, the copy that was applied last, and the sale that it is; no sale if a correction removed it.
+_LEDGER = MergedTable(
+    APPENDED_ORDERS, lambda rows: keep_last(rows, ["id_commande"], ["arrivee", "id_vente"]), key="id_commande"
+)
+_LEDGER_COLUMNS = {"id_commande": "string", "arrivee": "bigint", "id_vente": "bigint", "id_date": "int"}
+
 
 def append_sales(warehouse: Warehouse, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish `append_orders`, and return the appended sales, as stored, with their `id_commande`."""
+    with warehouse.release() as release:
+        return append_orders(release, orders, rules)
+
+
+def append_orders(
+    release: Release, orders: DataFrame, rules: Rules = DEFAULT_RULES, *, or_latest_version: bool = False
+) -> DataFrame:
     """Append cleaned orders to the fact table, keyed to the dimension versions of their day.
 
     Orders that an earlier call appended are passed over. Those without a product version wait
-    in `WAITING_ORDERS` and are tried again by the next call. Returns the appended sales, as
-    stored, with their `id_commande`. The fact table keeps no order ids, so `orders`
-    must not hold any that a full load has already stored.
+    in `WAITING_ORDERS` and are tried again by the next call. With `or_latest_version`, a product or
+    customer that has no version for the day takes its newest. The fact table keeps no order ids,
+    so `orders` must not hold any that a full load has already stored.
     """
-    with warehouse.release() as release:
-        candidates = orders.where(is_on_calendar(rules))
-        if WAITING_ORDERS in release:
-            candidates = candidates.unionByName(release.read(WAITING_ORDERS).join(orders, "id_commande", "anti"))
-        if APPENDED_ORDERS in release:
-            candidates = candidates.join(release.read(APPENDED_ORDERS), "id_commande", "anti")
+    candidates = orders.where(is_on_calendar(rules))
+    if WAITING_ORDERS in release:
+        candidates = keep_last(candidates.unionByName(release.read(WAITING_ORDERS)), ["id_commande"], ["arrivee"])
+    if APPENDED_ORDERS in release:
+        candidates = materialize(candidates)
+        known = candidates.join(_applied_copies(release, candidates), "id_commande", "left")
+        is_new = "connue is null or (connue.id_vente is null and arrivee >= connue.arrivee)"
+        candidates = known.where(is_new).select(*orders.columns)
+
+    linked, last_sale = _linked(release, candidates, rules, or_latest_version)
+    waits = F.isnull("cle_produit")
+    numbered = number_rows(linked, [waits, "arrivee"], "id_vente", last_sale)
+    ready = numbered.where(~waits).select("id_commande", "arrivee", "id_vente", *_sale_columns(release, rules))
+    sales, appended, _ = in_parallel(
+        release.spark,
+        lambda: release.append(layout.FACTS, *layout.by_sale_month(ready.select(*FACT_COLUMNS))),
+        lambda: _LEDGER.apply(release, ready.select(*_LEDGER_COLUMNS)),
+        lambda: release.replace(WAITING_ORDERS, numbered.where(waits).select(*orders.columns)),
+    )
+    return _with_order_ids(sales, appended)
 
-        stored, lookups, last_sale = in_parallel(
-            release.spark,
-            lambda: materialize(candidates),
-            lambda: _version_lookups(release, rules),
-            lambda: greatest_key(release.read(layout.FACTS), "id_vente"),
-        )
-        waits = F.isnull("cle_produit")
-        numbered = number_rows(enrich(stored, *lookups), [waits, "arrivee"], "id_vente", last_sale)
-
-        unknown_members = release.read(layout.CUSTOMERS).where(F.col("id_client_nk") == UNKNOWN_CUSTOMER)
-        columns = sale_columns(
-            rules,
-            unknown_customer=unknown_members.agg(F.max("id_client_sk")).scalar(),
-            unknown_region=release.read(layout.REGIONS).agg(F.min("id_region")).scalar(),
-        )
-        ready = numbered.where(~waits)
-        sales, appended, _ = in_parallel(
+
+def correct_sales(
+    warehouse: Warehouse, raw: DataFrame, cities: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Apply further raw copies of orders to the sales that `append_orders` made of them.
+
+    A valid copy replaces the order's sale, which keeps its id, or adds one. A copy that is invalid, off the calendar
+    or waiting for its product removes the sale. A copy that is not newer than the last one applied changes nothing.
+    Only the months of replaced and removed sales are rewritten.
+    """
+    judged = with_standard_city(judge_orders(last_copies(raw), rules), cities, aliases)
+    copies = materialize(judged.select("arrivee", *CLEAN_FIELDS, "regle"))
+    with warehouse.release() as release:
+        release.declare(APPENDED_ORDERS, StructType.fromDDL(ddl(_LEDGER_COLUMNS)))
+        release.declare(WAITING_ORDERS, accepted(copies).schema)
+        known = copies.join(_applied_copies(release, copies), "id_commande", "left")
+        linked, last_sale = _linked(release, known.where("connue is null or arrivee > connue.arrivee"), rules)
+
+        is_due = F.isnull("regle") & is_on_calendar(rules)
+        is_sale, had_sale = is_due & F.isnotnull("cle_produit"), F.isnotnull("connue.id_vente")
+        numbered = number_rows(linked, [had_sale | ~is_sale, "arrivee"], "id_vente", last_sale)
+        changes = numbered.withColumn("id_vente", F.when(is_sale, F.coalesce("connue.id_vente", "id_vente")))
+
+        outdated = changes.where(had_sale).select("connue.id_vente", "connue.id_date")
+        folders = _folders_of(release, outdated)
+        kept = release.read(layout.FACTS, folders).join(outdated, "id_vente", "anti")
+        sales = kept.unionByName(changes.where(is_sale).select("id_vente", *_sale_columns(release, rules)))
+        still_waiting = release.read(WAITING_ORDERS).join(changes, "id_commande", "anti")
+        waiting = still_waiting.unionByName(accepted(changes.where(is_due & ~is_sale)))
+        entries = changes.withColumn("id_date", date_key("date_commande")).select(*_LEDGER_COLUMNS)
+        in_parallel(
             release.spark,
-            lambda: release.append(layout.FACTS, *layout.by_year(ready.select("id_vente", *columns))),
-            lambda: release.append(APPENDED_ORDERS, ready.select("id_commande", "id_vente")),
-            lambda: release.replace(WAITING_ORDERS, numbered.where(waits).select(*orders.columns)),
+            lambda: release.append(layout.FACTS, *layout.by_sale_month(sales), instead_of=folders),
+            lambda: release.replace(WAITING_ORDERS, waiting),
+            lambda: _LEDGER.apply(release, entries),
         )
-    return appended.join(sales, "id_vente").select("id_commande", *sales.columns)
+
+
+def correction_effects(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each order that has an appended sale in either release: the `effet` on it, and the sale as it is afterwards."""
+
+    def sales(star: Snapshot, name: str) -> DataFrame:
+        appended = _with_order_ids(star.read(layout.FACTS), _LEDGER.read(star))
+        return appended.select("id_commande", F.struct(*FACT_COLUMNS).alias(name))
+
+    old, new = F.col("avant"), F.col("apres")
+    effect = F.when(old.isNull(), "ajoutee").when(new.isNull(), "supprimee").when(old.eqNullSafe(new), "inchangee")
+    compared = sales(before, "avant").join(sales(after, "apres"), "id_commande", "full")
+    return compared.select(
+        "id_commande",
+        effect.otherwise("remplacee").alias("effet"),
+        F.coalesce(new["id_vente"], old["id_vente"]).alias("id_vente"),
+        *[new[name].alias(name) for name in FACT_COLUMNS if name != "id_vente"],
+    )
+
+
+def _with_order_ids(sales: DataFrame, entries: DataFrame) -> DataFrame:
+    return entries.select("id_commande", "id_vente").join(sales, "id_vente").select("id_commande", *sales.columns)
+
+
+def _applied_copies(star: Snapshot, orders: DataFrame) -> DataFrame:
+    """As the struct `connue`, the ledger's entry for each of the orders that was seen before, waiting ones included."""
+    waiting = star.read(WAITING_ORDERS).select("id_commande", "arrivee")
+    entries = _LEDGER.merge(_LEDGER.rows_of(star, orders).unionByName(waiting, allowMissingColumns=True))
+    return entries.select("id_commande", F.struct("arrivee", "id_vente", "id_date").alias("connue"))
+
+
+def _linked(star: Snapshot, orders: DataFrame, rules: Rules, or_latest_version: bool = False) -> tuple[DataFrame, int]:
+    """The orders with their four `cle_*` keys, and the greatest stored sale id."""
+    stored, lookups, last_sale = in_parallel(
+        star.spark,
+        lambda: materialize(orders),
+        lambda: _version_lookups(star, rules),
+        lambda: greatest_key(star.read(layout.FACTS), "id_vente"),
+    )
+    fallbacks = {"produit": layout.PRODUCTS, "client": layout.CUSTOMERS} if or_latest_version else {}
+    for name, table in fallbacks.items():
+        lookups.append(key_lookup(star.read(table), f"id_{name}_nk", f"id_{name}_sk", on=f"id_{name}", name=name))
+    keys = {f"cle_{name}": F.coalesce(f"cle_{name}", name) for name in fallbacks}
+    return enrich(stored, *lookups).withColumns(keys).drop(*fallbacks), last_sale
+
+
+def _sale_columns(star: Snapshot, rules: Rules) -> list[Column]:
+    unknown_members = star.read(layout.CUSTOMERS).where(F.col("id_client_nk") == UNKNOWN_CUSTOMER)
+    return sale_columns(
+        rules,
+        unknown_customer=unknown_members.agg(F.max("id_client_sk")).scalar(),
+        unknown_region=star.read(layout.REGIONS).agg(F.min("id_region")).scalar(),
+    )
+
+
+def _folders_of(star: Snapshot, sales: DataFrame) -> list[str]:
+    """The folders of the fact table that hold the months of the sales."""
+    months = [month for (month,) in sales.select(layout.fact_month()).distinct().collect()]
+    folders = star.partition_folders(layout.FACTS, months)
+    if len(folders) < len(months):
+        raise ValueError(f"{layout.FACTS} is not stored by month; load it again")
+    return folders
 
 
 def _version_lookups(star: Snapshot, rules: Rules) -> list[Lookup]:
@@ -111,19 +220,17 @@ def refresh_months(
 def repair_tax(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Recompute the taxed amount of the sales that fail the tax check, unless the column cannot hold it.
 
-    Only years with such a sale are rewritten. Returns per year the sales, how many were
+    Only months with such a sale are rewritten. Returns per year the sales, how many were
     corrected, and their taxed total before and after.
     """
     with warehouse.release() as release:
         before = release.read(layout.FACTS)
         corrected = with_tax(F.col("montant_ht"), rules).try_cast(before.schema["montant_ttc"].dataType)
         is_wrong = is_wrongly_taxed(F.col("montant_ht"), F.col("montant_ttc"), rules) & corrected.isNotNull()
-        years = [year for (year,) in before.where(is_wrong).select(layout.fact_year()).distinct().collect()]
-        if years:
-            folders = release.partition_folders(layout.FACTS, years)
+        if folders := _folders_of(release, before.where(is_wrong)):
             amount = F.when(is_wrong, corrected).otherwise(F.col("montant_ttc"))
             repaired = release.read(layout.FACTS, folders).withColumn("montant_ttc", amount)
-            release.append(layout.FACTS, *layout.by_year(repaired), instead_of=folders)
+            release.append(layout.FACTS, *layout.by_sale_month(repaired), instead_of=folders)
 
     old = before.select("id_date", is_wrong.alias("corrigee"), F.col("montant_ttc").alias("avant"))
     new = release.read(layout.FACTS).selectExpr("id_date", "true as stockee", "montant_ttc as apres")

@@ -2,19 +2,24 @@
 
 import uuid
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import TOTAL, total
+from comptoir.operators.dedup import keep_first
 from comptoir.operators.frames import union_all
 from comptoir.parallel import in_parallel
-from comptoir.plans.cleaning.orders import clean_orders
+from comptoir.plans.cleaning.orders import as_text, clean_orders
 from comptoir.plans.loading import incremental
 from comptoir.plans.loading.full_load import clean_sources, full_load, load_dimensions, load_facts, write_marts
+from comptoir.plans.loading.incremental_load import incremental_load, load_summary
+from comptoir.plans.loading.load_audit import LOAD_AUDIT
 from comptoir.plans.loading.order_state import FILE_ORDERS, merge_order_files
 from comptoir.plans.loading.publishing import (
+    CATALOG_SCHEMAS,
     copy_of_star,
     declare_tables,
     import_star,
@@ -30,6 +35,7 @@ from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.shop import ShopSources
 from comptoir.sources.tables import Tables
 from comptoir.storage.database import Database
+from comptoir.storage.scratch import materialize
 from comptoir.storage.warehouse import Snapshot, Warehouse
 
 
@@ -69,7 +75,13 @@ def warehouse_create_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: release.reload(layout.CALENDAR, dim_calendar(spark)),
             lambda: release.reload(layout.STATUSES, dim_status(spark)),
         )
-    return publish_to_catalog(release, prefix=f"comptoir_{uuid.uuid4().hex[:8]}_")
+    # The tables last no longer than the application, so the schemas made here must not stay in the catalog.
+    prefix = f"comptoir_{uuid.uuid4().hex}_"
+    try:
+        return materialize(publish_to_catalog(release, prefix))
+    finally:
+        for schema in CATALOG_SCHEMAS:
+            spark.sql(f"drop schema if exists {prefix}{schema} cascade")
 
 
 def warehouse_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -132,10 +144,11 @@ def marts_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def orders_incremental_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the archived order files into a table of cleaned orders, one year of landing at a time."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    files = tables.documents("order_files")
-    years = sorted(year for (year,) in tables["order_files"].select(F.year("depose_le")).distinct().collect())
-    for batch in [files.where(F.year("depose_le") == year) for year in years] or [files]:
-        merge_order_files(warehouse, batch, tables["src_cities"], tables["city_aliases"])
+    # The archive is laid out by year once, so that each batch reads only its own files.
+    with Warehouse.temporary(spark).release() as archive:
+        archive.replace("fichiers", tables.documents("order_files"), F.year("depose_le"))
+    for batch in [[folder] for folder in archive.folders("fichiers")] or [[]]:
+        merge_order_files(warehouse, archive.read("fichiers", batch), tables["src_cities"], tables["city_aliases"])
     return FILE_ORDERS.current(warehouse.snapshot()).drop("nb_copies")
 
 
@@ -149,6 +162,36 @@ def fact_incremental_append(
     return incremental.append_sales(target, orders, rules)
 
 
+def fact_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the first copy of each order to the stored sales, then apply the later copies as corrections."""
+    tables = Tables(spark, data_dir)
+    raw, cities, aliases = as_text(tables["src_orders"]), tables["src_cities"], tables["city_aliases"]
+    first_copies = materialize(keep_first(raw, ["id_commande"], ["arrivee"]))
+    warehouse = copy_of_star(tables, [*layout.STORED_AS, layout.REGIONS])
+    incremental.append_sales(warehouse, clean_orders(first_copies, cities, aliases))
+    before = warehouse.snapshot()
+    incremental.correct_sales(warehouse, raw.join(first_copies, "arrivee", "anti"), cities, aliases)
+    return incremental.correction_effects(before, warehouse.snapshot())
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge today's sources into the stored star, keeping its history, and report what each table gained."""
+    sources = ShopSources.from_tables(spark, data_dir)
+    target = warehouse or copy_of_star(Tables(spark, data_dir), [*layout.STORED_AS, layout.REGIONS])
+    before = target.snapshot()
+    return load_summary(before, incremental_load(sources, target, rules))
+
+
+def load_audit_history(spark: SparkSession, data_dir: str, second_from: date = date(2025, 1, 1)) -> DataFrame:
+    """Load the orders sent before `second_from`, then all of them, and return the stored counts of both loads."""
+    sources, warehouse = ShopSources.from_tables(spark, data_dir), Warehouse.temporary(spark)
+    is_early = F.isnull("emis_le") | (F.col("emis_le") < F.lit(second_from).cast("timestamp_ntz"))
+    full_load(replace(sources, orders=sources.orders.where(is_early)), warehouse)
+    return full_load(sources, warehouse).read(LOAD_AUDIT)
+
+
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, new_from: date = date(2023, 10, 1)) -> DataFrame:
     """Store the monthly mart as it stood before `new_from`, and refresh the months of the sales loaded since."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.temporary(spark)
@@ -165,5 +208,5 @@ def fact_tax_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the wrongly taxed sales in a copy of the stored fact table, and report the effect per year."""
     warehouse = Warehouse.temporary(spark)
     with warehouse.release() as release:
-        release.replace(layout.FACTS, *layout.by_year(Tables(spark, data_dir)["dwh_facts"]))
+        release.replace(layout.FACTS, *layout.by_sale_month(Tables(spark, data_dir)["dwh_facts"]))
     return incremental.repair_tax(warehouse)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.lookup import lookup
 from comptoir.plans.cleaning.orders import CLEAN_FIELDS, as_text, judge_orders, with_standard_city
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.csv_files import split_records
@@ -26,7 +25,7 @@ class OrderState:
 
     def __init__(self, name: str, position: Sequence[str]) -> None:
         self._position = tuple(position)
-        self._table = MergedTable(name, self.last_copies)
+        self._table = MergedTable(name, self.last_copies, key="id_commande")
 
     def last_copies(self, copies: DataFrame) -> DataFrame:
         """One row per order: its last copy, with `nb_copies` summed."""
@@ -48,11 +47,7 @@ class OrderState:
         """The last stored copy, valid or not, of each of the given orders, in their columns."""
         if self._table.name not in snapshot:
             return orders.where("false")
-        # Ids grow with time and corrections are mostly recent, so their range lets the scan skip old files.
-        lowest, highest = orders.where("id_commande != ''").agg(F.min("id_commande"), F.max("id_commande")).first()
-        in_range = F.col("id_commande").between(lowest, highest) | (F.col("id_commande") == "")
-        stored = snapshot.read(self._table.name).where(in_range).select(*orders.columns)
-        return self.last_copies(lookup(stored, orders.select("id_commande"), "id_commande", "semi"))
+        return self.last_copies(self._table.rows_of(snapshot, orders).select(*orders.columns))
 
     def current(self, snapshot: Snapshot) -> DataFrame:
         """The orders whose last copy is valid."""

@@ -3,7 +3,7 @@
 A star is a mapping from warehouse table names to rows. Reports cover the tables that it holds.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from comptoir.operators.lookup import enrich, presence
 from comptoir.parallel import in_parallel
 from comptoir.plans.star import layout
 from comptoir.storage.scratch import materialize
-from comptoir.storage.warehouse import Release
+from comptoir.storage.warehouse import Release, Snapshot
 
 Star = Mapping[str, DataFrame]
 
@@ -25,6 +25,10 @@ VALID_SALES = "ventes_validees"
 REFUSED_SALES = "quarantaine_ventes"
 
 
+class ConstraintError(ValueError):
+    """A star violates its declared constraints."""
+
+
 class Constraint(NamedTuple):
     """A condition on one column. As in SQL, only false violates it; null does not."""
 
@@ -41,8 +45,8 @@ def _check(column: str, condition: str) -> Constraint:
     return Constraint(column, "check", f"{column} {condition}")
 
 
-def _length(column: str, longest: int) -> Constraint:
-    return Constraint(column, "length", f"length({column}) <= {longest}")
+def _lengths(**limits: int) -> list[Constraint]:
+    return [Constraint(column, "length", f"length({column}) <= {limit}") for column, limit in limits.items()]
 
 
 VALUE_CONSTRAINTS = {
@@ -52,31 +56,54 @@ VALUE_CONSTRAINTS = {
     ],
     layout.PRODUCTS: [
         *_not_null("id_produit_nk", "nom_produit", "date_debut", "date_fin", "est_actif"),
-        _length("nom_produit", 200),
+        *_lengths(id_produit_nk=20, nom_produit=200, categorie=100, sous_categorie=100),
+        *_lengths(marque=100, fournisseur=100, origine_pays=50),
     ],
     layout.CUSTOMERS: [
         *_not_null("id_client_nk", "date_debut", "date_fin", "est_actif"),
         _check("segment_client", f"in {SEGMENTS}"),
-        _length("nom_complet", 200),
-        _length("sexe", 1),
+        *_lengths(id_client_nk=20, nom_complet=200, tranche_age=10, sexe=1, ville=100, region_admin=100),
+        *_lengths(segment_client=20, canal_acquisition=50),
     ],
-    layout.DRIVERS: [_length("nom_livreur", 100)],
-    layout.REGIONS: _not_null("ville"),
+    layout.DRIVERS: _lengths(id_livreur_nk=20, nom_livreur=100, type_transport=50, zone_couverture=100),
+    layout.REGIONS: [*_not_null("ville"), *_lengths(ville=100, province=100, region_admin=100, zone_geo=50, pays=50)],
     layout.CALENDAR: [
         *_not_null("jour", "mois", "trimestre", "annee"),
         _check("jour", "between 1 and 31"),
         _check("mois", "between 1 and 12"),
         _check("trimestre", "between 1 and 4"),
+        *_lengths(libelle_jour=20, libelle_mois=20),
+    ],
+    layout.STATUSES: [
+        *_not_null("code_statut", "libelle", "categorie", "est_terminal", "est_positif"),
+        *_lengths(code_statut=20, libelle=100, categorie=50),
     ],
-    layout.STATUSES: _not_null("code_statut", "libelle", "categorie", "est_terminal", "est_positif"),
 }
 
 # Columns other than primary keys that must not repeat a value.
 UNIQUE_COLUMNS = {layout.STATUSES: "code_statut"}
 
 
-def value_violations(star: Star) -> DataFrame:
-    """The rows that violate each of the `VALUE_CONSTRAINTS`, from one scan per table."""
+def all_violations(star: Star) -> DataFrame:
+    """For every constraint on the seven tables of a star, the rows that violate it and the rows of its table."""
+    values = materialize(value_violations(star))
+    keys = uniqueness_violations(star).unionByName(foreign_key_violations(star[layout.FACTS], star))
+    offenders = keys.selectExpr("table_name", "colonne", "contrainte", "nb_lignes as nb_violations")
+    return values.unionByName(offenders.join(values.select("table_name", "nb_lignes").distinct(), "table_name"))
+
+
+def enforce_constraints(star: Snapshot) -> None:
+    """Raise ConstraintError if the star violates any constraint. Called during a load, this keeps it unpublished."""
+    report = all_violations({name: star.read(name) for name in layout.PRIMARY_KEYS})
+    if violated := sorted(report.where("nb_violations > 0").collect()):
+        raise ConstraintError("; ".join("{}.{} violates {} in {} of {} rows".format(*row) for row in violated))
+
+
+def value_violations(star: Star, lengths_of: Collection[str] | None = None) -> DataFrame:
+    """The rows that violate each of the `VALUE_CONSTRAINTS`, from one scan per table.
+
+    With `lengths_of`, only the lengths of these columns are checked.
+    """
 
     def report(table: str) -> DataFrame:
         records = [
@@ -88,6 +115,7 @@ def value_violations(star: Star) -> DataFrame:
                 "nb_lignes": F.count("*"),
             }
             for constraint in VALUE_CONSTRAINTS[table]
+            if constraint.kind != "length" or lengths_of is None or constraint.column in lengths_of
         ]
         return aggregate_to_rows(star[table], records)
 

@@ -30,18 +30,29 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_report(_stored(Tables(spark, data_dir), *names))
 
 
-def post_load_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten integrity checks on the star that loading today's sources would give; a dry run of the load."""
-    cleaned = clean_sources(ShopSources.from_tables(spark, data_dir))
-    with Warehouse.temporary(spark).release() as release:
+def _built(tables: Tables) -> dict[str, DataFrame]:
+    """The seven tables of the star that loading today's sources gives."""
+    cleaned = clean_sources(ShopSources.from_tables(tables.spark, tables.folder))
+    with Warehouse.temporary(tables.spark).release() as release:
         load_dimensions(cleaned, release)
         load_facts(cleaned, release)
-    return integrity.integrity_report({name: release.read(name) for name in layout.PRIMARY_KEYS})
+    return {name: release.read(name) for name in layout.PRIMARY_KEYS}
+
+
+def post_load_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten integrity checks on the star that loading today's sources would give; a dry run of the load."""
+    return integrity.integrity_report(_built(Tables(spark, data_dir)))
+
+
+def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every declared constraint in the seven tables of a newly built star."""
+    return constraints.all_violations(_built(Tables(spark, data_dir)))
 
 
 def constraint_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the not-null, value and length constraints in the stored star."""
-    report = constraints.value_violations(_stored(Tables(spark, data_dir), *layout.STORED_AS))
+    """Violations of the not-null and value constraints in the stored star, and over-long names and genders."""
+    star = _stored(Tables(spark, data_dir), *layout.STORED_AS)
+    report = constraints.value_violations(star, lengths_of=("nom_produit", "nom_complet", "sexe", "nom_livreur"))
     return report.replace(layout.STORED_AS, subset="table_name")
 
 

@@ -1,11 +1,15 @@
 """Names, columns and keys of the warehouse's tables, and how the large ones are laid out in folders and files."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import AMOUNT
+from comptoir.plans.star.calendar import day_code
 from comptoir.session import shuffle_partitions
 from comptoir.sources.schemas import TABLE_COLUMNS, ddl
+from comptoir.storage.warehouse import Snapshot
 
 STATUSES = "dim_statut_commande"
 CALENDAR = "dim_temps"
@@ -75,17 +79,25 @@ SCHEMAS = {
 STORED_AS = {FACTS: "dwh_facts", PRODUCTS: "dwh_products", CUSTOMERS: "dwh_customers", DRIVERS: "dwh_drivers"}
 
 
-def fact_year() -> Column:
-    """The partition of a sale: its year, or 0 for all day codes that are far off."""
-    return F.expr("if(id_date >= 19700101 and id_date <= 20991231, id_date div 10000, 0)")
+def fact_month() -> Column:
+    """The partition of a sale: its month as yyyymm, or 0 for all day codes that are far off."""
+    is_plausible = "id_date between 19700101 and 20991231 and id_date % 10000 between 100 and 1299"
+    return F.expr(f"if({is_plausible}, id_date div 100, 0)")
 
 
-def by_year(facts: DataFrame) -> tuple[DataFrame, Column]:
+def by_sale_month(facts: DataFrame) -> tuple[DataFrame, Column]:
     """Sales and their partition, ready for writing.
 
     Files are sorted by day, so that a filter on `id_date` skips row groups as an index would.
     """
-    return facts.sortWithinPartitions(fact_year(), "id_date"), fact_year()
+    return facts.sortWithinPartitions(fact_month(), "id_date"), fact_month()
+
+
+def sales_between(star: Snapshot, first: date, last: date) -> DataFrame:
+    """The stored sales of a period, both days included. Only the folders of its months are listed."""
+    low, high = day_code(first), day_code(last)
+    months = [*range(low // 100, high // 100 + 1), *([0] if first.year < 1970 or last.year > 2099 else [])]
+    return star.read(FACTS, star.partition_folders(FACTS, months)).where(F.col("id_date").between(low, high))
 
 
 def mart_month() -> Column:

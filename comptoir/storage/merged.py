@@ -3,10 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from comptoir.operators.lookup import lookup
 from comptoir.storage.warehouse import Release, Snapshot
 
+MOST_RANGES = 128
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -16,11 +20,15 @@ class MergedTable:
     per key, with the same columns; it must give the same result however they are grouped or
     ordered. Every `fan_in` folders of one generation are folded into one of the next, so after
     n batches a reader opens about log n folders and each row was rewritten about log n times.
+
+    With a text column `key`, every folder is sorted by it, so that `rows_of` reads only the Parquet
+    pages around the keys that it is asked for.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
+    key: str | None = None
 
     @classmethod
     def append_only(cls, name: str) -> "MergedTable":
@@ -31,9 +39,14 @@ class MergedTable:
         """The current row of every key."""
         return self.merge(snapshot.read(self.name))
 
+    def rows_of(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The stored rows, not yet merged, whose `key` occurs in `wanted`."""
+        keys = wanted.select(self.key).distinct()
+        return lookup(snapshot.read(self.name).where(covering_ranges(keys)), keys, self.key, "semi")
+
     def apply(self, release: Release, changes: DataFrame) -> DataFrame:
         """Store a batch of changes, and return them as stored."""
-        stored = release.append(self.name, changes)
+        stored = release.append(self.name, self._sorted(changes))
         counter = f"batches of {self.name}"
         batches = release.progress[counter] = release.progress.get(counter, 0) + 1
         due = 1
@@ -42,5 +55,26 @@ class MergedTable:
             batches //= self.fan_in
         if due > 1:
             folders = release.folders(self.name)[-due:]
-            release.append(self.name, self.merge(release.read(self.name, folders)), instead_of=folders)
+            release.append(self.name, self._sorted(self.merge(release.read(self.name, folders))), instead_of=folders)
         return stored
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.key) if self.key else rows
+
+
+def covering_ranges(keys: DataFrame) -> Column:
+    """A filter of at most `MOST_RANGES` ranges, which a scan can use, that lets all values of a text column pass.
+
+    Keys that differ only in their last characters share a range. So a run of new ids
+    is one range, and an old id among them adds a second without widening the first.
+    """
+    (key,) = keys.columns
+    for ignored in (2, 4, 6, 12, 2**31 - 1):
+        stem = F.left(key, F.length(key) - ignored).alias("stem")
+        ranges = keys.dropna().groupBy(stem).agg(F.min(key), F.max(key)).take(MOST_RANGES + 1)
+        if len(ranges) <= MOST_RANGES:
+            break
+    tests = [F.col(key).between(low, high) for _, low, high in ranges] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]

@@ -59,6 +59,13 @@ class Snapshot:
         """The table's folders, oldest first; none if the table does not exist."""
         return self.tables[table]["folders"] if table in self else []
 
+    def partition_folders(self, table: str, labels: Collection[int]) -> list[str]:
+        """The folders of a partitioned table that hold the given partitions."""
+        if any(f"/{_PARTITION}=" not in name for name in self.folders(table)):
+            raise ValueError(f"{table} is not stored in partitions")
+        wanted = set(map(str, labels))
+        return [name for name in self.folders(table) if name.rpartition("=")[2] in wanted]
+
     def schema(self, table: str) -> StructType:
         """The table's columns. Raises LookupError if the table does not exist."""
         if table not in self:
@@ -91,13 +98,22 @@ class Release(Snapshot):
             log.info("%s: kept from an earlier attempt at load %s", table, self._load_id)
         return bool(receipt)
 
+    def remember(self, name: str, value: Any = None) -> Any:
+        """What an earlier attempt at this load noted under `name`; else `value`, which is noted for later ones."""
+        note = self._receipt(f"notes/{name}")
+        if self._load_id and self.folder.last_name(note):
+            return self.folder.read_json(note)
+        if self._load_id:
+            self.folder.create_json(note, value)
+        return value
+
     def declare(self, table: str, schema: StructType) -> None:
         """Create a table with columns but no rows, unless it exists."""
         self.tables.setdefault(table, {"schema": schema.json(), "folders": []})
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Replace all rows of a table, with one folder per value of `partition` if given."""
-        self._complete(table, self._write(table, rows, partition))
+        self.tables[table] = self._write(table, rows, partition)
 
     def reload(self, table: str, rows: DataFrame, partition: Column | None = None) -> bool:
         """Replace all rows of a table, keeping its columns, unless there are no new ones. Returns whether there were.
@@ -123,13 +139,6 @@ class Release(Snapshot):
         self.tables[table] = {"schema": self.tables.get(table, entry)["schema"], "folders": kept + entry["folders"]}
         return self.read(table, entry["folders"])
 
-    def partition_folders(self, table: str, labels: Collection[int]) -> list[str]:
-        """The folders of a partitioned table that hold the given partitions."""
-        if any(f"/{_PARTITION}=" not in name for name in self.folders(table)):
-            raise ValueError(f"{table} is not stored in partitions")
-        endings = tuple(f"/{_PARTITION}={label}" for label in labels)
-        return [name for name in self.folders(table) if name.endswith(endings)]
-
     def publish(self) -> None:
         """Show all changes to readers. Raises FileExistsError if another writer published first."""
         if self._content() != self._published:
@@ -186,7 +195,7 @@ class Warehouse:
     def release(self, load_id: str | None = None) -> Iterator[Release]:
         """Collect changes and publish them together, unless the block raises.
 
-        With a `load_id`, each replaced table leaves a receipt from which a later attempt can resume.
+        With a `load_id`, each reloaded table leaves a receipt from which a later attempt can resume.
         """
         release = Release(self, self.folder.last_name("releases/*.json"), load_id)
         yield release

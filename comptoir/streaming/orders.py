@@ -12,6 +12,7 @@ from comptoir.operators.lookup import lookup
 from comptoir.plans.cleaning.products import latest_listings
 from comptoir.plans.loading.order_state import OrderState
 from comptoir.rules import DEFAULT_RULES, Rules
+from comptoir.storage.scratch import materialize
 from comptoir.storage.warehouse import Release
 from comptoir.streaming.sink import WarehouseSink
 
@@ -69,16 +70,27 @@ def follow_revenue(
             "sign as nb_commandes",
             "sign * montant_ttc as ca_ttc",
         )
-        if DAILY_REVENUE in before:
-            entries = entries.unionByName(before.read(DAILY_REVENUE))
-        totals = entries.groupBy("jour", "ville", "categorie").agg(
-            F.sum("nb_commandes").alias("nb_commandes"), total("ca_ttc").alias("ca_ttc")
-        )
-        release.replace(DAILY_REVENUE, totals.where("nb_commandes > 0"))
+        _add_to_revenue(release, materialize(_daily_totals(entries)))
 
     return sink.start("revenue", feed, apply)
 
 
+def _daily_totals(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("jour", "ville", "categorie").agg(
+        F.sum("nb_commandes").alias("nb_commandes"), total("ca_ttc").alias("ca_ttc")
+    )
+
+
+def _add_to_revenue(release: Release, changes: DataFrame) -> None:
+    """Add signed totals to `DAILY_REVENUE`. Only the months that they touch are read and written."""
+    month = F.expr("year(jour) * 100 + month(jour)")
+    months = [label for (label,) in changes.select(month).distinct().collect()]
+    touched = release.partition_folders(DAILY_REVENUE, months)
+    release.declare(DAILY_REVENUE, changes.schema)
+    totals = _daily_totals(changes.unionByName(release.read(DAILY_REVENUE, touched))).where("nb_commandes > 0")
+    release.append(DAILY_REVENUE, totals.repartitionByRange("jour", "ville"), month, instead_of=touched)
+
+
 def watch_quality(feed: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Keep `HOURLY_QUALITY` current: per hour of sending, the raw rows and those that break each rule.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.operators.lookup import lookup
 from comptoir.parallel import in_parallel
 from comptoir.plans.history.products import daily_states, last_of_each_day, product_history
 from comptoir.sources.catalog_json import REFUSED_CATALOGS, catalog_products, open_catalogs, refused_catalogs
@@ -18,7 +17,7 @@ def _newest_revision(versions: DataFrame) -> DataFrame:
     return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-_STATES = MergedTable("etats_produits", last_of_each_day)
+_STATES = MergedTable("etats_produits", last_of_each_day, key="id_produit")
 _VERSIONS = MergedTable("historique_produits", _newest_revision)
 
 
@@ -36,8 +35,7 @@ def follow_catalogs(documents: DataFrame, sink: WarehouseSink) -> StreamingQuery
             lambda: _STATES.apply(release, daily_states(catalog_products(opened))),
             lambda: MergedTable.append_only(REFUSED_CATALOGS).apply(release, refused_catalogs(opened)),
         )
-        touched = lookup(release.read(_STATES.name), news.select("id_produit").distinct(), "id_produit", "semi")
-        history = product_history(last_of_each_day(touched))
+        history = product_history(last_of_each_day(_STATES.rows_of(release, news)))
         _VERSIONS.apply(release, history.withColumn("revision", F.lit(release.number)))
 
     return sink.start("catalogs", documents, apply)

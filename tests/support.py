@@ -75,6 +75,13 @@ def assert_matches_sql(rows: DataFrame, sql_name: str, data_dir: str) -> None:
         assert_same_rows(map(tuple, rows.collect()), expected.fetchall())
 
 
+def assert_declared_columns(rows: DataFrame, job: str) -> None:
+    """The names and types that `result_columns.txt` declares for a job's result, if it declares any."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    declared = dict(line.split(": ") for line in lines)
+    assert job not in declared or rows.schema.simpleString() == StructType.fromDDL(declared[job]).simpleString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ends up running for the rows."""
     rows.collect()

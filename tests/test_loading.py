@@ -114,6 +114,16 @@ class TestLoadFromFiles:
         assert cli.main(["load", f"--tables={tmp_path}", f"--warehouse={tmp_path / 'warehouse'}"]) == 1
         assert not (tmp_path / "warehouse").exists()
 
+    def test_an_empty_export_or_a_violated_constraint_publishes_nothing(self, loaded, tmp_path, caplog):
+        before = loaded.snapshot().number
+        for customers in ("", EXPORTS["customers"].replace("femme", "?")):
+            for name, text in (EXPORTS | {"customers": customers}).items():
+                (tmp_path / name).write_text(text, encoding="utf-8")
+            files = [f"--{name}={tmp_path / name}" for name in EXPORTS]
+            assert cli.main(["load", "--enforce-constraints", f"--warehouse={loaded.folder.uri}", *files]) == 1
+        assert loaded.snapshot().number == before
+        assert "fichier_vide" in caplog.text and "dim_client.sexe violates length in 1 of 2 rows" in caplog.text
+
     def test_a_job_runs_by_name(self, spark, loaded, data_dir, tmp_path):
         assert cli.main(["run", "dim_region", f"--tables={data_dir('sf0.001')}", f"--output={tmp_path / 'out'}"]) == 0
         assert spark.read.parquet(str(tmp_path / "out")).count() == 60
@@ -169,15 +179,21 @@ def test_orders_are_appended_once_and_wait_for_their_product(spark, star):
     assert star.read(incremental.WAITING_ORDERS).isEmpty()
 
 
-def test_a_tax_repair_rewrites_only_wrong_years_and_only_once(star):
-    sound_year = star.snapshot().folders(layout.FACTS)[0]
+def test_a_tax_repair_rewrites_only_wrong_months_and_only_once(star):
+    sound_month = star.snapshot().folders(layout.FACTS)[0]
     assert tuples(incremental.repair_tax(star)) == [(2021, 1, 0, 120, 120), (2023, 1, 1, 1, 120)]
     repaired = star.snapshot()
-    assert sound_year in repaired.folders(layout.FACTS)
+    assert sound_month in repaired.folders(layout.FACTS)
     assert tuples(incremental.repair_tax(star)) == [(2021, 1, 0, 120, 120), (2023, 1, 0, 120, 120)]
     assert star.snapshot().number == repaired.number
 
 
+def test_reading_a_month_lists_only_its_files(star):
+    march = layout.sales_between(star.snapshot(), date(2023, 3, 1), date(2023, 3, 31))
+    assert tuples(march.select("id_vente")) == [(9,)]
+    assert all("=202303/" in file for file in march.inputFiles())
+
+
 def test_a_mart_refresh_rewrites_only_touched_months(star):
     facts, products, regions = (star.read(name) for name in (layout.FACTS, layout.PRODUCTS, layout.REGIONS))
     with star.release() as release:

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,9 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from comptoir.parallel import in_parallel
+from comptoir.plans.loading.publishing import declare_tables, publish_to_database
+from comptoir.plans.star import layout
 from comptoir.storage import catalog, scratch
-from comptoir.storage.database import Database
-from comptoir.storage.merged import MergedTable
+from comptoir.storage.database import DERBY_TEXT_LENGTH, Database
+from comptoir.storage.merged import MergedTable, covering_ranges
 from tests.support import frame, tuples
 
 
@@ -86,6 +89,21 @@ def test_a_merged_table_folds_its_folders_and_keeps_its_content(warehouse, numbe
     assert tuples(table.read(warehouse.snapshot())) == [(0, 15), (1, 14), (2, 12), (3, 9), (4, 5)]
 
 
+def test_a_batch_with_one_old_key_reads_no_more_of_a_longer_history(spark, warehouse):
+    def rows_read(history):
+        table = MergedTable(f"orders_{history}", lambda rows: rows, key="id")
+        ids = spark.range(history + 300).selectExpr("printf('CMD%09d', id) as id", "id as number")
+        with warehouse.release() as release:
+            table.apply(release, ids.where(F.col("number") < history).repartition(4, "id"))
+        batch = ids.where(f"number = 7 or number >= {history}").select("id")
+        assert tuples(table.rows_of(release, batch)) == [("CMD000000007", 7)]
+        scan = release.read(table.name).where(covering_ranges(batch))
+        scan.collect()
+        return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read(400_000) <= 20_000 >= rows_read(40_000)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, numbers):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.materialize(numbers(3)).inputFiles()[0]
 
@@ -140,3 +158,32 @@ def test_a_database_load_is_all_or_nothing_and_survives_a_repeated_task(spark, m
     stored = tuples(database.query("select id, nom, prix, cast(vu as varchar(30)) as vu from articles"))
     assert stored == [(*rows[0][:3], "2026-01-01 00:00:00.0"), rows[1]]
     assert tuples(database.query("select tablename from sys.systables where tabletype = 'T'")) == [("ARTICLES",)]
+
+
+def test_text_that_the_database_would_cut_is_refused(spark):
+    database, longest = Database.of_session(spark), "é" * DERBY_TEXT_LENGTH
+    database.replace_tables({"shop.notes": frame(spark, "texte string", [(longest,)])}, {})
+    with pytest.raises(ValueError, match="would cut"):
+        database.replace_tables({"shop.notes": frame(spark, "texte string", [(f"{longest}!",)])}, {})
+    assert tuples(database.query("select texte from shop.notes")) == [(longest,)]
+
+
+def test_views_are_refreshed_after_the_star_in_the_same_transaction(spark, warehouse, monkeypatch):
+    statements, connection = [], MagicMock()
+    connection.createStatement().execute = statements.append
+    connection.commit = lambda: statements.append("commit")
+    monkeypatch.setattr(Database, "_connect", lambda _: connection)
+    monkeypatch.setattr(Database, "_insert", lambda *_: None)
+    monkeypatch.setattr(Database, "query", lambda *_: spark.sql("select 0 as nb, 0 as total_ttc"))
+    with warehouse.release() as release:
+        declare_tables(release)
+    database = Database(spark, "jdbc:postgresql://stand-in/shop")
+    publish_to_database(release, database, ["mensuel", "autre.vue"], star_schema="etoile", report_schema="rapports")
+
+    tables = [f"etoile.{name}" for name in (*layout.DIMENSIONS, layout.FACTS)]
+    emptying, *copies, first_view, second_view = statements[: statements.index("commit")]
+    assert emptying == f"truncate {', '.join(tables)}"
+    assert [copy.split()[:3] for copy in copies] == [["insert", "into", table] for table in tables]
+    assert 'cast("nom_produit" as text)' in copies[2]
+    assert first_view == "refresh materialized view rapports.mensuel"
+    assert second_view == "refresh materialized view autre.vue"

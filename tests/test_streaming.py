@@ -9,6 +9,7 @@ from comptoir.rules import OPEN_END
 from comptoir.session import configured
 from comptoir.sources import csv_files
 from comptoir.sources.catalog_json import REFUSED_CATALOGS
+from comptoir.sources.order_files import REFUSED_ORDER_RECORDS
 from comptoir.sources.tables import stream_table
 from comptoir.storage.warehouse import Release
 from comptoir.streaming import deliveries, order_files, orders, products
@@ -56,6 +57,9 @@ def test_revenue_takes_back_a_corrected_order_and_ignores_an_older_copy(spark, w
     assert revenue_after(("moved", 5, {}), ("void", 6, {"quantite": "0"})) == [(date(2025, 3, 10), 1, 24)]
     correction = {"date_commande": "2025-03-11", "quantite": "1"}
     assert revenue_after(("moved", 7, correction), ("void", 1, {})) == [(date(2025, 3, 11), 1, 12)]
+    march = warehouse.snapshot().folders(orders.DAILY_REVENUE)
+    assert revenue_after(("later", 8, {"date_commande": "2025-04-01"}))[1:] == [(date(2025, 4, 1), 1, 24)]
+    assert warehouse.snapshot().partition_folders(orders.DAILY_REVENUE, [202503]) == march
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -80,18 +84,31 @@ def test_a_file_is_ingested_once_across_a_crash(warehouse, tmp_path, monkeypatch
     assert warehouse.read(order_files.RAW_ORDERS).count() == 4
 
 
+def test_a_file_of_no_bytes_is_quarantined_once(spark, warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for name in ("orders-1.csv", "orders-2.csv"):
+            (inbox / name).touch()
+            order_files.ingest_order_files(str(inbox), WarehouseSink(warehouse)).awaitTermination()
+    refused = warehouse.read(REFUSED_ORDER_RECORDS).selectExpr("right(fichier, 5)", "motif")
+    assert tuples(refused) == [("1.csv", "fichier_vide"), ("2.csv", "fichier_vide")]
+
+
 def test_a_large_file_is_streamed_in_blocks(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "large.csv").write_text("\n".join(map(str, range(200))))
     (inbox / "small.csv").write_text("0\n1")
 
-    def store(pieces, release):
-        release.append("records", csv_files.records_of_pieces(pieces).select("rang", "texte"))
+    sink = WarehouseSink(warehouse)
+
+    def store(lines, release):
+        records = csv_files.records_of_lines(lines, sink.batch_files("records", release))
+        release.append("records", records.select("rang", "texte"))
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        pieces = csv_files.stream_pieces(spark, str(inbox), whole_file_limit=100)
-        WarehouseSink(warehouse).start("records", pieces, store).awaitTermination()
+        sink.start("records", csv_files.stream_lines(spark, str(inbox)), store).awaitTermination()
     assert tuples(warehouse.read("records")) == [(place, str(place)) for place in sorted([0, 1, *range(200)])]
 
 
