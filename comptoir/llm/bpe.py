@@ -24,6 +24,9 @@ from comptoir.llm.vocabularies import vocabulary_path
 
 SHORT_WORD_BYTES = 128
 
+# Token files hold their ids as little-endian unsigned 32-bit integers.
+ID_TYPE = np.dtype("<u4")
+
 _NO_MERGE = np.iinfo(np.int32).max
 _DELETED = -1
 _IDS_AT_ONCE = 1 << 20
@@ -170,6 +173,23 @@ def decode_ids(rows: DataFrame, tokenizer: ByteBpe, *, ids: str = "ids") -> Data
     return rows.withColumn("decoded", decode(ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: ByteBpe, *, text: str = "text") -> DataFrame:
+    """Encode and decode in one pass. Adds `ids`, as the bytes of a token file of `ID_TYPE`, and `decoded`.
+
+    Rows fare as in `encode_texts` and `decode_ids`, but a task needs one Python worker instead of two.
+    """
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        packed, decoded = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+        for _, part in balanced_parts(texts, breaks=b""):
+            ids = tokenizer.encode(part)
+            packed.append(pa.array([row.astype(ID_TYPE).tobytes() for row in ids.to_numpy(False)], pa.binary()))
+            decoded.append(tokenizer.decode(ids))
+        return [pa.concat_arrays(packed), pa.concat_arrays(decoded)]
+
+    return with_text_fields(docs, text, both_ways, "ids binary, decoded string")
+
+
 def _bytes_by_symbol() -> dict[str, int]:
     """Vocabulary files write a visible byte as its own character, and the others as U+0100 onwards."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]

@@ -3,17 +3,14 @@
 Each job runs over a whole table. Where an operator's output is bulky, the job reports digests of it.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm.bpe import ByteBpe, decode_ids, encode_texts
+from comptoir.llm.bpe import ID_TYPE, ByteBpe, round_trip
 from comptoir.llm.corpus import is_held_out, language_model, read_table, toxicity_model
 from comptoir.llm.embedding_dedup import embedding_groups
 from comptoir.llm.language import identify_languages
-from comptoir.llm.packing import ID_TYPE, pack_documents
+from comptoir.llm.packing import pack_documents
 from comptoir.llm.search import quantise, top_k
 from comptoir.llm.secret_scan import BASE_RULES, BlobLedger
 from comptoir.llm.sharding import assign_shards
@@ -57,16 +54,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.astype(ID_TYPE)).hexdigest() for row in ids.to_numpy(False)], pa.string())
-
-    tokenizer = ByteBpe(TRAINING_VOCABULARY)
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return round_trip(read_table(spark, data_dir, "documents"), ByteBpe(TRAINING_VOCABULARY)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -16,11 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.bpe import ByteBpe
+from comptoir.llm.bpe import ID_TYPE, ByteBpe
 from comptoir.llm.texts import balanced_parts, whole_text
 
-ID_TYPE = np.dtype("<u4")
-
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 _TOKENS_PER_BATCH = 1 << 20
 
