@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from comptoir.llm import jobs
+from comptoir.llm.__main__ import main
 from comptoir.llm.corpus import TABLES, read_table
 from comptoir.parallel import in_parallel
 from comptoir.plain_sql import statement
@@ -54,6 +55,11 @@ def test_empty_tables_give_no_rows_of_the_usual_columns(spark, tmp_path):
     assert not any(in_parallel(spark, *[rows.collect for rows in results]))
 
 
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["document_shards", f"--corpus={data_dir('sf0.001')}", f"--output={tmp_path / 'shards'}"])
+    assert np.bincount(pq.read_table(tmp_path / "shards")["shard"]).tolist() == [5] * 40
+
+
 def test_digests_and_checksums_follow_their_definitions(spark, tmp_path):
     texts = [None, "", f"é token={'ab' * 12} x://a:madeup@b", "many words " * 1100]
     folder = corpus_folder(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
