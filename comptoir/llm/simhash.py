@@ -74,18 +74,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least key of each of the `simhash_groups`.
 
-    Rows that share a key are one document, of which one row stays. Rows with a null key all stay.
+    If several rows share that key, one of them stays. Rows with a null key all stay.
     """
-    texts = docs.select(key, text).toDF("id", "text")
-    copies = simhash_groups(texts, shingle_words, max_distance, key="id").where("id != component_id").select("id")
-    rows = docs.select(F.col(key).cast("bigint"), F.struct("*")).toDF("id", "row")
-    single = keep_first(rows.dropna(subset="id"), ["id"], [F.col("row")[text].asc_nulls_last()])
-    kept = single.join(copies.distinct(), "id", "anti").unionByName(rows.where("id is null"))
-    return kept.select("row.*")
+    identity = [F.col(key).cast("bigint").alias("id"), F.xxhash64(text).alias("content")]
+    texts = docs.select(*identity, F.col(text).alias("text"))
+    groups = group_fingerprints(materialize(with_fingerprints(texts, shingle_words).drop("text")), max_distance)
+    chosen = keep_first(groups.where("id = component_id"), ["id"], ["content"]).select("id", "content")
+    rows = docs.select(*identity, F.struct("*").alias("row"))
+    single = keep_first(rows.where("id is not null"), chosen.columns, ["id"])
+    return single.join(chosen, chosen.columns, "semi").unionByName(rows.where("id is null")).select("row.*")
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Add `component_id` to a stored table of `id` and `fingerprint`."""
+    """Add `component_id` to a stored table with the columns `id` and `fingerprint`."""
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
     named = fingerprints.dropna(subset="id")
@@ -94,7 +95,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     grouped = distinct.join(roots, "id", "left").where("copies > 1 or root is not null")
     leaders = materialize(grouped.select("fingerprint", F.coalesce("root", "id").alias("leader")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("leader", "id"))
-    return lookup(fingerprints, leaders, "fingerprint").select("id", "fingerprint", component.alias("component_id"))
+    return lookup(fingerprints, leaders, "fingerprint").select(*fingerprints.columns, component.alias("component_id"))
 
 
 def key_masks(count: int, max_distance: int) -> list[int]:

@@ -91,10 +91,11 @@ def test_one_document_of_each_group_stays(spark):
     chance = random.Random(3)
     long, other = prose("ka", 4000, chance), prose("ka", 4000, chance)
     rows = [(5, long), (3, long.upper() + " more"), (4, other), (4, other), (8, None), (9, " "), (None, long)]
+    rows += [(5, "a key used twice"), (6, "a key used twice")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "fingerprint", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[:2] for row in tuples(kept)] == [(None, long), rows[1], (4, other), (8, None)]
+    assert [row[:2] for row in tuples(kept)] == [(None, long), rows[1], (4, other), rows[-2], (8, None)]
 
 
 def test_distant_intervals_are_skipped():
