@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and the verdict at one half."""
+    """Each document's probability of being toxic, and the decision at one half."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
