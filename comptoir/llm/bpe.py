@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.llm.boundaries import occur_within, spaces, word_ends
 from comptoir.llm.pretokens import character_kinds, word_starts
-from comptoir.llm.texts import balanced_parts, cut_at, offsets_of, utf8_view, with_text_fields
+from comptoir.llm.texts import PART_BYTES, balanced_parts, cut_at, offsets_of, utf8_view, with_text_fields
 from comptoir.llm.vocabularies import vocabulary_path
 
 SHORT_WORD_BYTES = 128
@@ -48,6 +49,7 @@ class ByteBpe:
         self._pairs_by_rank = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
         self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        self._cuts = [kind for kind in (word_ends, spaces) if not occur_within(kind, map(bytes.decode, self._added))]
         spellings = {token_id: text for text, token_id in self._added.items()}
         spellings |= {i: bytes(map(byte_of.get, token)) for token, i in vocabulary.items() if i not in spellings}
         # The entry after the last id is empty, and stands for every unknown id.
@@ -56,7 +58,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts that are not null. The string of a special token becomes that token."""
         counts, ids = np.zeros(len(texts), np.int64), [pa.array([], pa.int32())]
-        for rows, part in balanced_parts(texts):
+        for rows, part in balanced_parts(texts, PART_BYTES, self._cuts):
             data, offsets = utf8_view(part)
             added = np.array(list(self._added_spans(data, offsets)), np.int64).reshape(-1, 2)
             starts = word_starts(data, offsets, added, self._kinds)
@@ -181,7 +183,7 @@ def round_trip(docs: DataFrame, tokenizer: ByteBpe, *, text: str = "text") -> Da
 
     def both_ways(texts: pa.Array) -> list[pa.Array]:
         packed, decoded = [pa.array([], pa.binary())], [pa.array([], pa.string())]
-        for _, part in balanced_parts(texts, breaks=b""):
+        for _, part in balanced_parts(texts, cuts=()):
             ids = tokenizer.encode(part)
             packed.append(pa.array([row.astype(ID_TYPE).tobytes() for row in ids.to_numpy(False)], pa.binary()))
             decoded.append(tokenizer.decode(ids))

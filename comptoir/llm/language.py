@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from comptoir.llm.boundaries import any_character, word_ends
 from comptoir.llm.sampling import labelled_sample
-from comptoir.llm.texts import balanced_parts, characters, extend_hashes, with_text_fields
+from comptoir.llm.texts import PART_BYTES, balanced_parts, characters, extend_hashes, with_text_fields
 
 UNDETERMINED = "und"
 
@@ -70,7 +71,7 @@ class LanguageModel:
         tables = np.vstack([self.logits, self.seen, np.ones_like(self.seen)], dtype=np.float32)
         tables[:, _NO_SUBWORD] = 0
         totals = np.zeros((len(tables), len(texts)))
-        for rows, part in balanced_parts(texts):
+        for rows, part in balanced_parts(texts, PART_BYTES, (word_ends, any_character)):
             # Subwords do not span white space, so those of each distinct word are summed once.
             words = pc.ascii_split_whitespace(part)
             coded = words.flatten().dictionary_encode()
@@ -194,7 +195,7 @@ def _descend(
 
 def _bags_of_subwords(texts: list[str], hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct subwords, and their shares of all its subwords."""
-    for _, part in balanced_parts(pa.array(texts, pa.string()), 1 << 16, breaks=b""):
+    for _, part in balanced_parts(pa.array(texts, pa.string()), 1 << 16, cuts=()):
         subwords, bounds = hashed_subwords(part, hash_bits)
         for own in np.split(subwords.astype(np.int32), bounds[1:-1], axis=1):
             distinct, counts = np.unique(own[own != _NO_SUBWORD], return_counts=True)

@@ -63,7 +63,7 @@ def pack_documents(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for rows, texts in balanced_parts(batch["text"], breaks=b""):
+            for rows, texts in balanced_parts(batch["text"], cuts=()):
                 for document, ids in zip(batch["key"][rows].to_pylist(), tokenizer.encode(texts).to_numpy(False)):
                     data, total = ids.astype(ID_TYPE).tobytes() + ending, len(ids) + 1
                     for start, end in cuts(total, capacity, slack):

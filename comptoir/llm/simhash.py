@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.llm.boundaries import white_space
 from comptoir.llm.gray_index import close_pairs, with_gray_rank
 from comptoir.llm.links import Forest, least_of_groups
 from comptoir.llm.sorted_blocks import join_sorted_blocks
@@ -111,7 +112,7 @@ def key_masks(count: int, max_distance: int) -> list[int]:
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     votes = np.zeros((len(texts), 64), np.int64)
     current, last_words, is_short = -1, [], False
-    for rows, part in balanced_parts(texts, 1 << 20):
+    for rows, part in balanced_parts(texts, 1 << 20, [white_space]):
         for row, content in enumerate(part.cast(pa.large_binary()).to_pylist(), rows.start):
             # The parts of a long text overlap by the words that an unfinished shingle needs.
             if row != current:

@@ -1,7 +1,6 @@
 """Handing whole texts to Arrow functions, in parts of bounded size."""
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comptoir.llm.boundaries import Boundaries, any_character, word_ends
+
 PART_BYTES = 4 << 20
 
-# The last UTF-8 byte of each white space character, and of the mark that SentencePiece uses for a space.
-_SPACE_ENDINGS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace() or chr(code) == "▁"})
+_SEARCH_BYTES = 64 << 10
 
 
 def whole_text(text: Column | str) -> Column:
@@ -54,7 +54,7 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The characters of UTF-8 bytes, and the byte at which each begins."""
-    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), np.flatnonzero(data & 0xC0 != 0x80)
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), any_character(data)
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,28 +79,31 @@ def extend_hashes(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (hashes + codes) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """The position of each space that directly follows a word. No word or run of white space spans one."""
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
-    return spaces[~np.isin(data[spaces - 1], np.frombuffer(_SPACE_ENDINGS, np.uint8), kind="table")]
-
-
 def balanced_parts(
-    texts: pa.Array, limit: int = PART_BYTES, breaks: bytes = b" \n"
+    texts: pa.Array, limit: int = PART_BYTES, cuts: Sequence[Boundaries] = (word_ends,)
 ) -> Iterator[tuple[slice, pa.Array]]:
     """Regroup texts into parts of about `limit` bytes, each with the rows that it stands for.
 
-    A longer text comes as several parts of one row, in order. It is cut before one of the `breaks` that directly
-    follows a word; a stretch without any such place stays whole.
+    A longer text comes as several parts of one row, in order. It is cut at the first kind of `cuts` that occurs soon
+    after the limit; a stretch without any such place stays whole.
     """
     data, offsets = utf8_view(texts)
-    boundary = breaks and re.compile(b"(?<![%s])[%s]" % (re.escape(_SPACE_ENDINGS), re.escape(breaks)))
     first = 0
     while first < len(texts):
         last = max(first + 1, np.searchsorted(offsets, offsets[first] + limit, "right") - 1)
         bounds = offsets[first : last + 1].copy()
-        while boundary and (cut := boundary.search(data, bounds[0] + limit, bounds[-1])):
-            yield slice(first, last), cut_at(data, np.array([bounds[0], cut.start()]))
-            bounds[0] = cut.start()
+        while cut := _next_cut(data[bounds[0] : bounds[-1]], limit, cuts):
+            yield slice(first, last), cut_at(data, np.array([bounds[0], bounds[0] + cut]))
+            bounds[0] += cut
         yield slice(first, last), cut_at(data, bounds)
         first = last
+
+
+def _next_cut(data: np.ndarray, limit: int, cuts: Sequence[Boundaries]) -> int | None:
+    for start in range(limit, len(data), _SEARCH_BYTES):
+        window = data[start : start + _SEARCH_BYTES]
+        # The end of the text is a better place than any but the first kind.
+        for boundaries in cuts if len(window) == _SEARCH_BYTES else cuts[:1]:
+            if len(found := boundaries(window)):
+                return start + found[0]
+    return None

@@ -1,14 +1,16 @@
 """Token counts by batch encoding in Arrow functions, from which only the lengths return.
 
-Batches are balanced by bytes, and texts are split at safe boundaries: before a space that follows a word, where
-the usual tokenizers start afresh. So memory does not follow the longest text, and a stretch that recurs within a
-batch is encoded once. A tokenizer that looks across such boundaries gets whole texts instead.
+Batches are balanced by bytes, and texts are split at safe boundaries: at the ends of words, where the usual
+tokenizers start afresh. So memory does not follow the longest text, even one without spaces, and a stretch that
+recurs within a batch is encoded once. A tokenizer that looks across word ends gets texts split at spaces only, and
+one that looks across those too gets whole texts.
 """
 
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from comptoir.llm.texts import balanced_parts, cut_at, offsets_of, safe_boundaries, utf8_view, with_text_fields
+from comptoir.llm.boundaries import MARKS, Boundaries, occur_within, spaces, word_ends
+from comptoir.llm.texts import balanced_parts, cut_at, offsets_of, utf8_view, with_text_fields
 from comptoir.llm.vocabularies import vocabulary_path
 
 SPLIT_BYTES = 16 << 20
@@ -27,12 +30,17 @@ SPLIT_BYTES = 16 << 20
 ENCODE_BYTES = 128 << 10
 
 _PROBES = ["One word,  then\ttwo's \n 12 345 ΟΔΟΣ e\u0301 \u0301 漢字 !? ", " a b", "a\n\nb c   d"]
+_PROBES += map("".join, product(["the", "x" * 120, "19", "漢字", "so."], [*MARKS, *"\t\n", "20"], ["", "s", "\n"]))
 # A token that holds a space after something else, in the spellings of the common vocabularies.
 _SPANS_WORDS = re.compile(r"[^ ▁ĠĊĉčÂł][ ▁Ġ]")
 
 
 class TokenCounter(ABC):
-    """Counts tokens as a tokenizer's own library does, without added special tokens, truncation or padding."""
+    """Counts tokens as a tokenizer's own library does, without added special tokens, truncation or padding.
+
+    Attributes:
+        boundaries: the finest places that no token spans and at which probe texts split without a change, if any.
+    """
 
     @staticmethod
     def from_file(file: str | Path) -> "TokenCounter":
@@ -40,11 +48,16 @@ class TokenCounter(ABC):
         path = vocabulary_path(file)
         return _SentencePieceCounter(path) if path.suffix == ".model" else _TokenizersCounter(path)
 
-    def __init__(self, spellings: Iterable[str], lead_in: str) -> None:
+    def __init__(self, spellings: list[str], lead_in: str) -> None:
         """`lead_in` is what the tokenizer puts before a text's first word; `spellings` are tokens to examine."""
         self._lead_in = lead_in
-        agrees = self._count_split(pa.array(_PROBES)).tolist() == self._whole_lengths(_PROBES)
-        self.splits_safely = agrees and not any(map(_SPANS_WORDS.search, spellings))
+        kinds = () if any(map(_SPANS_WORDS.search, spellings)) else (word_ends, spaces)
+        self.boundaries = next((kind for kind in kinds if self._is_safe(kind, spellings)), None)
+
+    @property
+    def splits_safely(self) -> bool:
+        """Whether long texts can be counted in parts."""
+        return self.boundaries is not None
 
     @abstractmethod
     def _whole_lengths(self, texts: list[str]) -> list[int]:
@@ -56,15 +69,21 @@ class TokenCounter(ABC):
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of texts that are not null."""
-        return self._count_split(texts) if self.splits_safely else self._in_batches(texts, self._whole_lengths)
+        if self.splits_safely:
+            return self._count_split(texts, self.boundaries)
+        return self._in_batches(texts, self._whole_lengths)
+
+    def _is_safe(self, boundaries: Boundaries, spellings: list[str]) -> bool:
+        agrees = self._count_split(pa.array(_PROBES), boundaries).tolist() == self._whole_lengths(_PROBES)
+        return agrees and not occur_within(boundaries, spellings)
 
-    def _count_split(self, texts: pa.Array) -> np.ndarray:
+    def _count_split(self, texts: pa.Array, boundaries: Boundaries) -> np.ndarray:
         if self._lead_in:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._lead_in))
         counts = np.zeros(len(texts), np.int64)
-        for rows, part in balanced_parts(texts, SPLIT_BYTES, breaks=b" "):
+        for rows, part in balanced_parts(texts, SPLIT_BYTES, [boundaries]):
             data, offsets = utf8_view(part)
-            cuts = np.sort(np.concatenate([offsets, safe_boundaries(data)]), kind="stable")
+            cuts = np.sort(np.concatenate([offsets, boundaries(data)]), kind="stable")
             stretches = cut_at(data, cuts).dictionary_encode()
             lengths = self._in_batches(stretches.dictionary, self._stretch_lengths)
             counts[rows] += np.diff(offsets_of(lengths[stretches.indices.to_numpy()])[np.searchsorted(cuts, offsets)])
@@ -73,7 +92,7 @@ class TokenCounter(ABC):
     @staticmethod
     def _in_batches(texts: pa.Array, lengths_of: Callable[[list[str]], list[int]]) -> np.ndarray:
         lengths = np.zeros(len(texts), np.int64)
-        for rows, batch in balanced_parts(texts, ENCODE_BYTES, breaks=b""):
+        for rows, batch in balanced_parts(texts, ENCODE_BYTES, cuts=()):
             lengths[rows] = lengths_of(batch.to_pylist())
         return lengths
 
@@ -83,7 +102,7 @@ class _TokenizersCounter(TokenCounter):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        super().__init__(self._tokenizer.get_vocab(), lead_in="")
+        super().__init__(list(self._tokenizer.get_vocab()), lead_in="")
 
     def _whole_lengths(self, texts: list[str]) -> list[int]:
         # Spark already runs one task per core.
@@ -94,7 +113,8 @@ class _TokenizersCounter(TokenCounter):
 class _SentencePieceCounter(TokenCounter):
     def __init__(self, path: Path) -> None:
         self._processor = SentencePieceProcessor(model_proto=path.read_bytes())
-        super().__init__(map(self._processor.id_to_piece, range(len(self._processor))), lead_in=" ")
+        spelled = [piece for piece in range(len(self._processor)) if not self._processor.is_byte(piece)]
+        super().__init__(self._processor.id_to_piece(spelled), lead_in=" ")
 
     def _whole_lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._processor.encode(texts, num_threads=1)))

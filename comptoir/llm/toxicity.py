@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.llm.boundaries import any_character, sentence_ends, white_space
 from comptoir.llm.sampling import labelled_sample
 from comptoir.llm.subsequences import Landmarks, Similarities, framed_characters
-from comptoir.llm.texts import balanced_parts, extend_hashes, offsets_of, owners, with_text_fields
+from comptoir.llm.texts import PART_BYTES, balanced_parts, extend_hashes, offsets_of, owners, with_text_fields
 
 # A space between two lone characters, as in a word that is spelled out.
 _SPELLING_SPACE = re.compile(r" (?=\w\b)(?<=\b\w )")
@@ -127,7 +128,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. Adding sentences to a text never lowers it."""
         evidence = np.zeros(len(texts))
-        for rows, part in balanced_parts(texts):
+        for rows, part in balanced_parts(texts, PART_BYTES, (sentence_ends, white_space, any_character)):
             sentences = Sentences.of(part)
             evidence[rows] += self.evidence(sentences, self.similarities(sentences.words))
         return _logistic(self.slope * (np.log1p(evidence) - self.midpoint))

@@ -1,6 +1,7 @@
 """Language identification and toxicity, by their accuracy on texts that they have not seen."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -84,6 +85,29 @@ def test_the_end_of_a_very_long_text_decides_too(languages, toxicity):
     assert clean < 0.5 < toxic
 
 
+def test_the_size_of_parts_changes_no_score(languages, toxicity, monkeypatch):
+    chance = random.Random(10)
+    spelled_out = " ".join(sentence(chance, " ".join(insult)) for insult in INSULTS)
+    texts = pa.array([spelled_out, prose("él", 200, chance), prose("ka", 200, chance).replace(" ", "/")])
+    averages, scores = languages.averages(texts), toxicity.scores(texts[:2])
+    monkeypatch.setattr("comptoir.llm.language.PART_BYTES", 150)
+    monkeypatch.setattr("comptoir.llm.toxicity.PART_BYTES", 150)
+    for in_parts, whole in zip(languages.averages(texts), averages):
+        assert np.allclose(in_parts, whole, atol=1e-5)
+    assert np.allclose(toxicity.scores(texts[:2]), scores, rtol=1e-9)
+
+
+def test_one_endless_word_is_judged_in_bounded_memory(languages, monkeypatch):
+    monkeypatch.setattr("comptoir.llm.language.PART_BYTES", 1 << 16)
+    texts = pa.array(["élaëfé" * 400_000])
+    tracemalloc.start()
+    logits, _, _ = languages.averages(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert languages.languages[logits.argmax()] == "él"
+    assert peak < 30 << 20
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = frame(spark, LABELLED, [(1, "kari muta", None), (2, "17", None)])
     result = identify_languages(docs, fit_language_model(docs)).drop("text", "lang")

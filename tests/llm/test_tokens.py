@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from comptoir.llm import token_counts
+from comptoir.llm import boundaries, token_counts
 from comptoir.llm.bpe import ByteBpe, decode_ids, encode_texts
 from comptoir.llm.packing import Piece, assemble_sequences, cuts, harmonic_sequences, pack_documents
 from comptoir.llm.texts import PART_BYTES, balanced_parts
@@ -25,7 +25,7 @@ from tests.support import executed_plan, frame, tuples
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 FRAGMENTS = [*" \n\t  'stmdlrevaZé漢1٣!▁́", "  ", "'ll", "'re", "the"]
-FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>", *",.=/\r\x0b。，字Σ\u0338", "20"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)), max_size=6)
 
 
@@ -87,6 +87,25 @@ def test_a_text_of_several_parts_is_encoded_whole(bpe, library_ids):
     assert bpe.decode(ids).to_pylist() == ["a", unit * repeats, "b"]
 
 
+@settings(deadline=None, max_examples=150)
+@given(TEXTS, st.integers(1, 9))
+def test_the_size_of_parts_never_changes_the_ids(bpe, library_ids, texts, limit):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("comptoir.llm.bpe.PART_BYTES", limit)
+        assert bpe.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
+
+
+@pytest.mark.parametrize("special", ["<turn2>", "<next turn>"])
+def test_no_part_ends_within_a_special_token(special, tmp_path, monkeypatch):
+    tokenizer = library_tokenizer(BYTES)
+    tokenizer.add_special_tokens([special])
+    tokenizer.save(str(tmp_path / "special.json"))
+    monkeypatch.setattr("comptoir.llm.bpe.PART_BYTES", 1)
+    text = f"one{special} two {special}3"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert ByteBpe(tmp_path / "special.json").encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_any_ids_decode_as_in_the_library(bpe):
     chance = random.Random(2)
     lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(size)] for size in range(80)]
@@ -125,6 +144,22 @@ def test_long_texts_are_split_without_changing_the_count(counters, monkeypatch):
     assert counter.count(pa.array(["a b", text])).tolist() == [library_count("a b"), library_count(text)]
 
 
+@pytest.mark.parametrize("unit", ["这是一个句子。\n", "слово\n", "cell\t", "bWFkZSB1cA+/7", '{"a":[10,2.5]},'])
+def test_texts_without_spaces_are_counted_in_small_parts(counters, unit):
+    counter, library_count = counters
+    texts = pa.array([unit * 300])
+    assert counter.count(texts).tolist() == [library_count(unit * 300)]
+    assert max(len(part[0].as_py().encode()) for _, part in balanced_parts(texts, 100, [counter.boundaries])) < 130
+
+
+def test_a_tokenizer_that_joins_words_and_marks_is_split_at_spaces_only(tmp_path):
+    model = {"type": "BPE", "vocab": {"q": 0, " ": 1, ",": 2, "q,": 3}, "merges": [["q", ","]]}
+    (tmp_path / "marks.json").write_text(json.dumps({"version": "1.0", "model": model}))
+    counter = TokenCounter.from_file(tmp_path / "marks.json")
+    assert counter.boundaries is boundaries.spaces
+    assert counter.count(pa.array(["q, q,q"])).tolist() == [4]
+
+
 def test_a_tokenizer_that_joins_words_gets_whole_texts(tmp_path):
     vocabulary = {"x": 0, " ": 1, "y": 2, "x ": 3, "x y": 4}
     model = {"type": "BPE", "vocab": vocabulary, "merges": [["x", " "], ["x ", "y"]]}
