@@ -66,7 +66,12 @@ BASE_RULES = (
 )
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 1, 16),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])",
+        group=1,
+        least_length=16,
+    ),
     SecretRule("web_token", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", 1),
     SecretRule("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{10,})"),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", 1),

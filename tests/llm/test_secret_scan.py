@@ -1,10 +1,11 @@
 """The secret rules, the ledger and redaction. Every credential here is made up for the test."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
-from comptoir.llm.secret_scan import BASE_RULES, BlobLedger, SecretRule, redact_secrets
+from comptoir.llm.secret_scan import BASE_RULES, DEFAULT_RULES, BlobLedger, SecretRule, redact_secrets
 from comptoir.session import configured
 from tests.llm.support import documents, with_clashes
 from tests.support import NO_BROADCAST, frame, tuples
@@ -38,6 +39,15 @@ def test_the_rules_find_their_spans(spark, ledger):
     assert [list(map(tuple, spans)) for _, spans in found] == [spans for _, spans in CASES]
 
 
+def test_a_key_header_before_endless_blank_lines_is_passed_over_quickly():
+    (rule,) = (rule for rule in DEFAULT_RULES if rule.kind == "private_key")
+    header = "-----BEGIN PRIVATE KEY-----"
+    text = header + "\n" * 40_000 + "!" + header + "\n" + "MADEUP00" * 3
+    started = time.process_time()
+    assert list(rule.spans(text)) == [(len(text) - 24, len(text))]
+    assert time.process_time() - started < 1
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     def scan(rows, rules):
         history = frame(spark, "file string, revision int, text string", rows)
