@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.texts import whole_text
+from comptoir.operators.dedup import keep_first
 from comptoir.storage.scratch import materialize
 
 _LOTS = 1 << 62
@@ -17,8 +18,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
 
     `texts` has a key and a text, and `labels` a key and a label. The labels share both bounds equally, however uneven
     their frequencies. Keys are drawn by their hash, so the sample does not depend on the partitioning. Rows without a
-    key, label or text are left out, as is a text that exceeds its label's share of the bytes by itself. Raises
-    ValueError if there are more labels than `max_rows`.
+    key, label or text are left out, as is a text that exceeds its label's share of the bytes by itself. A key with
+    several texts gives one of them. Raises ValueError if there are more labels than `max_rows`.
     """
     texts, labels = texts.toDF("key", "text"), labels.toDF("key", "label").dropna()
     labels = labels.withColumns({"label": F.col("label").cast("string"), "lot": _lot("key")})
@@ -32,11 +33,11 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     # The keys are drawn first. They are at most `max_rows`, so they are broadcast and the texts need not move.
     drawn = labels.where(_drawn({name: min(_LOTS, _LOTS * rows_each // count) for name, count in counts.items()}))
     drawn = drawn.distinct().orderBy("lot", "label").limit(max_rows).drop("lot")
-    drawn = texts.join(F.broadcast(drawn), "key").select("label", whole_text("text").alias("text"))
-    distinct = materialize(drawn.distinct().select(_lot("text").alias("lot"), "label", "text"))
+    drawn = texts.join(F.broadcast(drawn), "key").withColumn("text", whole_text("text"))
+    drawn = drawn.where(F.octet_length("text").between(1, bytes_each)).withColumn("lot", _lot("text"))
+    distinct = materialize(keep_first(drawn, ["key", "label"], ["lot"]).select("lot", "label", "text").distinct())
 
     limits, rows_taken, bytes_taken = dict.fromkeys(counts, 0), Counter(), Counter()
-    distinct = distinct.where(F.octet_length("text").between(1, bytes_each))
     for lot, name, size in sorted(distinct.select("lot", "label", F.octet_length("text")).collect()):
         rows_taken[name] += 1
         bytes_taken[name] += size

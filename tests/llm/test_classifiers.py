@@ -51,6 +51,12 @@ def test_a_sample_is_bounded_and_even_whatever_the_partitioning(spark):
     assert Counter(one["label"].to_pylist()) == {"true": 25, "false": 25}
 
 
+def test_a_key_with_a_mass_of_texts_gives_the_sample_one(spark):
+    texts = spark.range(3000).selectExpr("least(id, 4) as key", "if(id % 7 = 6, null, string(id)) as text")
+    sample = labelled_sample(texts, spark.range(5).selectExpr("id", "'x'"), max_rows=100, max_bytes=10_000)
+    assert len(sample) == 5 and {"0", "1", "2", "3"} < set(sample["text"].to_pylist())
+
+
 def test_unseen_texts_get_their_language_without_a_shuffle(spark, languages):
     chance = random.Random(3)
     truth = list(SYLLABLES) * 60
