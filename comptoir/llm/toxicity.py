@@ -34,7 +34,6 @@ _STEM_LENGTHS = range(5, 10)
 _LOOKALIKE = 0.25
 _DISGUISES_PER_WORD = 16
 _RELABELLINGS = 4
-_SENTENCES_PER_SIDE = 4_000
 
 
 @dataclass(frozen=True)
@@ -43,12 +42,14 @@ class ToxicityTraining:
 
     Attributes:
         max_rows, max_bytes: bounds of the labelled sample, half for toxic and half for clean texts.
+        max_sentences: the most toxic, and the most clean, sentences of the sample that one fit of the machine takes.
         landmarks: the most words on which the kernel is approximated.
         penalty: the cost of a sentence on the wrong side of the margin.
     """
 
     max_rows: int = 6_000
     max_bytes: int = 12 << 20
+    max_sentences: int = 4_000
     landmarks: int = 512
     penalty: float = 20.0
     seed: int = 0
@@ -186,7 +187,8 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining
     for _ in range(_RELABELLINGS):
         # Clean sentences that stay far from the boundary are no support vectors, so only the hardest are needed.
         hardness = np.where(in_toxic_text, 0, np.maximum(hardness, margins + 1))
-        chosen = np.union1d(np.flatnonzero(accused)[:_SENTENCES_PER_SIDE], _greatest(hardness, _SENTENCES_PER_SIDE))
+        hardest = _greatest(hardness, training.max_sentences)
+        chosen = np.union1d(np.flatnonzero(accused)[: training.max_sentences], hardest)
         features = np.vstack([_nystrom_features(sentences, chosen, similar, whitening), disguised])
         signs = np.concatenate([np.where(accused[chosen], 1, -1), np.ones(len(disguised))], dtype=np.float32)
         model = replace(model, weights=whitening @ _support_vector_machine(features, signs, training.penalty))
@@ -309,11 +311,6 @@ def _support_vector_machine(features: np.ndarray, signs: np.ndarray, penalty: fl
     return direction
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """A soft count of each text's toxic sentences: nothing on the clean margin, one on the toxic margin."""
-    return np.bincount(sentences.text, np.maximum(0, margins + 0.5) / 1.5)
-
-
 def _calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Choose the logistic curve with the least log loss, against Platt's softened labels."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
