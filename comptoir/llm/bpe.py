@@ -9,7 +9,9 @@ length, so a long word uses a heap instead, with the same result.
 import heapq
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -97,7 +99,7 @@ class ByteBpe:
         is_short = lengths <= SHORT_WORD_BYTES
         self._merge_short_words(ids, starts[is_short], lengths[is_short])
         for start, length in zip(starts[~is_short], lengths[~is_short]):
-            ids[start : start + length] = self._merge_long_word(ids[start : start + length].tolist())
+            ids[start : start + length] = self._merge_long_word(ids[start : start + length])
         parts = np.flatnonzero(ids != _DELETED)
         return pa.ListArray.from_arrays(np.searchsorted(parts, offsets), ids[parts])
 
@@ -128,17 +130,21 @@ class ByteBpe:
                 pair = pair[rows]
                 ranks[rows, pair] = self._ranks(ids[bounds[rows, pair]], ids[bounds[rows, pair + 1]])
 
-    def _merge_long_word(self, ids: list[int]) -> list[int]:
-        size = len(ids)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs_by_rank.tolist())}
+
+    def _merge_long_word(self, word: np.ndarray) -> array:
+        size, ids = len(word), array("i", word.tobytes())
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
 
         def rank_at(start: int) -> int:
             if after[start] == size:
                 return _NO_MERGE
-            pair = ids[start] << 32 | ids[after[start]]
-            return self._pairs_by_rank.get_loc(pair) if pair in self._pairs_by_rank else _NO_MERGE
+            return self._rank_of_pair.get(ids[start] << 32 | ids[after[start]], _NO_MERGE)
 
-        ranks = [*self._ranks(np.array(ids[:-1]), np.array(ids[1:])).tolist(), _NO_MERGE]
+        ranks = array("i", self._ranks(word[:-1], word[1:]).tobytes())
+        ranks.append(_NO_MERGE)
         queue = [rank << 32 | start for start, rank in enumerate(ranks) if rank != _NO_MERGE]
         heapq.heapify(queue)
         while queue:
