@@ -32,7 +32,10 @@ _LARGEST = np.iinfo(np.int64).max
 
 
 def quantise(vector: Column | str, scale: float) -> Column:
-    """floor(`scale` * x) of each component, or null if the vector holds a null or non-finite component."""
+    """floor(`scale` * x) of each component, or null if the vector holds a null or non-finite component.
+
+    Results saturate at the limits of a bigint.
+    """
     return F.when(is_finite(vector), F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
 
 

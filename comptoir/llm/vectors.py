@@ -11,7 +11,7 @@ from comptoir.operators.dedup import keep_first
 
 def is_finite(vector: Column | str) -> Column:
     """Whether the vector is not null and holds only finite numbers. Spark orders NaN above infinity."""
-    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf")), F.lit(False))
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:

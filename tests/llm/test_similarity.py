@@ -154,6 +154,13 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch, metric):
     assert tuples(top_k(rows.where("vec_id % 4 = 0"), rows, 5, metric)) == expected
 
 
+def test_components_beyond_a_bigint_saturate(spark):
+    vectors = frame(spark, "vec_id int, embedding array<float>", [(0, [-3e38]), (1, [3e38]), (2, [-3e38]), (3, [0.0])])
+    vectors = vectors.withColumn("embedding", quantise("embedding", 256))
+    found = tuples(top_k(vectors.where("vec_id = 0"), vectors, 5))
+    assert found == [(0, 1, 2, 2**63 - 1), (0, 2, 3, 0), (0, 3, 1, 1 - 2**63)]
+
+
 def test_search_passes_over_odd_vectors_and_stays_exact_for_large_ones(spark):
     large = 2**30 + 1
     rows = [(0, [large, -0.5]), (1, [large, 1.5]), (1, [large, 1.5]), (2, []), (3, [1e18]), (None, [9.0, 9.0])]
