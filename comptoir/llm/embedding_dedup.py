@@ -53,10 +53,11 @@ def embedding_groups(
     group = F.col(within).cast("string") if within else F.lit("")
     rows = embeddings.select(F.col(key).cast("bigint"), group, F.col(vector).cast("array<double>"))
     rows = one_per_id(rows.toDF("id", "group", "vector"))
-    usable = F.col("group").isNotNull() & is_finite("vector") & F.exists("vector", lambda value: value != 0)
-    # Adding zero gives -0.0 the spelling of 0.0.
-    spelling = F.to_json(F.struct("group", F.transform("vector", lambda value: value + 0.0)))
-    rows = materialize(rows.withColumn("address", F.when(usable, F.unhex(F.sha2(spelling, 256)))))
+    has_direction = (F.array_min("vector") < 0) | (F.array_max("vector") > 0)
+    usable = F.col("group").isNotNull() & is_finite("vector") & has_direction
+    # 128 bits tell vectors apart. Spark hashes -0.0 as 0.0, just as it groups them.
+    address = F.struct(*[F.xxhash64(F.lit(half), "group", "vector").alias(half) for half in ("high", "low")])
+    rows = materialize(rows.withColumn("address", F.when(usable, address)))
     copies = rows.dropna(subset="address").groupBy("address", "group", "vector")
     distinct = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
@@ -120,6 +121,31 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _count_links(
+    units: np.ndarray,
+    groups: np.ndarray,
+    copies: np.ndarray,
+    intervals: Iterator[tuple[range, range]],
+    least_cosine: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the copies that it links with and the first vector that links reach.
+
+    Links are counted by matrix products. Only those between vectors that are not yet connected are listed.
+    """
+    links, weights, forest = np.zeros(len(units)), copies.astype(float), Forest(len(units))
+    for pair in intervals:
+        a, b = (slice(interval.start, interval.stop) for interval in pair)
+        close = (units[a] @ units[b].T >= least_cosine) & (groups[a, None] == groups[b])
+        close = np.triu(close, 1) if a == b else close
+        if close.any():
+            links[a] += close @ weights[b]
+            links[b] += weights[a] @ close
+            apart = forest.roots()[a, None] != forest.roots()[b]
+            one, other = np.divmod(np.flatnonzero(close & apart), close.shape[1])
+            forest.link(one + a.start, other + b.start)
+    return links.astype(np.int64), forest.roots()
+
+
 def _neighbours(distinct: DataFrame, least_cosine: float, grid_dimensions: int) -> DataFrame:
     """For each pair of blocks, every `node` that has `links` there, with a `root` that these connect it to."""
     width = distinct.agg(F.max(F.size("vector"))).first()[0]
@@ -141,19 +167,12 @@ def _neighbours(distinct: DataFrame, least_cosine: float, grid_dimensions: int)
     def join(left: pa.Table, right: pa.Table | None) -> pa.Table:
         both = left if right is None else pa.concat_tables([left, right])
         ids, copies, units = both["id"].to_numpy(), both["copies"].to_numpy(), _unit_vectors(both["vector"], width)
-        links, forest = np.zeros(len(both), np.int64), Forest(len(both))
         ours, theirs = range(len(left)), range(0 if right is None else len(left), len(both))
         # As a further coordinate, the group sets intervals of different groups apart.
         groups = both["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-        for a, b in close_intervals(np.column_stack([2 * epsilon * groups, units @ axes]), ours, theirs, epsilon):
-            close = units[a.start : a.stop] @ units[b.start : b.stop].T >= least_cosine
-            close &= groups[a.start : a.stop, None] == groups[b.start : b.stop]
-            one, other = np.divmod(np.flatnonzero(np.triu(close, 1) if a == b else close), len(b))
-            one, other = one + a.start, other + b.start
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            forest.link(one, other)
-        return pa.table({"node": ids, "links": links, "root": ids[forest.roots()]}).filter(links > 0)
+        intervals = close_intervals(np.column_stack([2 * epsilon * groups, units @ axes]), ours, theirs, epsilon)
+        links, roots = _count_links(units, groups, copies, intervals, least_cosine)
+        return pa.table({"node": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     placed = distinct.withColumn("place", project("vector"))
     return join_sorted_blocks(

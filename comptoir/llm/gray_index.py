@@ -4,15 +4,19 @@ Follows Tang et al., "Efficient Processing of Hamming-Distance-Based Similarity-
 (2015). In Gray order, neighbours share most of their leading bits. Each node of a binary tree over that order holds
 the bit pattern that all fingerprints below it share. Two nodes are at least as far apart as their patterns, and that
 distance only accumulates on the way down, so whole groups are pruned at once.
+
+Distance cannot prune within a mass of near copies. There, two nodes are passed over once earlier links connect
+all their fingerprints, so the pairs of such a mass are never all listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 13
+_MIXED = -1
 
 
 def with_gray_rank(rows: DataFrame, name: str) -> DataFrame:
@@ -34,35 +38,63 @@ class GrayIndex:
         self.levels = [(~np.zeros_like(patterns), patterns)]
         for _ in range(height):
             masks, patterns = self.levels[-1]
-            left = np.arange(0, len(masks), 2)
-            right = np.minimum(left + 1, len(masks) - 1)
+            left, right = _children(len(masks))
             shared = masks[left] & masks[right] & ~(patterns[left] ^ patterns[right])
             self.levels.append((shared, patterns[left] & shared))
 
 
 def close_pairs(
-    ones: np.ndarray, others: np.ndarray | None, max_distance: int, equal_bits: int = 0
+    ones: np.ndarray,
+    others: np.ndarray | None,
+    max_distance: int,
+    equal_bits: int = 0,
+    components: Callable[[], tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In bounded batches, the indices of all pairs within `max_distance` bits that agree on the mask `equal_bits`.
 
     Without `others`, these are the pairs within `ones`, each once, the pairs of a fingerprint with itself included.
+    `components` tells, for the fingerprints of both sides, the number of the component that each is in so far. Pairs
+    within one component may then be left out.
     """
     within = others is None
     height = max(len(ones), 0 if within else len(others)).bit_length()
     our_index = GrayIndex(ones, height)
     their_index = our_index if within else GrayIndex(others, height)
     pending = [(height, np.zeros(1, np.intp), np.zeros(1, np.intp))]
+    known, found = None, 0
     while pending:
+        # Asking takes a pass over the fingerprints, which the pairs found since the last time pay for.
+        if components and found > len(ones) // 4:
+            known, found = [_shared_components(side, height) for side in components()], 0
         level, one, other = pending.pop()
         (our_masks, ours), (their_masks, theirs) = our_index.levels[level], their_index.levels[level]
         exists = (one < len(ours)) & (other < len(theirs)) & ((one <= other) | (not within))
         one, other = one[exists], other[exists]
         differing = (ours[one] ^ theirs[other]) & our_masks[one] & their_masks[other]
         close = (np.bitwise_count(differing) <= max_distance) & (differing & np.uint64(equal_bits) == 0)
+        if known:
+            our_component, their_component = known[0][level][one], known[1][level][other]
+            close &= (our_component != their_component) | (our_component == _MIXED)
         one, other = one[close], other[close]
         if level == 0:
+            found += len(one)
             yield one, other
             continue
         for first in range(0, len(one), _PAIRS_AT_ONCE):
             a, b = 2 * one[first : first + _PAIRS_AT_ONCE], 2 * other[first : first + _PAIRS_AT_ONCE]
             pending.append((level - 1, np.concatenate([a, a, a + 1, a + 1]), np.concatenate([b, b + 1, b, b + 1])))
+
+
+def _children(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two children of each node above a level of `count` nodes. An only child is both."""
+    left = np.arange(0, count, 2)
+    return left, np.minimum(left + 1, count - 1)
+
+
+def _shared_components(components: np.ndarray, height: int) -> list[np.ndarray]:
+    """From the leaves up, the component of all the fingerprints below each node, or `_MIXED`."""
+    levels = [components]
+    for _ in range(height):
+        left, right = (levels[-1][side] for side in _children(len(levels[-1])))
+        levels.append(np.where(left == right, left, _MIXED))
+    return levels

@@ -133,6 +133,19 @@ def _votes(words: list[bytes], shingle_words: int) -> np.ndarray:
     return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32) - len(hashes)
 
 
+def _connect(
+    forest: Forest, fingerprints: np.ndarray, ours: np.ndarray, theirs: np.ndarray, max_distance: int, equal_bits: int
+) -> None:
+    """Unite the rows `ours` with the close ones among `theirs`, which may be the same array."""
+
+    def components() -> tuple[np.ndarray, np.ndarray]:
+        return forest.roots()[ours], forest.roots()[theirs]
+
+    others = None if theirs is ours else fingerprints[theirs]
+    for one, other in close_pairs(fingerprints[ours], others, max_distance, equal_bits, components):
+        forest.link(ours[one], theirs[other])
+
+
 def _spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links `node` to `root` between ids, enough to connect all fingerprints that are within the distance."""
     masks = key_masks(distinct.count(), max_distance)
@@ -154,9 +167,7 @@ def _spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for number in pc.unique(left["copy"]).to_pylist():
             rows = np.flatnonzero(copy == number)
             ours, theirs = (rows, rows) if right is None else (rows[rows < len(left)], rows[rows >= len(left)])
-            others = None if right is None else fingerprints[theirs]
-            for one, other in close_pairs(fingerprints[ours], others, max_distance, masks[number]):
-                forest.link(ours[one], theirs[other])
+            _connect(forest, fingerprints, ours, theirs, max_distance, masks[number])
         roots = ids[forest.roots()]
         return pa.table({"node": ids[ids != roots], "root": roots[ids != roots]})
 

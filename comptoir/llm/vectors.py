@@ -10,8 +10,10 @@ from comptoir.operators.dedup import keep_first
 
 
 def is_finite(vector: Column | str) -> Column:
-    """Whether the vector is not null and holds only finite numbers. Spark orders NaN above infinity."""
-    return F.coalesce(F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf")), F.lit(False))
+    """Whether the vector is not null and holds only finite numbers."""
+    components = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    # Unlike a lambda, this is compiled. A null component makes it null rather than false.
+    return F.arrays_overlap(components, F.lit([np.nan, np.inf, -np.inf])).eqNullSafe(False)
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:

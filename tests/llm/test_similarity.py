@@ -11,6 +11,7 @@ import xxhash
 from comptoir.llm import embedding_dedup, search, simhash, sorted_blocks
 from comptoir.llm.embedding_dedup import close_intervals, embedding_groups
 from comptoir.llm.gray_index import close_pairs, with_gray_rank
+from comptoir.llm.links import Forest
 from comptoir.llm.search import quantise, segment_statistics, top_k
 from comptoir.llm.simhash import drop_near_duplicates, group_fingerprints, key_masks, with_fingerprints
 from comptoir.operators import components
@@ -68,6 +69,25 @@ def test_the_index_finds_exactly_the_close_pairs(distance, equal_bits):
         assert sorted(found) == list(zip(*np.nonzero(np.triu(close) if others is None else close)))
 
 
+@pytest.mark.parametrize("within", [True, False])
+def test_a_mass_of_near_copies_is_connected_from_few_of_its_pairs(within):
+    values = np.sort(np.concatenate([np.arange(1 << 15, dtype=np.uint64), wandering_fingerprints(500, 6)]))
+    rows = np.arange(len(values))
+    ours, theirs = (rows, rows) if within else (rows[rows % 3 == 0], rows[rows % 3 > 0])
+
+    def connect(skipping):
+        forest, listed = Forest(len(values)), 0
+        known = (lambda: (forest.roots()[ours], forest.roots()[theirs])) if skipping else None
+        for one, other in close_pairs(values[ours], None if within else values[theirs], 4, 0, known):
+            forest.link(ours[one], theirs[other])
+            listed += len(one)
+        return forest.roots().tolist(), listed
+
+    (expected, all_pairs), (found, listed) = connect(False), connect(True)
+    assert found == expected and 1 < len(set(found)) < 500
+    assert listed < all_pairs / 5
+
+
 @pytest.mark.parametrize("count", [10, 10**8, 10**11])
 def test_close_fingerprints_share_a_key_at_every_size(count):
     chance, masks = random.Random(count), key_masks(count, 4)
