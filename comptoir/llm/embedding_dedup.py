@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from comptoir.llm.links import Forest, least_of_groups
 from comptoir.llm.sorted_blocks import join_sorted_blocks
@@ -51,13 +52,15 @@ def embedding_groups(
     if not -1 <= least_cosine <= 1 or grid_dimensions < 1:
         raise ValueError("a cosine is from -1 to 1, and the grid needs a dimension")
     group = F.col(within).cast("string") if within else F.lit("")
-    rows = embeddings.select(F.col(key).cast("bigint"), group, F.col(vector).cast("array<double>"))
-    rows = one_per_id(rows.toDF("id", "group", "vector"))
+    rows = embeddings.select(F.col(key).cast("bigint"), group, vector).toDF("id", "group", "vector")
+    # Single-precision vectors are shuffled and stored as they are, at half the size, and widened only in the tasks.
+    if not isinstance(rows.schema["vector"].dataType.elementType, FloatType):
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     has_direction = (F.array_min("vector") < 0) | (F.array_max("vector") > 0)
     usable = F.col("group").isNotNull() & is_finite("vector") & has_direction
     # 128 bits tell vectors apart. Spark hashes -0.0 as 0.0, just as it groups them.
     address = F.struct(*[F.xxhash64(F.lit(half), "group", "vector").alias(half) for half in ("high", "low")])
-    rows = materialize(rows.withColumn("address", F.when(usable, address)))
+    rows = materialize(one_per_id(rows).withColumn("address", F.when(usable, address)))
     copies = rows.dropna(subset="address").groupBy("address", "group", "vector")
     distinct = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
@@ -115,7 +118,7 @@ def _halves(interval: range) -> list[range]:
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = as_matrix(vectors, width)
+    matrix = as_matrix(vectors, width).astype(np.float64, copy=False)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

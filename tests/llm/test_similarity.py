@@ -189,3 +189,13 @@ def test_search_passes_over_odd_vectors_and_stays_exact_for_large_ones(spark):
     vectors = vectors.withColumn("embedding", quantise("embedding", 1))
     found = tuples(top_k(vectors.where("vec_id in (0, 6)"), vectors, 5))
     assert found == [(0, 1, 3, 2**63 - 1), (0, 2, 1, large**2 - 1), (0, 3, 2, 0)]
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # The cosines with the first vector lie on both sides of the threshold, closer than single precision can tell.
+    inside = np.float32(0.2)
+    outside = np.nextafter(inside, np.float32(1))
+    threshold = float(np.mean(1 / np.hypot(1, np.array([inside, outside], float))))
+    rows = [(1, [1.0, 0.0]), (2, [1.0, float(inside)]), (3, [1.0, -float(outside)]), (4, [1.0, -0.0])]
+    groups = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), threshold)
+    assert sorted(groups.collect()) == [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 2, 1, False)]
