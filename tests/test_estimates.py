@@ -10,7 +10,7 @@ import pytest
 from comptoir.plain_sql import statement
 from comptoir.plans.analytics import root_causes
 from comptoir.plans.analytics.jobs import revenue_change_root_causes
-from comptoir.plans.identity.golden_records import golden_records, resolve_people
+from comptoir.plans.identity.golden_records import golden_records, resolve_people, without_placeholders
 from comptoir.plans.identity.jobs import customer_golden_record
 from comptoir.plans.sketches import jobs
 from comptoir.sources.schemas import ORDER_FIELDS
@@ -149,6 +149,13 @@ def test_namesakes_and_placeholders_do_not_make_strangers_one_person(spark, tmp_
     assert len(found & true_pairs) >= 0.95 * len(true_pairs)
 
 
+def test_an_id_that_many_first_names_share_is_a_placeholder(spark):
+    # The accounts are made up for the test.
+    rows = [("GUEST", f"Prénom{n}", None, None) for n in range(12)] + [("C1", name, None, None) for name in "AB"]
+    accounts = frame(spark, "id_client string, prenom string, email string, telephone string", rows)
+    assert dict(without_placeholders(accounts).groupBy("id_client").count().collect()) == {None: 12, "C1": 2}
+
+
 def test_sales_dealt_at_random_between_the_periods_have_no_cause(spark):
     dice, cells = random.Random(3), []
     for city in range(60):

@@ -1,6 +1,7 @@
 """The general operators against brute force in Python, on skewed rows that really span several tasks."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -199,6 +200,54 @@ def test_agreement_counts_equal_comparing_all_pairs(spark, dice):
     assert found == [expected[mask] for mask in range(8)]
 
 
+def linked_groups(spark, records, model, rules):
+    rows = frame(spark, "id bigint, " + ", ".join(f"{field} string" for field in model.agreement), records)
+    links = linkage.likely_matches(rows, "id", model, rules, names=("family", "given"))
+    return dict(components.connected_components(links).collect())
+
+
+@pytest.mark.parametrize("strangers", [20, 300])
+def test_a_match_is_found_however_many_strangers_of_its_key_sort_between(spark, strangers):
+    # The people are made up for the test.
+    records = [(0, "Aartin", "Lina", "hot", "day"), (1, "Martin", "Lina", "hot", "day")]
+    records += [(2, None, "Lina", "hot", "day")]
+    records += [(n, f"B{chr(0x4E00 + n) * 5}", chr(0x4E00 + n) * 5, "hot", f"day{n}") for n in range(3, 3 + strangers)]
+    model = linkage.MatchModel(dict.fromkeys(["family", "given", "account", "born"], 0.9), 100 / strangers, [])
+    assert linked_groups(spark, records, model, [("account",)]) == {1: 0, 2: 0}
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_linked_groups_equal_weighing_all_pairs(spark, dice, settings):
+    # The people are made up for the test. Two names are near spellings if they differ in just their first letter.
+    names = [None, *(first + letter * 5 for letter in "abcdefghijklmno" for first in "xxxyz")]
+    pools = [names, names, ["hot"] * 8 + ["a", "b", None], [None, *map(str, range(25))], [None, *map(str, range(60))]]
+    records = [tuple(map(dice.choice, pools)) for _ in range(400)]
+    records += [(*records[n % 8][:4], f"own{n}") for n in range(40)] + records[8:16] * 3
+    records += [(None, None, "hot", None, None)] * 4
+    model = linkage.MatchModel({"family": 0.6, "given": 0.7, "account": 0.5, "born": 0.9, "phone": 0.6}, 0.9, [])
+    holders = [Counter(values) for values in zip(*records)]
+
+    def odds(field, agrees, one, other):
+        if one is None or other is None:
+            return 1
+        share = max(holders[field][one], holders[field][other]) / len(records)
+        if one == other:
+            return agrees / share
+        return (1 - agrees) * (1 if field > 1 else 0.97 / share if one[1:] == other[1:] else 0.03)
+
+    roots = list(range(len(records)))
+    for (a, one), (b, other) in itertools.combinations(enumerate(records), 2):
+        shares_key = any(one[field] is not None and one[field] == other[field] for field in (2, 4))
+        if shares_key and model.prior_odds * math.prod(map(odds, range(5), model.agreement.values(), one, other)) >= 99:
+            low, high = sorted((roots[a], roots[b]))
+            roots = [low if root == high else root for root in roots]
+    expected = {node: root for node, root in enumerate(roots) if node != root}
+    assert len(set(expected.values())) > 20
+    with configured(spark, settings):
+        numbered = [(n, *record) for n, record in enumerate(records)]
+        assert linked_groups(spark, numbered, model, [("account",), ("phone",)]) == expected
+
+
 def test_the_version_of_a_day_among_overlapping_ones(spark, dice):
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(30)]
     stored = [(key, dice.choice(["a", "b", None]), dice.choice([None, *days]), dice.choice(days)) for key in range(40)]
