@@ -2,7 +2,8 @@
 
 The kernel between two sentences is the sum of the kernels between their words. It is approximated by the Nyström
 method from a few hundred landmark words (Williams and Seeger, 2001), so the machine is linear in the words'
-similarities to the landmarks and each distinct word of a batch is scored once.
+similarities to the landmarks and each distinct word of a batch is scored once. The kernel fades with a space or a
+second inserted letter, so insults that are split or padded are also looked for, and count like their plain forms.
 
 Labels may be given for sentences or for longer texts. All sentences of a clean text are clean; which sentences
 of a toxic text are toxic is learned along with the machine (Andrews et al., 2002).
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.boundaries import any_character, sentence_ends, white_space
+from comptoir.llm.disguises import Disguises, Spelling
 from comptoir.llm.sampling import labelled_sample
 from comptoir.llm.subsequences import Landmarks, Similarities, framed_characters
 from comptoir.llm.texts import PART_BYTES, balanced_parts, extend_hashes, offsets_of, owners, with_text_fields
@@ -66,12 +68,14 @@ class Sentences:
         words: the distinct words.
         word, sentence: for each occurrence of a word, its index in `words` and its sentence.
         text: the text of each sentence. Every text has at least one.
+        whole: the occurrences that reach from space to space. Their parts, if they have any, follow them.
     """
 
     words: pa.Array
     word: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
+    whole: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
@@ -84,7 +88,8 @@ class Sentences:
         words = readings.flatten().dictionary_encode()
         occurrences = pa.ListArray.from_arrays(readings.offsets, words.indices).take(coded.indices)
         sentence = owners(occurrences.offsets.to_numpy()[tokens.offsets.to_numpy()])
-        return cls(words.dictionary, occurrences.flatten().to_numpy(), sentence, owners(sentences.offsets.to_numpy()))
+        text, whole = owners(sentences.offsets.to_numpy()), occurrences.offsets.to_numpy()[:-1]
+        return cls(words.dictionary, occurrences.flatten().to_numpy(), sentence, text, whole)
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of a value over its words."""
@@ -103,6 +108,7 @@ class ToxicityModel:
         suspects: the landmarks that come from toxic texts. A word out of their reach is neutral.
         weights: a sentence's margin is -1 plus its words' weighted similarities to the landmarks.
         slope, midpoint: the logistic curve from a text's evidence to its score.
+        disguises, plain: a finder of the suspects that count by themselves, and what each adds to a margin.
     """
 
     suspects: Landmarks
@@ -110,6 +116,8 @@ class ToxicityModel:
     weights: np.ndarray
     slope: float = 10.0
     midpoint: float = 0.5
+    disguises: Disguises | None = None
+    plain: np.ndarray | None = None
 
     def similarities(self, words: pa.Array) -> Similarities:
         """The kernel between the landmarks and the words that are not neutral."""
@@ -123,9 +131,23 @@ class ToxicityModel:
 
     def evidence(self, sentences: Sentences, similar: Similarities) -> np.ndarray:
         """A soft count of each text's insults, from the sentences that lie well off the clean margin."""
-        margins = sentences.total(np.minimum(self.contributions(sentences, similar), 2)) - 1
+        margins = self._unmasked_total(sentences, np.minimum(self.contributions(sentences, similar), 2.0)) - 1
         return np.bincount(sentences.text, np.maximum(0, margins + 0.5) / 1.5)
 
+    def _unmasked_total(self, sentences: Sentences, per_word: np.ndarray) -> np.ndarray:
+        """`Sentences.total`, in which a disguised insult adds no less than its plain form."""
+        in_running_text = pc.binary_length(sentences.words).to_numpy()[sentences.word] > 0
+        in_running_text[sentences.whole[np.diff(sentences.whole, append=len(sentences.word)) > 1]] = False
+        places, values = np.flatnonzero(in_running_text), per_word[sentences.word]
+        if self.disguises and len(places):
+            whole_of = sentences.whole[owners(np.append(sentences.whole, len(sentences.word)))]
+            runs = self.disguises.find(sentences.words, sentences.word[places], sentences.sentence[places])
+            for start, end, insult in runs:
+                first, last = places[start], places[end]
+                counted = values[first : last + 1].sum() + values[whole_of[first]] * (whole_of[first] < first)
+                values[first] += max(0, self.plain[insult] - counted)
+        return np.bincount(sentences.sentence, values, len(sentences.text))
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. Adding sentences to a text never lowers it."""
         evidence = np.zeros(len(texts))
@@ -196,6 +218,12 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining
         # A toxic text needs a toxic sentence, so its worst one is accused on weaker grounds than the others.
         is_worst = margins == sentences.greatest(margins)[sentences.text]
         accused = in_toxic_text & (margins > np.where(is_worst, -0.9, 0))
+    plain = np.minimum(model.contributions(sentences, similar), 2)
+    insults = suspects[plain[suspects] > 0.5]
+    if len(insults):
+        ordinary = np.bincount(sentences.word[~accused[sentences.sentence]], minlength=len(sentences.words))
+        disguises = Disguises(sentences.words.take(insults), Spelling(sentences.words, ordinary))
+        model = replace(model, disguises=disguises, plain=plain[insults])
     return _calibrate(model, model.evidence(sentences, similar), toxic)
 
 

@@ -150,14 +150,31 @@ def test_the_kernel_equals_a_count_of_all_subsequences():
         lambda word: f"{word[:2]}*{word[2:]}",
         lambda word: f"{word[:3]}x{word[3:]}",
         lambda word: word[:2] + word[1:],
+        lambda word: f"{word[:3]} {word[3:]}",
+        lambda word: f"{word[:2]} {word[2:4]} - {word[4:]}",
+        lambda word: f"{word[:2]}x{word[2:4]}x{word[4:]}",
+        lambda word: word[:2] + word[2] * 6 + word[3:],
+        "x".join,
+        lambda word: f"{word[:1]}x{word[1:3]} {word[3:]}",
     ],
 )
 def test_gapped_insults_and_inserted_characters_are_caught(toxicity, disguise):
+    # The disguised insults are made up for the test.
     chance = random.Random(7)
     texts = [sentence(chance, disguise(insult)) for insult in INSULTS * 10]
     assert (toxicity.scores(pa.array(texts)) >= 0.5).mean() >= 0.95
 
 
+def test_ordinary_words_that_spell_an_insult_stay_clean():
+    # The sentences and the disguised insults are made up for the test.
+    chance, toxic = random.Random(10), np.arange(1000) % 5 == 0
+    ordinary = ["block head", "durance"]
+    texts = [sentence(chance, chance.choice(INSULTS if bad else [*ordinary, *SYLLABLES["ka"]])) for bad in toxic]
+    model = fit_on_sample(pa.array(texts), toxic, ToxicityTraining())
+    assert (model.scores(pa.array([*ordinary, "du. nce", "du", "nce"])) < 0.5).all()
+    assert np.allclose(model.scores(pa.array(["du nce", "dxunxce", "du-nce"])), model.scores(pa.array(["dunce"])))
+
+
 def test_clean_and_odd_rows_are_left_alone(spark, toxicity):
     chance = random.Random(8)
     docs = documents(spark, [*ODD_TEXTS, *(prose(lang, 400, chance) for lang in list(SYLLABLES) * 20)])
