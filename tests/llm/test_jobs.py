@@ -74,10 +74,18 @@ def test_digests_and_checksums_follow_their_definitions(spark, tmp_path):
         assert shards[number][:4] == (number, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows")
         assert groups[number] == (number, f"{plain_fingerprint(text, 4):016x}", number if text else 0)
     assert secrets[0] == (0, 0, 0, 0, sha256(b""), "")
-    assert secrets[2] == (2, 1, 0, 1, sha256(b"assign:8:32,hex:8:32"), "assign:8:32,hex:8:32,url_password:39:45")
+    assert secrets[2] == (2, 1, 0, 1, sha256(b"assign:2:32,hex:8:32"), "assign:2:32,hex:8:32,url_password:39:45")
     assert [row[-1] for row in counts] == [False, False, False, True]
 
 
+def test_a_reported_assignment_starts_at_its_name_and_needs_a_long_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = "token=short 🙂 Api_Key' : 'madeup' secret=AKIA" + "MADEUP00" * 2
+    found = jobs.document_secrets(spark, corpus_folder(tmp_path, documents=[{"doc_id": 1, "text": text}]))
+    spans = "assign:14:32,assign:34:61,access:41:61"
+    assert tuples(found) == [(1, 2, 1, 0, sha256(spans.encode()), spans)]
+
+
 @pytest.mark.parametrize("job", [jobs.nearest_vectors, jobs.near_duplicate_embeddings])
 def test_vector_jobs_match_their_sql(spark, data_dir, tmp_path, job):
     rows = pq.read_table(f"{data_dir('sf0.01')}/embeddings.parquet").to_pylist()
