@@ -14,9 +14,10 @@ from comptoir.functions.codes import UNKNOWN_DRIVER, standard_status
 from comptoir.functions.dates import MIXED_FORMATS, parse_date
 from comptoir.functions.numbers import AMOUNT, is_positive, parse_number, with_tax
 from comptoir.functions.text import is_blank
-from comptoir.operators.dedup import keep_last, repeated_keys
-from comptoir.operators.frames import with_computed
+from comptoir.operators.dedup import keep_first, keep_last, repeated_keys
+from comptoir.operators.frames import estimated_bytes, with_computed
 from comptoir.operators.lookup import lookup
+from comptoir.operators.sieve import split_repeats
 from comptoir.plans.cleaning.cities import ORDERS, city_spellings, harmonise_city
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.schemas import ORDER_FIELDS
@@ -27,6 +28,9 @@ CLEAN_FIELDS = (*ORDER_FIELDS, "montant_ht", "montant_ttc")
 # The rules that drop an order, in the order in which they apply, with the cell that each one reads.
 RULE_CELLS = {"date": "date_commande", "quantite": "quantite", "prix": "prix_unitaire"}
 
+# Spark cuts files no finer than this, so a feed with fewer bytes per core needs a shuffle to occupy them all.
+LEAST_BYTES_PER_CORE = 4 * 2**20
+
 
 def as_text(raw: DataFrame, position: Sequence[str] = ("arrivee",)) -> DataFrame:
     """The position and the cells of raw order rows, with '' for null."""
@@ -34,8 +38,20 @@ def as_text(raw: DataFrame, position: Sequence[str] = ("arrivee",)) -> DataFrame
 
 
 def last_copies(raw: DataFrame, position: Sequence[str] = ("arrivee",)) -> DataFrame:
-    """The copy of each order with the greatest position."""
-    return keep_last(as_text(raw, position), ["id_commande"], position)
+    """The copy of each order with the greatest position. Of a large feed, only repeated orders are shuffled."""
+    rows = as_text(raw, position)
+    if estimated_bytes(raw) < LEAST_BYTES_PER_CORE * raw.sparkSession.sparkContext.defaultParallelism:
+        return keep_last(rows, ["id_commande"], position)
+    repeated, single = split_repeats(rows, "id_commande")
+    return single.unionByName(keep_last(repeated, ["id_commande"], position))
+
+
+def first_and_later_copies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The copy of each order that arrived first, and all other rows."""
+    repeated, single = split_repeats(as_text(raw), "id_commande")
+    repeated = materialize(repeated)
+    first = materialize(keep_first(repeated, ["id_commande"], ["arrivee"]))
+    return single.unionByName(first), repeated.join(first, "arrivee", "anti")
 
 
 def _first_failure(day: Column, quantity: Column, price: Column) -> Column:

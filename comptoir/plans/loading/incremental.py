@@ -3,6 +3,7 @@
 import functools
 import logging
 import operator
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from comptoir.functions.codes import UNKNOWN_CUSTOMER
 from comptoir.functions.dates import date_key
 from comptoir.functions.numbers import is_wrongly_taxed, total, with_tax
 from comptoir.operators.dedup import keep_last
+from comptoir.operators.frames import union_all
 from comptoir.operators.lookup import Lookup, enrich
 from comptoir.operators.ordering import number_rows
+from comptoir.operators.sieve import without_keys
 from comptoir.operators.versions import greatest_key, version_lookup
 from comptoir.parallel import in_parallel
 from comptoir.plans.cleaning.orders import CLEAN_FIELDS, accepted, judge_orders, last_copies, with_standard_city
@@ -100,7 +103,7 @@ def correct_sales(
 
         outdated = changes.where(had_sale).select("connue.id_vente", "connue.id_date")
         folders = _folders_of(release, outdated)
-        kept = release.read(layout.FACTS, folders).join(outdated, "id_vente", "anti")
+        kept = without_keys(release.read(layout.FACTS, folders), outdated, "id_vente")
         sales = kept.unionByName(changes.where(is_sale).select("id_vente", *_sale_columns(release, rules)))
         still_waiting = release.read(WAITING_ORDERS).join(changes, "id_commande", "anti")
         waiting = still_waiting.unionByName(accepted(changes.where(is_due & ~is_sale)))
@@ -115,15 +118,32 @@ def correct_sales(
 
 def correction_effects(before: Snapshot, after: Snapshot) -> DataFrame:
     """Each order that has an appended sale in either release: the `effet` on it, and the sale as it is afterwards."""
-
-    def sales(star: Snapshot, name: str) -> DataFrame:
-        appended = _with_order_ids(star.read(layout.FACTS), _LEDGER.read(star))
-        return appended.select("id_commande", F.struct(*FACT_COLUMNS).alias(name))
+    stars = {"avant": before, "apres": after}
+    links = materialize(_sale_ids(stars))
+    first_sale = links.agg(F.min(F.least("id_avant", "id_apres"))).first()[0] or 0
+
+    def sales(name: str) -> DataFrame:
+        return stars[name].read(layout.FACTS).where(F.col("id_vente") >= first_sale)
+
+    def with_sale(orders: DataFrame, stored: DataFrame, name: str, on: str) -> DataFrame:
+        renamed = stored.toDF(*[f"_{column}" for column in stored.columns])
+        joined = orders.join(renamed, F.expr(f"{on} = _id_vente"), "left")
+        sale = F.struct(*[F.col(f"_{column}").alias(column) for column in FACT_COLUMNS])
+        return joined.select(*orders.columns, F.when(F.expr(f"id_{name} = _id_vente"), sale).alias(name))
+
+    # Unless it was removed and added again, a sale keeps its id, so one shuffle of the orders finds both its states.
+    is_renumbered = F.expr("coalesce(id_avant != id_apres, false)")
+    kept = links.where(~is_renumbered).withColumn("id", F.coalesce("id_apres", "id_avant"))
+    renumbered = links.where(is_renumbered)
+    compared = with_sale(with_sale(kept, sales("avant"), "avant", "id"), sales("apres"), "apres", "id").drop("id")
+    if not renumbered.isEmpty():
+        for name in stars:
+            renumbered = with_sale(renumbered, sales(name), name, f"id_{name}")
+        compared = compared.unionByName(renumbered)
 
     old, new = F.col("avant"), F.col("apres")
     effect = F.when(old.isNull(), "ajoutee").when(new.isNull(), "supprimee").when(old.eqNullSafe(new), "inchangee")
-    compared = sales(before, "avant").join(sales(after, "apres"), "id_commande", "full")
-    return compared.select(
+    return compared.where(old.isNotNull() | new.isNotNull()).select(
         "id_commande",
         effect.otherwise("remplacee").alias("effet"),
         F.coalesce(new["id_vente"], old["id_vente"]).alias("id_vente"),
@@ -131,6 +151,21 @@ def correction_effects(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def _sale_ids(stars: Mapping[str, Snapshot]) -> DataFrame:
+    """Per order of the ledger, `id_<name>`: its sale in each named release. A folder that they share is read once."""
+    parts: dict[tuple[str, ...], list[str]] = {(name,): [] for name in stars}
+    for folder in {folder for star in stars.values() for folder in star.folders(APPENDED_ORDERS)}:
+        names = tuple(name for name, star in stars.items() if folder in star.folders(APPENDED_ORDERS))
+        parts.setdefault(names, []).append(folder)
+    entries = union_all(
+        stars[names[0]].read(APPENDED_ORDERS, folders).withColumns({name: F.lit(name in names) for name in stars})
+        for names, folders in parts.items()
+    )
+    latest = [F.expr(f"max(if({name}, struct(arrivee, id_vente), null)).id_vente as id_{name}") for name in stars]
+    # An order has one entry per folder, so there is nothing to gain from aggregating before the shuffle.
+    return entries.repartition("id_commande").groupBy("id_commande").agg(*latest)
+
+
 def _with_order_ids(sales: DataFrame, entries: DataFrame) -> DataFrame:
     return entries.select("id_commande", "id_vente").join(sales, "id_vente").select("id_commande", *sales.columns)
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import TOTAL, total
-from comptoir.operators.dedup import keep_first
 from comptoir.operators.frames import union_all
 from comptoir.parallel import in_parallel
-from comptoir.plans.cleaning.orders import as_text, clean_orders
+from comptoir.plans.cleaning.orders import clean_orders, first_and_later_copies
 from comptoir.plans.loading import incremental
 from comptoir.plans.loading.full_load import clean_sources, full_load, load_dimensions, load_facts, write_marts
 from comptoir.plans.loading.incremental_load import incremental_load, load_summary
@@ -165,12 +164,12 @@ def fact_incremental_append(
 def fact_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the first copy of each order to the stored sales, then apply the later copies as corrections."""
     tables = Tables(spark, data_dir)
-    raw, cities, aliases = as_text(tables["src_orders"]), tables["src_cities"], tables["city_aliases"]
-    first_copies = materialize(keep_first(raw, ["id_commande"], ["arrivee"]))
+    cities, aliases = tables["src_cities"], tables["city_aliases"]
+    first_copies, later_copies = first_and_later_copies(tables["src_orders"])
     warehouse = copy_of_star(tables, [*layout.STORED_AS, layout.REGIONS])
     incremental.append_sales(warehouse, clean_orders(first_copies, cities, aliases))
     before = warehouse.snapshot()
-    incremental.correct_sales(warehouse, raw.join(first_copies, "arrivee", "anti"), cities, aliases)
+    incremental.correct_sales(warehouse, later_copies, cities, aliases)
     return incremental.correction_effects(before, warehouse.snapshot())
 
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.lookup import lookup
+from comptoir.operators.lookup import fits_broadcast, lookup
+from comptoir.operators.sieve import possible_matches
 from comptoir.storage.warehouse import Release, Snapshot
 
 MOST_RANGES = 128
@@ -42,7 +43,10 @@ class MergedTable:
     def rows_of(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The stored rows, not yet merged, whose `key` occurs in `wanted`."""
         keys = wanted.select(self.key).distinct()
-        return lookup(snapshot.read(self.name).where(covering_ranges(keys)), keys, self.key, "semi")
+        nearby = snapshot.read(self.name).where(covering_ranges(keys))
+        if not fits_broadcast(keys):
+            nearby = possible_matches(nearby, wanted, self.key)
+        return lookup(nearby, keys, self.key, "semi")
 
     def apply(self, release: Release, changes: DataFrame) -> DataFrame:
         """Store a batch of changes, and return them as stored."""

@@ -14,7 +14,8 @@ from comptoir.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Nothing here reads the _SUCCESS marker, and each one is a request to the file system.
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Zstandard files are about a quarter smaller than the default's, and no slower to write.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "compression": "zstd"}
 
 _run_folders: dict[str, str] = {}
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)

@@ -179,6 +179,18 @@ def test_orders_are_appended_once_and_wait_for_their_product(spark, star):
     assert star.read(incremental.WAITING_ORDERS).isEmpty()
 
 
+def test_a_sale_that_is_removed_and_added_again_counts_as_replaced(spark, star):
+    def copies(*changes):
+        return frame(spark, "src_orders", [ORDER | {"id_commande": "a"} | change for change in changes])
+
+    incremental.append_sales(star, valid_orders(copies({"arrivee": 1}, {"arrivee": 2, "id_commande": "b"})))
+    before, static = star.snapshot(), (frame(spark, "src_cities", []), frame(spark, "city_aliases", []))
+    for change in ({"arrivee": 3, "quantite": "0"}, {"arrivee": 4}):
+        incremental.correct_sales(star, copies(change), *static)
+    effects = incremental.correction_effects(before, star.snapshot()).select("id_commande", "effet", "id_vente")
+    assert tuples(effects) == [("a", "remplacee", 12), ("b", "inchangee", 11)]
+
+
 def test_a_tax_repair_rewrites_only_wrong_months_and_only_once(star):
     sound_month = star.snapshot().folders(layout.FACTS)[0]
     assert tuples(incremental.repair_tax(star)) == [(2021, 1, 0, 120, 120), (2023, 1, 1, 1, 120)]
