@@ -33,6 +33,10 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = f'(?:"{_IN_QUOTES}")?+{_PLAIN}'
 
+# A record whose quotes protect nothing, so that they can simply be left out.
+_BARE_CELL = r'(?:"[^",\r\n]*+"|[^",\r\n]*+)'
+_NEEDLESS_QUOTES = f"{_BARE_CELL}(?:,{_BARE_CELL})*+"
+
 # A line that ends inside quotes, if it starts outside them and if it starts inside them.
 _OPENS = f'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}'
 _STAYS_OPEN = f'{_IN_QUOTES}(?:"[^,]*+,{_OPENS})?'
@@ -44,7 +48,8 @@ def _cells(record: Column) -> Column:
         return F.when(cell.like('"%"'), inner).otherwise(cell)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
-    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
+    needs_quotes = record.contains('"') & ~matches(record, _NEEDLESS_QUOTES)
+    return F.when(needs_quotes, F.transform(written, unquote)).otherwise(F.split(F.replace(record, F.lit('"')), ","))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -78,25 +83,33 @@ def records_of_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     Gives `fichier`, the header's cells `entete`, the record's place `rang` (0 for the header)
     and its text `texte`. A file without records gives one row with only `fichier`.
     """
-    stored = materialize(
-        lines.withColumns(
-            {
-                "_line": F.monotonically_increasing_id(),
-                "_opens": F.col("contenu").contains('"') & matches("contenu", _OPENS),
-                "_stays_open": ~F.col("contenu").contains('"') | matches("contenu", _STAYS_OPEN),
-            }
-        )
-    )
+    line = F.col("contenu")
+    opens, stays_open = line.contains('"') & matches(line, _OPENS), ~line.contains('"') | matches(line, _STAYS_OPEN)
+    text = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(F.make_valid_utf8(line))
+    columns = ("fichier", "rang", text.alias("texte"))
+    stored = materialize(lines.withColumns({"_line": F.monotonically_increasing_id(), "_opens": opens}))
     if stored.where("_opens").isEmpty():
-        records = _number_records(stored.withColumn("_continues", F.lit(False)))
+        texts = _number_single_lines(stored).select(*columns)
     else:
-        records = _join_quoted_lines(stored)
-    texts = materialize(records.select("fichier", "rang", F.regexp_replace("contenu", r"\r\z", "").alias("texte")))
+        flagged = materialize(stored.withColumn("_stays_open", stays_open))
+        texts = materialize(_join_quoted_lines(flagged).select(*columns))
     first_records = texts.where("rang = 0").select("fichier", _cells(F.col("texte")).alias("entete"))
     headers = materialize(first_records.join(files, "fichier", "full"))
     return lookup(texts, headers, "fichier").unionByName(headers.where("entete is null"), allowMissingColumns=True)
 
 
+def _number_single_lines(lines: DataFrame) -> DataFrame:
+    """`_number_records` where no record spans lines. Unless empty lines part a block's records, none is shuffled."""
+    kept, block = lines.where(~F.col("contenu").isin("", "\r")), ["fichier", SLICE]
+    sizes = F.count("*").alias("_size"), F.min("_line").alias("_first"), F.max("_line").alias("_last")
+    blocks = materialize(kept.groupBy(*block).agg(*sizes))
+    if not blocks.where("_last - _first >= _size or fichier is null").isEmpty():
+        return materialize(_number_records(lines.withColumn("_continues", F.lit(False))))
+    shift = f"sum(_size) over (partition by fichier order by {SLICE}) - _size - _first as _shift"
+    shifted = lookup(kept, materialize(blocks.selectExpr(*block, shift)), block)
+    return shifted.withColumn("rang", F.col("_line") + F.col("_shift"))
+
+
 def _number_records(marked: DataFrame) -> DataFrame:
     """Add to each line the `rang` of its record, and drop the empty lines between records."""
     kept = marked.where(F.col("_continues") | ~F.col("contenu").isin("", "\r"))

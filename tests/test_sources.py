@@ -152,3 +152,12 @@ def test_an_export_that_is_empty_or_lacks_a_column_is_refused(spark, tmp_path, n
         (tmp_path / file_name).write_text(content)
     with pytest.raises(SourceError, match=complaint):
         ShopSources.from_files(spark, *[str(tmp_path / file_name) for file_name in files])
+
+
+def test_one_line_records_are_numbered_where_they_lie(spark, tmp_path, monkeypatch):
+    lines = [f'"{number}","x"' for number in range(300)]
+    (tmp_path / "orders.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    monkeypatch.setattr(csv_files, "sum_before", lambda *_: pytest.fail("the lines were shuffled"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = csv_files.read_records(spark, str(tmp_path / "orders.csv"))
+    assert tuples(records.select("rang", "texte")) == list(enumerate(lines))
