@@ -57,8 +57,8 @@ def full_load(
 
     Until then readers see the earlier warehouse. A dimension or fact that comes out empty keeps
     its stored rows. A load that was stopped and is started again with the same `load_id` goes on
-    from the dimensions and fact that it had completed; if its sources or rules have changed
-    meanwhile, it raises SourceError. `after_phase` is called with `dimensions`, `facts` and
+    from the cleaned sources, dimensions and fact that it had completed; if its sources or rules have
+    changed meanwhile, it raises SourceError. `after_phase` is called with `dimensions`, `facts` and
     `marts` in turn, and the tables so far; it can veto the load by raising. The load's counts are
     published with it, in `LOAD_AUDIT`.
     """
@@ -77,7 +77,7 @@ def full_load(
                 return release
         release.progress[_LAST_LOAD] = load_id
         declare_tables(release)
-        cleaned = clean_sources(sources, rules)
+        cleaned = clean_sources(sources, rules, release)
         load_dimensions(cleaned, release, rules)
         completed("dimensions")
         steps = (partial(load_facts, cleaned, release, rules), partial(count_rules, cleaned))
@@ -98,16 +98,23 @@ def _require_same_input(release: Release, sources: ShopSources, rules: Rules) ->
         raise SourceError(f"the {' and '.join(changed)} have changed since this load began; give it a new id")
 
 
-def clean_sources(sources: ShopSources, rules: Rules = DEFAULT_RULES) -> CleanedSources:
-    """Apply the cleaning rules to the three dirty sources, and store the results."""
+def clean_sources(sources: ShopSources, rules: Rules = DEFAULT_RULES, release: Release | None = None) -> CleanedSources:
+    """Apply the cleaning rules to the three dirty sources, and store the results, as stages of `release` if given."""
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return release.stage(name, build) if release else materialize(build())
+
+    def judged() -> DataFrame:
+        return with_standard_city(judge_orders(last_copies(sources.orders), rules), sources.cities, sources.aliases)
 
     def orders_and_customers() -> tuple[DataFrame, DataFrame]:
-        judged = judge_orders(last_copies(sources.orders), rules)
-        orders = materialize(with_standard_city(judged, sources.cities, sources.aliases))
-        return orders, materialize(with_segments(clean_customers(sources.customers, rules), accepted(orders), rules))
+        orders, customers = stored("orders", judged), clean_customers(sources.customers, rules)
+        return orders, stored("customers", lambda: with_segments(customers, accepted(orders), rules))
 
     (orders, customers), products = in_parallel(
-        sources.orders.sparkSession, orders_and_customers, lambda: materialize(with_price_medians(sources.products))
+        sources.orders.sparkSession,
+        orders_and_customers,
+        lambda: stored("products", lambda: with_price_medians(sources.products)),
     )
     return CleanedSources(sources, orders, customers, products)
 

@@ -7,6 +7,7 @@ folders that make up each table. Readers follow the newest release:
     <root>/tables/<table>/<write>/[periode=<label>/]*.parquet
     <root>/releases/<number>.json
     <root>/loads/<load id>/<table>.json     tables that an unfinished load has written
+    <root>/loads/<load id>/stages/...       what it has prepared for them
 
 Nothing is ever deleted, so running readers are safe. There is one writer at a time.
 """
@@ -14,7 +15,7 @@ Nothing is ever deleted, so running readers are safe. There is one writer at a t
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, TypedDict
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from comptoir.operators.frames import literal_frame
 from comptoir.storage.files import Folder
-from comptoir.storage.scratch import WRITE_OPTIONS, new_location
+from comptoir.storage.scratch import WRITE_OPTIONS, materialize, new_location
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ class Snapshot:
         self.number: int = content.get("number", 0)
         self.tables: dict[str, TableEntry] = content.get("tables", {})
         self.progress: dict[str, Any] = content.get("progress", {})
+        self.stages: list[str] = content.get("stages", [])
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -87,6 +89,7 @@ class Release(Snapshot):
 
     def __init__(self, warehouse: "Warehouse", release_file: str | None, load_id: str | None) -> None:
         super().__init__(warehouse, release_file)
+        self.stages = []
         self._load_id = load_id
         self._published = self._content()
 
@@ -107,6 +110,17 @@ class Release(Snapshot):
             self.folder.create_json(note, value)
         return value
 
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store rows that are no table. A later attempt at this load reads them instead of building them again."""
+        if not self._load_id:
+            return materialize(build())
+        receipt = self._receipt(f"stages/{name}")
+        if not self.folder.last_name(receipt):
+            self.folder.create_json(receipt, self._write(name, build(), None, f"loads/{self._load_id}/stages"))
+        entry = self.folder.read_json(receipt)
+        self.stages.extend(entry["folders"])
+        return self._scan(StructType.fromJson(json.loads(entry["schema"])), entry["folders"])
+
     def declare(self, table: str, schema: StructType) -> None:
         """Create a table with columns but no rows, unless it exists."""
         self.tables.setdefault(table, {"schema": schema.json(), "folders": []})
@@ -143,7 +157,8 @@ class Release(Snapshot):
         """Show all changes to readers. Raises FileExistsError if another writer published first."""
         if self._content() != self._published:
             number = self.number + 1
-            self.folder.create_json(f"releases/{number:012d}.json", {"number": number, **self._content()})
+            content = {"number": number, "stages": self.stages, **self._content()}
+            self.folder.create_json(f"releases/{number:012d}.json", content)
             self.number, self._published = number, self._content()
 
     def _require_same_columns(self, table: str, rows: DataFrame) -> None:
@@ -161,8 +176,8 @@ class Release(Snapshot):
         if self._load_id:
             self.folder.create_json(self._receipt(table), entry)
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> TableEntry:
-        name = f"tables/{table}/{uuid.uuid4().hex}"
+    def _write(self, table: str, rows: DataFrame, partition: Column | None, parent: str = "tables") -> TableEntry:
+        name = f"{parent}/{table}/{uuid.uuid4().hex}"
         writer = rows.write
         if partition is not None:
             writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
@@ -202,10 +217,11 @@ class Warehouse:
         release.publish()
 
     def superseded_folders(self, keep_releases: int) -> list[str]:
-        """Folders that only older releases use, for the storage's retention policy to expire."""
+        """Folders that only older releases or finished loads use, for the storage's retention policy to expire."""
         if keep_releases < 1:
             raise ValueError("the newest release must be kept")
         snapshots = [Snapshot(self, name) for name in self.folder.names("releases/*.json")]
         used = [{name for table in state.tables for name in state.folders(table)} for state in snapshots]
         superseded = set().union(*used[:-keep_releases]) - set().union(*used[-keep_releases:])
+        superseded.update(name for state in snapshots for name in state.stages)
         return [f"{self.folder.uri}/{name}" for name in sorted(superseded)]

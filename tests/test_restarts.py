@@ -69,6 +69,16 @@ def test_a_load_stopped_again_and_again_publishes_what_an_unbroken_one_does(sour
         assert tuples(warehouse.read(table)) == tuples(unbroken.read(table))
 
 
+def test_a_resumed_load_does_not_clean_its_sources_again(sources, unbroken, warehouse, monkeypatch):
+    with pytest.raises(InterruptedError):
+        full_load(sources, warehouse, load_id="night", after_phase=fail)
+    for step in ("judge_orders", "with_segments", "with_price_medians"):
+        monkeypatch.setattr(f"comptoir.plans.loading.full_load.{step}", fail)
+    resumed = full_load(sources, warehouse, load_id="night")
+    assert tuples(resumed.read(LOAD_AUDIT)) == tuples(unbroken.read(LOAD_AUDIT))
+    assert [name.split("/")[-2] for name in warehouse.superseded_folders(1)] == ["customers", "orders", "products"]
+
+
 def test_an_account_named_like_the_unknown_member_counts_as_a_customer_of_its_own(sources, unbroken):
     report = marts.monthly_revenue_from_sources(sources)
     assert tuples(report) == tuples(unbroken.read(layout.MONTHLY_REVENUE))
