@@ -4,6 +4,7 @@ import functools
 import logging
 import operator
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,25 @@ from comptoir.functions.codes import UNKNOWN_CUSTOMER
 from comptoir.functions.dates import date_key
 from comptoir.functions.numbers import is_wrongly_taxed, total, with_tax
 from comptoir.operators.dedup import keep_last
-from comptoir.operators.frames import union_all
+from comptoir.operators.frames import join_null_safe, union_all
 from comptoir.operators.lookup import Lookup, enrich
 from comptoir.operators.ordering import number_rows
-from comptoir.operators.sieve import without_keys
+from comptoir.operators.sieve import possible_matches, without_keys
 from comptoir.operators.versions import greatest_key, version_lookup
 from comptoir.parallel import in_parallel
 from comptoir.plans.cleaning.orders import CLEAN_FIELDS, accepted, judge_orders, last_copies, with_standard_city
 from comptoir.plans.star import layout, marts
 from comptoir.plans.star.calendar import on_calendar
-from comptoir.plans.star.facts import FACT_COLUMNS, is_on_calendar, key_lookup, sale_columns
+from comptoir.plans.star.facts import (
+    FACT_COLUMNS,
+    by_arrival,
+    dropping_key,
+    is_on_calendar,
+    key_lookup,
+    sale_columns,
+    sale_inputs,
+    sale_measures,
+)
 from comptoir.rules import DEFAULT_RULES, Rules
 from comptoir.sources.schemas import ddl
 from comptoir.storage.merged import MergedTable
@@ -44,7 +54,7 @@ _LEDGER_COLUMNS = {"id_commande": "string", "arrivee": "bigint", "id_vente": "bi
 def append_sales(warehouse: Warehouse, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish `append_orders`, and return the appended sales, as stored, with their `id_commande`."""
     with warehouse.release() as release:
-        return append_orders(release, orders, rules)
+        return append_orders(release, materialize(orders), rules)
 
 
 def append_orders(
@@ -55,26 +65,28 @@ def append_orders(
     Orders that an earlier call appended are passed over. Those without a product version wait
     in `WAITING_ORDERS` and are tried again by the next call. With `or_latest_version`, a product or
     customer that has no version for the day takes its newest. The fact table keeps no order ids,
-    so `orders` must not hold any that a full load has already stored.
+    so `orders` must not hold any that a full load has already stored. It is read several times, so it
+    should be a stored table.
     """
     candidates = orders.where(is_on_calendar(rules))
     if WAITING_ORDERS in release:
-        candidates = keep_last(candidates.unionByName(release.read(WAITING_ORDERS)), ["id_commande"], ["arrivee"])
+        with_waiting = candidates.unionByName(release.read(WAITING_ORDERS))
+        candidates = materialize(keep_last(with_waiting, ["id_commande"], ["arrivee"]))
     if APPENDED_ORDERS in release:
-        candidates = materialize(candidates)
         known = candidates.join(_applied_copies(release, candidates), "id_commande", "left")
         is_new = "connue is null or (connue.id_vente is null and arrivee >= connue.arrivee)"
-        candidates = known.where(is_new).select(*orders.columns)
+        candidates = materialize(known.where(is_new).select(*orders.columns))
 
-    linked, last_sale = _linked(release, candidates, rules, or_latest_version)
+    lookups, last_sale = _links(release, rules, or_latest_version)
+    linked = enrich(sale_inputs(candidates, "id_commande"), *map(dropping_key, lookups))
     waits = F.isnull("cle_produit")
-    numbered = number_rows(linked, [waits, "arrivee"], "id_vente", last_sale)
+    numbered = number_rows(linked, by_arrival(~waits), "id_vente", last_sale)
     ready = numbered.where(~waits).select("id_commande", "arrivee", "id_vente", *_sale_columns(release, rules))
     sales, appended, _ = in_parallel(
         release.spark,
         lambda: release.append(layout.FACTS, *layout.by_sale_month(ready.select(*FACT_COLUMNS))),
         lambda: _LEDGER.apply(release, ready.select(*_LEDGER_COLUMNS)),
-        lambda: release.replace(WAITING_ORDERS, numbered.where(waits).select(*orders.columns)),
+        lambda: release.replace(WAITING_ORDERS, _whole_orders(candidates, numbered.where(waits))),
     )
     return _with_order_ids(sales, appended)
 
@@ -94,7 +106,9 @@ def correct_sales(
         release.declare(APPENDED_ORDERS, StructType.fromDDL(ddl(_LEDGER_COLUMNS)))
         release.declare(WAITING_ORDERS, accepted(copies).schema)
         known = copies.join(_applied_copies(release, copies), "id_commande", "left")
-        linked, last_sale = _linked(release, known.where("connue is null or arrivee > connue.arrivee"), rules)
+        newer = materialize(known.where("connue is null or arrivee > connue.arrivee"))
+        lookups, last_sale = _links(release, rules)
+        linked = enrich(newer, *lookups)
 
         is_due = F.isnull("regle") & is_on_calendar(rules)
         is_sale, had_sale = is_due & F.isnotnull("cle_produit"), F.isnotnull("connue.id_vente")
@@ -104,7 +118,8 @@ def correct_sales(
         outdated = changes.where(had_sale).select("connue.id_vente", "connue.id_date")
         folders = _folders_of(release, outdated)
         kept = without_keys(release.read(layout.FACTS, folders), outdated, "id_vente")
-        sales = kept.unionByName(changes.where(is_sale).select("id_vente", *_sale_columns(release, rules)))
+        renewed = changes.where(is_sale).withColumns(sale_measures())
+        sales = kept.unionByName(renewed.select("id_vente", *_sale_columns(release, rules)))
         still_waiting = release.read(WAITING_ORDERS).join(changes, "id_commande", "anti")
         waiting = still_waiting.unionByName(accepted(changes.where(is_due & ~is_sale)))
         entries = changes.withColumn("id_date", date_key("date_commande")).select(*_LEDGER_COLUMNS)
@@ -177,19 +192,20 @@ def _applied_copies(star: Snapshot, orders: DataFrame) -> DataFrame:
     return entries.select("id_commande", F.struct("arrivee", "id_vente", "id_date").alias("connue"))
 
 
-def _linked(star: Snapshot, orders: DataFrame, rules: Rules, or_latest_version: bool = False) -> tuple[DataFrame, int]:
-    """The orders with their four `cle_*` keys, and the greatest stored sale id."""
-    stored, lookups, last_sale = in_parallel(
+def _links(star: Snapshot, rules: Rules, or_latest_version: bool = False) -> tuple[list[Lookup], int]:
+    """The lookups of an order's four `cle_*` keys, and the greatest stored sale id."""
+    lookups, last_sale = in_parallel(
         star.spark,
-        lambda: materialize(orders),
-        lambda: _version_lookups(star, rules),
+        lambda: _version_lookups(star, rules, or_latest_version),
         lambda: greatest_key(star.read(layout.FACTS), "id_vente"),
     )
-    fallbacks = {"produit": layout.PRODUCTS, "client": layout.CUSTOMERS} if or_latest_version else {}
-    for name, table in fallbacks.items():
-        lookups.append(key_lookup(star.read(table), f"id_{name}_nk", f"id_{name}_sk", on=f"id_{name}", name=name))
-    keys = {f"cle_{name}": F.coalesce(f"cle_{name}", name) for name in fallbacks}
-    return enrich(stored, *lookups).withColumns(keys).drop(*fallbacks), last_sale
+    return lookups, last_sale
+
+
+def _whole_orders(orders: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `orders` for the copies that `wanted` names."""
+    copy = ["id_commande", "arrivee"]
+    return join_null_safe(possible_matches(orders, wanted, "arrivee"), wanted.select(*copy), copy, "semi")
 
 
 def _sale_columns(star: Snapshot, rules: Rules) -> list[Column]:
@@ -210,11 +226,20 @@ def _folders_of(star: Snapshot, sales: DataFrame) -> list[str]:
     return folders
 
 
-def _version_lookups(star: Snapshot, rules: Rules) -> list[Lookup]:
+def _version_lookups(star: Snapshot, rules: Rules, or_latest_version: bool) -> list[Lookup]:
     def version_of_the_day(table: str, column: str, name: str) -> Lookup:
         versions = star.read(table).withColumnsRenamed({f"{column}_nk": column, f"{column}_sk": name})
         period = (rules.calendar_start, rules.calendar_end)
-        return version_lookup(versions, column, day="date_commande", period=period, prefer=[name], take=[name])
+        dated = version_lookup(versions, column, day="date_commande", period=period, prefer=[name], take=[name])
+        if not or_latest_version:
+            return dated
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return dated.then(rows).withColumn(name, F.coalesce(name, "_latest")).drop("_latest")
+
+        # With the newest version beside each member's timeline, the orders are joined only once.
+        latest = versions.groupBy(column).agg(F.max(name).alias("_latest"))
+        return replace(dated, table=materialize(latest.join(dated.table, column, "left")), then=pick)
 
     return [
         key_lookup(star.read(layout.REGIONS), "ville", "id_region", on="ville_livraison", name="cle_region"),

@@ -191,6 +191,23 @@ def test_a_sale_that_is_removed_and_added_again_counts_as_replaced(spark, star):
     assert tuples(effects) == [("a", "remplacee", 12), ("b", "inchangee", 11)]
 
 
+def test_falling_back_on_the_newest_version_takes_no_further_join(spark, star, monkeypatch):
+    joined, enrich = [], incremental.enrich
+
+    def recorded(rows, *lookups):
+        assert not {"prix_unitaire", "mode_paiement", "statut"} & set(rows.columns)
+        joined.extend(item.on for item in lookups)
+        return enrich(rows, *lookups)
+
+    monkeypatch.setattr(incremental, "enrich", recorded)
+    orders = valid_orders(frame(spark, "src_orders", [ORDER | {"arrivee": 1, "id_commande": "late"}]))
+    with star.release() as release:
+        release.replace(layout.PRODUCTS, release.read(layout.PRODUCTS).withColumn("date_fin", F.col("date_debut")))
+        sales = incremental.append_orders(release, orders, or_latest_version=True)
+    assert tuples(sales.select("id_commande", "id_produit")) == [("late", 1)]
+    assert sorted(joined) == ["id_client", "id_livreur", "id_produit", "ville_livraison"]
+
+
 def test_a_tax_repair_rewrites_only_wrong_months_and_only_once(star):
     sound_month = star.snapshot().folders(layout.FACTS)[0]
     assert tuples(incremental.repair_tax(star)) == [(2021, 1, 0, 120, 120), (2023, 1, 1, 1, 120)]
