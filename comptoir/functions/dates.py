@@ -1,5 +1,7 @@
 """Reading dates from text, and the integer codes of days and months."""
 
+import functools
+import operator
 import re
 from collections.abc import Sequence
 
@@ -37,15 +39,44 @@ _FIELD_SHAPES = {
     "ss": "[0-5][0-9]",
 }
 
+# The fields that can be cut out of a date by position, with their width when written in full.
+_FIELD_WIDTHS = {"yyyy": 4, "MMM": 3, "MM": 2, "M": 2, "dd": 2, "d": 2}
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_FIELD = r"([A-Za-z])\1*"
+
+# Only the first, most usual formats are read by position, since the JVM does not compile overlong generated code.
+_QUICK_FORMATS = 3
+
 
 def _shape(date_format: str) -> str:
-    return re.sub(r"([A-Za-z])\1*", lambda field: _FIELD_SHAPES[field.group()], date_format)
+    return re.sub(_FIELD, lambda field: _FIELD_SHAPES[field.group()], date_format)
+
+
+def _by_position(text: Column | str, date_format: str) -> tuple[Column, Column] | None:
+    """Whether the text is the format in full width and unpadded, and if so its day; None if the format has no width."""
+    layout, shape, parts = "", "", {}
+    for token in (found.group() for found in re.finditer(f"{_FIELD}|.", date_format)):
+        if width := _FIELD_WIDTHS.get(token):
+            part = F.substring(text, len(layout) + 1, width)
+            is_name = token == "MMM"
+            parts[token[0]] = F.find_in_set(F.lower(part), F.lit(_MONTH_NAMES)).cast("string") if is_name else part
+            layout, shape = layout + "_" * width, shape + _FIELD_SHAPES[token]
+        elif token in "-/ ,":
+            layout, shape = layout + token, shape + token
+        else:
+            return None
+    if len(parts) < 3:
+        return None
+    day = F.concat_ws("-", parts["y"], parts["M"], parts["d"]).try_cast("date")
+    separators = [F.substring(text, at, 1) == sign for at, sign in enumerate(layout, 1) if sign != "_"]
+    return functools.reduce(operator.and_, [*separators, F.length(text) == len(layout), matches(text, shape)]), day
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
     """The day that the text names in the first fitting format, or null. Padding is ignored.
 
     A failed attempt costs Spark a Java exception, so a format is only tried on text of its shape.
+    Its parser is slow even so, which is why text in full width is rearranged and cast instead.
     """
 
     def attempt(form: str) -> Column:
@@ -53,7 +84,9 @@ def parse_date(text: Column | str, formats: Sequence[str] = (ISO_FORMAT,)) -> Co
         if separator := re.search("[^A-Za-z]", form):
             fits = F.contains(text, F.lit(separator.group())) & fits
         stripped = matching_core(text, _shape(form))
-        return F.when(fits, stripped.try_cast("date") if form == ISO_FORMAT else F.try_to_date(stripped, form))
+        parsed = stripped.try_cast("date") if form == ISO_FORMAT else F.try_to_date(stripped, form)
+        quick = _by_position(text, form) if form in formats[:_QUICK_FORMATS] else None
+        return F.when(*quick).when(fits, parsed) if quick else F.when(fits, parsed)
 
     return F.coalesce(*map(attempt, formats))
 

@@ -19,9 +19,17 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
+def _starts_solid(text: Column | str) -> Column:
+    """A quick test that holds for most text that starts without white space, and for no other."""
+    text = F.col(text) if isinstance(text, str) else text
+    return text.between("!", "\x7f") | text.between("\xa1", "\u167f")
+
+
 def strip(text: Column | str) -> Column:
     """Remove white space at both ends; unlike `trim`, also tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is slow even where there is nothing to trim.
+    is_bare = _starts_solid(text) & _starts_solid(F.substring(text, -1, 1))
+    return F.when(is_bare, F.col(text) if isinstance(text, str) else text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column | str) -> Column:
@@ -31,7 +39,7 @@ def fold(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only white space."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return F.coalesce(~_starts_solid(text) & (F.btrim(text, F.lit(WHITE_SPACE)) == ""), F.lit(True))
 
 
 def without_accents(text: Column | str) -> Column:

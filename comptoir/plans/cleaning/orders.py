@@ -65,6 +65,16 @@ def failed_rule() -> Column:
     )
 
 
+def _order_date(text: str) -> Column:
+    """`parse_date` for a projection with much else in it.
+
+    The JVM does not compile a method of over 8,000 bytes, which the order rules together would be. Spark
+    gives an expression that a projection uses twice a method of its own, and computes it once.
+    """
+    day = parse_date(text, MIXED_FORMATS)
+    return F.least(day, day)
+
+
 def judge_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn the cells of order rows into typed, standard values, dropping no row. The city stays as typed.
 
@@ -76,12 +86,13 @@ def judge_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "sans_date_commande": is_blank("date_commande"),
             "sans_date_livraison": is_blank("date_livraison"),
             "sans_livreur": is_blank("id_livreur"),
+            "date_commande": _order_date("date_commande"),
         }
     )
     typed = with_computed(
         flagged,
         {
-            "date_commande": parse_date("date_commande", MIXED_FORMATS),
+            "date_commande": F.col("date_commande"),
             "quantite": parse_number("quantite"),
             "prix_unitaire": parse_number("prix_unitaire"),
         },
@@ -89,7 +100,7 @@ def judge_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     before_tax = (F.col("quantite") * F.col("prix_unitaire")).cast(AMOUNT)
     return typed.withColumns(
         {
-            "date_livraison": parse_date("date_livraison", MIXED_FORMATS),
+            "date_livraison": _order_date("date_livraison"),
             "statut": standard_status("statut"),
             "id_livreur": F.when(F.col("id_livreur") == "", UNKNOWN_DRIVER).otherwise(F.col("id_livreur")),
             "montant_ht": before_tax,
