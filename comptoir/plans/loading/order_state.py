@@ -40,7 +40,9 @@ class OrderState:
     ) -> DataFrame:
         """Insert, update and remove orders by a batch of raw rows. Returns the batch's last copies."""
         copies = as_text(raw, self._position).withColumn("nb_copies", F.lit(1))
-        judged = with_standard_city(judge_orders(self.last_copies(copies), rules), cities, aliases)
+        # Cutting rows into ranges computes them twice, so that is done before they are cleaned.
+        in_ranges = self.last_copies(copies).repartitionByRange("id_commande")
+        judged = with_standard_city(judge_orders(in_ranges, rules), cities, aliases)
         return self._table.apply(release, judged.select(*self._position, *CLEAN_FIELDS, "nb_copies", "regle"))
 
     def stored_copies(self, snapshot: Snapshot, orders: DataFrame) -> DataFrame:
