@@ -22,6 +22,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """`estimated_bytes` of a table read from files; 0 if Spark only has a guess far beyond any table's size."""
+    estimate = estimated_bytes(rows)
+    return estimate if estimate < 2**50 else 0
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return functools.reduce(DataFrame.unionByName, frames)

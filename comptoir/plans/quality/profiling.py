@@ -6,33 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.text import fold
-from comptoir.operators.frames import literal_frame, union_all
+from comptoir.operators.frames import literal_frame, stored_bytes, union_all
 from comptoir.operators.ordering import in_slices, max_before
+from comptoir.session import small_tasks
+from comptoir.storage.scratch import materialize
+
+# A task counts the distinct spellings of about this many stored bytes.
+BYTES_PER_TASK = 2 * 2**20
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column: rows, nulls, blanks, distinct values as written and as folded, and the greatest length.
 
     Cells are reduced to distinct spellings, those to distinct folded values, and those to one
-    row, so every table is scanned once and each spelling is folded once.
+    row, so every table is scanned once and each spelling is folded once. Larger tables get more
+    tasks, so that the spellings that one task holds do not grow with them.
     """
-    columns = {table: [name for name, kind in rows.dtypes if kind == "string"] for table, rows in tables.items()}
+    columns = [(table, name) for table, rows in tables.items() for name, kind in rows.dtypes if kind == "string"]
     spark = next(iter(tables.values())).sparkSession
+
+    def cells_of(table: str) -> DataFrame:
+        numbered = [(number, name) for number, (owner, name) in enumerate(columns) if owner == table]
+        pairs = [part for number, name in numbered for part in (F.lit(number), F.col(name))]
+        cell = F.stack(F.lit(len(numbered)), *pairs).alias("numero", "valeur")
+        return tables[table].select(cell, F.lit(1).alias("nb"))
+
     # A weightless cell per column keeps the columns of an empty table in the profile.
-    placeholders = literal_frame(
-        spark,
-        [(table, name, None, 0) for table in tables for name in columns[table]],
-        "table_name string, colonne string, valeur string, nb int",
-    )
-    cells = union_all(
-        rows.unpivot([], columns[table], "colonne", "valeur").withColumns({"table_name": F.lit(table), "nb": F.lit(1)})
-        for table, rows in tables.items()
-    ).unionByName(placeholders)
-    spellings = cells.groupBy("table_name", "colonne", "valeur").agg(F.sum("nb").alias("nb"))
-    folded = spellings.groupBy("table_name", "colonne", fold("valeur").alias("forme")).agg(
+    weightless = [(number, None, 0) for number in range(len(columns))]
+    cells = union_all([*map(cells_of, tables), literal_frame(spark, weightless, "numero int, valeur string, nb int")])
+    spellings = cells.groupBy("numero", "valeur").agg(F.sum("nb").alias("nb"))
+    folded = spellings.groupBy("numero", fold("valeur").alias("forme")).agg(
         F.sum("nb").alias("nb"), F.count("valeur").alias("graphies"), F.max(F.length("valeur")).alias("longueur")
     )
-    return folded.groupBy("table_name", "colonne").agg(
+    totals = folded.groupBy("numero").agg(
         F.sum("nb").alias("nb_lignes"),
         F.expr("sum(if(forme is null, nb, 0))").alias("nb_nuls"),
         F.expr("sum(if(forme = '', nb, 0))").alias("nb_blancs"),
@@ -40,6 +46,11 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count("forme").alias("nb_distincts_normalises"),
         F.max("longueur").alias("longueur_max"),
     )
+    table_name, column_name = (F.get(F.lit(list(names)), "numero") for names in zip(*columns))
+    profile = totals.select(table_name.alias("table_name"), column_name.alias("colonne"), *totals.columns[1:])
+    size = sum(map(stored_bytes, tables.values()))
+    with small_tasks(spark, size // BYTES_PER_TASK):
+        return materialize(profile)
 
 
 def feed_lateness(raw_orders: DataFrame) -> DataFrame:

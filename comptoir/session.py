@@ -6,6 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Beyond this many partitions, keeping track of a shuffle's blocks burdens the application more than it helps.
+_MOST_TASKS = 20_000
 
 # A file stream lists each batch's files again, by default with one task per file.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
@@ -65,3 +69,20 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within the block, spread each shuffle over at least `tasks` partitions, and give a task only a few megabytes.
+
+    For work whose rows take far more room in a task's hash tables and sorts than in files.
+    """
+    current = spark._jsparkSession.sessionState().conf()
+    merged = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_MERGED_BYTES))
+    settings = {
+        _SHUFFLE_PARTITIONS: max(min(tasks, _MOST_TASKS), shuffle_partitions(spark)),
+        _MERGED_BYTES: min(merged, 4 * 2**20),
+        "spark.sql.files.maxPartitionBytes": min(current.filesMaxPartitionBytes(), 8 * 2**20),
+    }
+    with configured(spark, {name: str(value) for name, value in settings.items()}):
+        yield
