@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.operators.frames import stored_bytes
 from comptoir.plans.models import catalogue, customers, demand, recommendations, sale_risks
+from comptoir.session import small_tasks
 from comptoir.sources.tables import Tables
+from comptoir.storage.scratch import materialize
 
 # Models learn from the sales before this day, and are judged on those from it on.
 HOLD_OUT_FROM = date(2023, 1, 1)
@@ -49,9 +52,10 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, year: int = HOL
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = HOLD_OUT_FROM) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
     tables = Tables(spark, data_dir)
-    products = tables["dwh_products"]
-    history = recommendations.purchases_before(tables["dwh_facts"], tables["dwh_customers"], products, as_of)
-    return recommendations.recommend(history, products)
+    facts, products = tables["dwh_facts"], tables["dwh_products"]
+    with small_tasks(spark, stored_bytes(facts) // recommendations.SALES_BYTES_PER_TASK):
+        history = recommendations.purchases_before(facts, tables["dwh_customers"], products, as_of)
+        return materialize(recommendations.recommend(history, products))
 
 
 def product_category_model(spark: SparkSession, data_dir: str, new_from: date = NEW_PRODUCTS_FROM) -> DataFrame:

@@ -22,6 +22,9 @@ from comptoir.storage.scratch import materialize
 # Everybody's mix of sub-categories weighs as much as this many of the customer's own purchases.
 PRIOR_PURCHASES = 15
 
+# Each purchase brings several candidates, so a task scores those of only this many bytes of stored sales.
+SALES_BYTES_PER_TASK = 2**20
+
 _WHOLE_SHOP = "*"
 _PLACES_PER_CHUNK = 4_096
 

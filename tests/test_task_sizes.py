@@ -2,10 +2,12 @@
 
 import uuid
 
+from comptoir.plans.models import recommendations
+from comptoir.plans.models.jobs import product_recommendations
 from comptoir.plans.quality import profiling
 from comptoir.session import configured, shuffle_partitions
 from comptoir.sources.tables import Tables
-from tests.odd_rows import ORDER
+from tests.odd_rows import ORDER, SALE
 from tests.support import write_tables
 
 
@@ -29,3 +31,14 @@ def test_a_profile_takes_its_number_of_tasks_from_the_tables(spark, tmp_path, mo
     orders = Tables(spark, write_tables(tmp_path, {"src_orders": [ORDER | {"arrivee": 1}]}))["src_orders"]
     monkeypatch.setattr(profiling, "BYTES_PER_TASK", (tmp_path / "src_orders.parquet").stat().st_size // 20)
     assert most_tasks(spark, lambda: profiling.text_profile({"orders": orders})) == 20
+
+
+def test_recommendations_take_their_number_of_tasks_from_the_sales(spark, tmp_path, monkeypatch):
+    tables = {
+        "dwh_facts": [SALE | {"id_vente": n, "id_date": 20210101, "id_client": n, "id_produit": n} for n in (1, 2)],
+        "dwh_customers": [{"id_client_sk": n, "id_client_nk": f"C{n}"} for n in (1, 2)],
+        "dwh_products": [{"id_produit_sk": n, "id_produit_nk": f"P{n}"} for n in (1, 2)],
+    }
+    folder = write_tables(tmp_path, tables)
+    monkeypatch.setattr(recommendations, "SALES_BYTES_PER_TASK", (tmp_path / "dwh_facts.parquet").stat().st_size // 20)
+    assert most_tasks(spark, lambda: product_recommendations(spark, folder)) == 20
