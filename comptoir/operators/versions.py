@@ -122,7 +122,7 @@ def version_lookup(
         # A filter pushed below the steps would repeat each of them in the next.
         return with_computed(rows, found).drop("_timeline", "_at")
 
-    return Lookup(materialize(timelines), natural_key, then=pick)
+    return Lookup(materialize(timelines), natural_key, then=pick, unique=True)
 
 
 def interval_problems(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:

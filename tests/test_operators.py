@@ -58,6 +58,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
         assert tuples(found) == tuples(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("room", "join"), [(2**20, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_rows_are_not_sorted_for_a_unique_table_whose_parts_fit_a_task(spark, monkeypatch, room, join):
+    monkeypatch.setattr("comptoir.operators.lookup.MOST_HASHED_BYTES", room)
+    rows = spark.range(900).selectExpr("if(id < 400, 3, nullif(id - 400, 6)) as key", "id")
+    table = spark.range(0, 200, 3).selectExpr("id as key", "id * 2 as value")
+    with configured(spark, NO_BROADCAST):
+        found = enrich(rows, Lookup(table, "key", unique=True))
+        assert join in executed_plan(found)
+        assert tuples(found) == tuples(rows.join(table, "key", "left"))
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("if(id < 15000, 0, id) as key", "id")
     with configured(spark, NO_BROADCAST):
