@@ -28,7 +28,7 @@ def incremental_load(sources: ShopSources, warehouse: Warehouse, rules: Rules =
     twice changes no row. A member first seen today has no version for earlier days; its orders take its newest.
     """
     with short_lived_stages(warehouse.spark), warehouse.release() as release:
-        cleaned = clean_sources(sources, rules)
+        cleaned = clean_sources(sources, rules, whole_orders=True)
         orders = accepted(cleaned.orders)
         products = product_members(fill_prices(cleaned.products), rules)
         customers = customer_members(cleaned.customers, sources.cities, sources.aliases, rules)

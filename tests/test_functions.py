@@ -62,6 +62,14 @@ def test_title_case_starts_a_word_after_anything_but_a_letter(check):
     check(text.title_case, {sample: sample.title() for sample in samples} | {None: None})
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_title_case_treats_a_letter_alike_with_and_without_punctuation_nearby(spark, icu):
+    words = frame(spark, "value string", [(f" {sign}{sign}a  A{sign} {sign}",) for sign in map(chr, range(0x180))])
+    plain, punctuated = text.title_case("value"), text.title_case(F.concat("value", F.lit("!")))
+    with configured(spark, {"spark.sql.icu.caseMappings.enabled": icu}):
+        assert words.where(~F.concat(plain, F.lit("!")).eqNullSafe(punctuated)).collect() == []
+
+
 def test_strip_removes_only_outer_white_space(check):
     check(text.strip, {text.WHITE_SPACE + "à b" + text.WHITE_SPACE: "à b", "\u200bx": "\u200bx", "\xa0": ""})
 

@@ -2,15 +2,18 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans.loading.full_load import full_load
+from comptoir.operators.ordering import number_rows
+from comptoir.plans.cleaning.orders import CLEAN_FIELDS
+from comptoir.plans.loading.full_load import clean_sources, full_load
 from comptoir.plans.loading.jobs import load_audit_history
 from comptoir.plans.loading.load_audit import LOAD_AUDIT
 from comptoir.plans.quality.constraints import all_violations
 from comptoir.plans.quality.jobs import warehouse_constraint_check
-from comptoir.plans.star import layout, marts
+from comptoir.plans.star import facts, layout, marts
 from comptoir.rules import DEFAULT_RULES
 from comptoir.sources.shop import ShopSources
 from comptoir.sources.tables import SourceError
@@ -79,6 +82,30 @@ def test_a_resumed_load_does_not_clean_its_sources_again(sources, unbroken, ware
     assert [name.split("/")[-2] for name in warehouse.superseded_folders(1)] == ["customers", "orders", "products"]
 
 
+def test_a_load_stores_no_cleaned_cells_that_it_never_reads(sources, warehouse, tmp_path):
+    with pytest.raises(InterruptedError):
+        full_load(sources, warehouse, load_id="night", after_phase=fail)
+    stored = {name for file in tmp_path.glob("**/stages/**/*.parquet") for name in pq.read_schema(file).names}
+    assert {"montant_ttc", "segment_client"} <= stored
+    assert not stored & {"id_commande", "prix_unitaire", "mode_paiement", "telephone", "date_naissance"}
+    assert set(CLEAN_FIELDS) <= set(clean_sources(sources, whole_orders=True).orders.columns)
+
+
+def test_dropped_orders_are_counted_without_being_sorted(sources, unbroken, monkeypatch):
+    numbered = []
+
+    def recording(rows, *arguments):
+        numbered.extend(tuples(rows.select("arrivee")))
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(facts, "number_rows", recording)
+    dimensions = map(unbroken.read, (layout.PRODUCTS, layout.CUSTOMERS, layout.REGIONS, layout.DRIVERS))
+    sales, counts = facts.sales_facts(clean_sources(sources).orders.where("regle is null"), *dimensions)
+    assert tuples(sales.select("id_vente", "id_client")) == [(1, 1), (2, 0)]
+    assert counts == {"chargee": 2, "hors_calendrier": 1, "produit_inconnu": 1, "client_inconnu": 1}
+    assert numbered == [(0,), (1,)]
+
+
 def test_an_account_named_like_the_unknown_member_counts_as_a_customer_of_its_own(sources, unbroken):
     report = marts.monthly_revenue_from_sources(sources)
     assert tuples(report) == tuples(unbroken.read(layout.MONTHLY_REVENUE))
